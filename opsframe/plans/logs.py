@@ -218,3 +218,90 @@ SELECT host, path, day, lines FROM (
   GROUP BY host, path, day)
 WHERE rk <= 14
 """
+
+
+# -- streams ---------------------------------------------------------------------------------
+
+def log_ship(spark: SparkSession, root: str, out: str | None = None,
+             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ship log lines continuously into a table with labels and parsed event time."""
+    from opsframe.streaming.sources import stream_table
+    from opsframe.streaming.telemetry import stream_log_tail
+    use_utc(spark)
+    out = out or run_folder(spark, "log_ship")
+    stream_log_tail(stream_table(spark, root, "log_lines", max_files_per_trigger), f"{out}/lines",
+                    f"{out}/_checkpoint")
+    return spark.read.parquet(f"{out}/lines").select("host", "job", "path", "event_time", "line", "shipped_at")
+
+
+LOG_SHIP_SQL = r"""
+SELECT labels['host'] AS host, labels['job'] AS job, path,
+  CASE
+    WHEN path = '/var/log/nginx/access.log' THEN
+      try_strptime(regexp_extract(line, '\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\]', 1), '%d/%b/%Y:%H:%M:%S %z')
+    WHEN path IN ('/var/log/auth.log', '/var/log/syslog') THEN
+      TRY_CAST(NULLIF(regexp_extract(line, '^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2}))', 1), '') AS TIMESTAMPTZ)
+    WHEN path = '/var/log/website-monitor.log' THEN
+      TRY_CAST(NULLIF(regexp_extract(line, '^\[([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\] [^|]*\|[^|]*\|', 1), '') || '+00' AS TIMESTAMPTZ)
+  END AS event_time,
+  line, shipped_at
+FROM (SELECT DISTINCT * FROM log_lines)
+"""
+
+
+def log_volume_stream(spark: SparkSession, root: str, out: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running count of shipped lines per job, host and hour (repeats included)."""
+    from opsframe.streaming.sources import stream_table
+    from opsframe.streaming.telemetry import latest_versions, stream_line_counts
+    use_utc(spark)
+    out = out or run_folder(spark, "log_volume")
+    stream_line_counts(stream_table(spark, root, "log_lines", max_files_per_trigger), f"{out}/counts",
+                       f"{out}/_checkpoint")
+    return latest_versions(spark, f"{out}/counts", ["job", "host", "hour"], ["lines"])
+
+
+LOG_VOLUME_STREAM_SQL = """
+SELECT labels['job'] AS job, labels['host'] AS host, date_trunc('hour', shipped_at) AS hour, count(*) AS lines
+FROM log_lines GROUP BY ALL
+"""
+
+
+def ssh_failure_bans_stream(spark: SparkSession, root: str, out: str | None = None,
+                            max_files_per_trigger: int | None = None, lateness: str = "12 hours") -> DataFrame:
+    """SSH ban intervals decided on the live log stream, with per-address state.
+
+    Bans are emitted as the event-time watermark passes their failures. At the
+    end of input, failures the watermark has not yet passed are decided by a
+    batch pass that starts at each address's last emitted ban end: counting
+    restarts there, so nothing earlier can change the outcome.
+    """
+    from opsframe.streaming.sources import stream_table
+    from opsframe.streaming.telemetry import final_watermark_micros, stream_failure_bans
+    use_utc(spark)
+    out = out or run_folder(spark, "ssh_bans_stream")
+    lines = stream_table(spark, root, "log_lines", max_files_per_trigger)
+    rows = lines.where((F.col("path") == AUTH_LOG) & F.col("line").contains("Failed password for"))
+    failures = (rows.select(label("host").alias("host"), failed_login_ip("line").alias("ip"),
+                            rfc3339_time("line").alias("ts"), "line", "shipped_at",
+                            F.array_sort(F.map_entries("labels")).alias("_labels_key"))
+                .where(F.col("ip").isNotNull() & F.col("ts").isNotNull())
+                .withWatermark("ts", lateness)
+                .dropDuplicatesWithinWatermark(["line", "shipped_at", "_labels_key"])
+                .select("host", "ip", "ts"))
+    query = stream_failure_bans(failures, ["host", "ip"], f"{out}/bans", f"{out}/_checkpoint", lateness=None)
+    emitted = spark.read.parquet(f"{out}/bans")
+    watermark = final_watermark_micros(query)
+    # End of input: decide the failures still buffered, from each address's last ban end.
+    last_end = emitted.groupBy("host", "ip").agg((F.max("ban_start_us") + 600 * 1_000_000).alias("_from"))
+    tail = (ssh_failures(spark, root).join(last_end, ["host", "ip"], "left")
+            .where(F.col("_from").isNull() | (F.unix_micros("ts") >= F.col("_from"))).drop("_from"))
+    tail_bans = failure_bans(tail, ["host", "ip"], "ts")
+    if watermark is not None:
+        tail_bans = tail_bans.where(F.unix_micros("ban_start") >= F.lit(watermark))
+    streamed = emitted.select("host", "ip", F.timestamp_micros("ban_start_us").alias("ban_start"),
+                              F.timestamp_micros(F.col("ban_start_us") + 600 * 1_000_000).alias("ban_end"),
+                              F.lit(3).alias("failures_in_window"))
+    return streamed.unionByName(tail_bans.join(emitted.select("host", "ip", F.timestamp_micros("ban_start_us")
+                                                              .alias("ban_start")),
+                                               ["host", "ip", "ban_start"], "left_anti"))

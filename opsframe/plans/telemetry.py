@@ -237,3 +237,30 @@ def load_quantiles_daily(spark: SparkSession, root: str, accuracy: int = 10000)
             .agg(F.count(F.lit(1)).alias("samples"), q.alias("_q"))
             .select("instance", "day", "samples", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99")))
+
+
+def metric_rollup_stream(spark: SparkSession, root: str, out: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hourly count, min, mean and max per series, computed on the sample stream.
+
+    Windows are emitted as they close (lateness 3 hours); at end of input the
+    still-open windows are computed from their own rows and added.
+    """
+    from opsframe.streaming.sources import stream_table
+    from opsframe.streaming.telemetry import final_watermark_micros, flush_open_windows, stream_metric_rollup
+    use_utc(spark)
+    out = out or run_folder(spark, "metric_rollup")
+    series = ["metric", "job", "instance"]
+    query = stream_metric_rollup(stream_table(spark, root, "metric_samples", max_files_per_trigger),
+                                 f"{out}/closed", f"{out}/_checkpoint", series)
+    closed = spark.read.parquet(f"{out}/closed")
+    tail = flush_open_windows(read_table(spark, root, "metric_samples"), final_watermark_micros(query), series)
+    return closed.unionByName(tail)
+
+
+METRIC_ROLLUP_STREAM_SQL = """
+SELECT metric, job, instance, date_trunc('hour', ts) AS window_start, count(*) AS samples,
+       min(value) AS min_value, avg(value) AS avg_value, max(value) AS max_value
+FROM (SELECT DISTINCT ts, metric, job, instance, value FROM metric_samples WHERE value IS NOT NULL AND NOT isnan(value))
+GROUP BY ALL
+"""
