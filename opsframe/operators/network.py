@@ -26,8 +26,9 @@ class Rule:
 
 
 def _source_matches(rule: Rule, src_col: str):
+    # A source that is null, malformed or not IPv4 matches no rule, "anywhere" included.
     if rule.source is None:
-        return F.lit(True)
+        return ipv4_to_long(src_col).isNotNull()
     if "/" in rule.source:
         address, prefix = rule.source.split("/")
         ip = ipv4_to_long(src_col)
