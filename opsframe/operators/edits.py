@@ -50,10 +50,14 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 def insert_if_absent(target: DataFrame, rows: DataFrame, key: Sequence[str], order_by: str) -> DataFrame:
     """``INSERT ... ON CONFLICT (key) DO NOTHING``: the new rows whose key is unseen.
 
-    Within ``rows`` the earliest row per key wins. Returns only what would be
-    inserted; the caller appends it.
+    Within ``rows`` the earliest row per key wins; rows with a null key are
+    skipped, as the key is required. Returns only what would be inserted; the
+    caller appends it.
     """
-    first = first_per_key(rows, key, order_by)
+    present = rows
+    for k in key:
+        present = present.where(F.col(k).isNotNull())
+    first = first_per_key(present, key, order_by)
     return first.join(target.select(*key).where(F.col(key[0]).isNotNull()), list(key), "left_anti")
 
 
