@@ -6,17 +6,16 @@ bucketed running helpers, so it stays JVM-side and splits hot keys. The ban
 rule is different: each ban depends on where the previous one ended, which no
 window expresses. Bans are computed per *burst* -- failures of one key with no
 gap longer than the find window or the ban -- because a burst cannot be
-influenced by an earlier one, and each burst is scanned in a grouped pandas step.
+influenced by an earlier one; each burst's sorted times are scanned with an
+``aggregate`` higher-order function, inside Spark.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from opsframe.functions.times import hour_bucket
 from opsframe.operators.ordered import _null_safe_join, previous_values, running
@@ -57,30 +56,51 @@ def _burst_ids(failures: DataFrame, keys: Sequence[str], ts: str, gap_us: int) -
                    {"_burst": ("sum", F.col("_new"))}).drop("_new", f"prev_{ts}")
 
 
+def _ban_scan(times: Column, find_us: int, ban_us: int, max_retry: int) -> Column:
+    """Ban start times from a sorted array of failure times, as one ``aggregate``.
+
+    The accumulator holds the current ban end, the last ``max_retry - 1``
+    counted failures and the bans found; it runs inside Spark's generated code.
+    """
+    k = max_retry - 1
+    init = F.struct(F.lit(None).cast("bigint").alias("end"),
+                    F.array().cast("array<bigint>").alias("cnt"),
+                    F.array().cast("array<bigint>").alias("bans"))
+
+    def step(acc, t):
+        banned = acc["end"].isNotNull() & (t < acc["end"])
+        full = F.size(acc["cnt"]) == k
+        fires = full & (t - F.element_at(acc["cnt"], 1) <= F.lit(find_us))
+        shifted = F.when(full, F.concat(F.slice(acc["cnt"], 2, max(k - 1, 0)), F.array(t))) \
+            .otherwise(F.concat(acc["cnt"], F.array(t)))
+        return (F.when(banned, acc)
+                .when(fires, F.struct((t + F.lit(ban_us)).alias("end"), F.array().cast("array<bigint>").alias("cnt"),
+                                      F.concat(acc["bans"], F.array(t)).alias("bans")))
+                .otherwise(F.struct(acc["end"].alias("end"), shifted.alias("cnt"), acc["bans"].alias("bans"))))
+
+    return F.aggregate(times, init, step)["bans"]
+
+
 def failure_bans(failures: DataFrame, keys: Sequence[str], ts: str, max_retry: int = 3,
                  find_seconds: int = 600, ban_seconds: int = 600) -> DataFrame:
     """Ban intervals per key: ``keys..., ban_start, ban_end, failures_in_window``.
 
-    Every input row is one failure; equal timestamps each count.
+    Every input row is one failure; equal timestamps each count. Failures are
+    split into bursts (no gap longer than the find window or the ban); each
+    burst's sorted times are scanned by :func:`_ban_scan`.
     """
+    if max_retry < 2:
+        raise ValueError("max_retry must be at least 2")
     find_us, ban_us = find_seconds * _MICROS, ban_seconds * _MICROS
     gap_us = max(find_us, ban_us)
     tied = failures.select(*keys, ts).withColumn("_tie", F.monotonically_increasing_id())
-    bursts = _burst_ids(tied, keys, ts, gap_us).select(*keys, "_burst", F.unix_micros(ts).alias("_us"))
-    key_fields = [f for f in failures.schema.fields if f.name in keys]
-    out_schema = T.StructType([*key_fields, T.StructField("_start_us", T.LongType())])
-
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        times = sorted(pdf["_us"].tolist())
-        starts = ban_starts(times, find_us, ban_us, max_retry)
-        out = {k: pd.Series([pdf[k].iloc[0]] * len(starts), dtype=pdf[k].dtype) for k in keys}
-        out["_start_us"] = pd.Series(starts, dtype="int64")
-        return pd.DataFrame(out, columns=[*keys, "_start_us"])
-
-    bans = bursts.groupBy(*keys, "_burst").applyInPandas(scan, out_schema)
-    return bans.select(*keys, F.timestamp_micros("_start_us").alias("ban_start"),
-                       F.timestamp_micros(F.col("_start_us") + F.lit(ban_us)).alias("ban_end"),
-                       F.lit(max_retry).cast("int").alias("failures_in_window"))
+    bursts = _burst_ids(tied, keys, ts, gap_us)
+    scanned = (bursts.groupBy(*keys, "_burst")
+               .agg(F.array_sort(F.collect_list(F.unix_micros(ts))).alias("_times"))
+               .select(*keys, F.explode(_ban_scan(F.col("_times"), find_us, ban_us, max_retry)).alias("_start_us")))
+    return scanned.select(*keys, F.timestamp_micros("_start_us").alias("ban_start"),
+                          F.timestamp_micros(F.col("_start_us") + F.lit(ban_us)).alias("ban_end"),
+                          F.lit(max_retry).cast("int").alias("failures_in_window"))
 
 
 # -- container health --------------------------------------------------------------
@@ -97,19 +117,17 @@ def health_state(checks: DataFrame, key: str, ts: str, tie: str, ok: Column, ret
     bucket = hour_bucket(ts)
     first = checks.groupBy(key).agg(F.min(ts).alias("_t0"))
     c = _null_safe_join(checks.withColumn("_ok", ok.cast("boolean")), first, [key])
+    # Successes so far; failures after the same number of successes form one streak.
     c = running(c, [key], order, bucket, {"_succ": ("sum", F.col("_ok").cast("bigint"))})
     in_grace = (F.col("_succ") == 0) & (
         F.unix_micros(F.col(ts)) < F.unix_micros(F.col("_t0")) + F.lit(start_period_seconds * _MICROS))
     c = c.withColumn("_counted", (~F.col("_ok") & ~in_grace).cast("bigint"))
-    c = running(c, [key], order, bucket, {"_fails": ("sum", F.col("_counted"))})
-    c = running(c, [key], order, bucket,
-                {"_fails_at_success": ("max", F.when(F.col("_ok"), F.col("_fails")).otherwise(F.lit(0)))})
-    streak = F.col("_fails") - F.col("_fails_at_success")
+    c = running(c, [key, "_succ"], order, bucket, {"_streak": ("sum", F.col("_counted"))})
     state = (F.when(F.col("_ok"), F.lit("healthy"))
-             .when(streak >= retries, F.lit("unhealthy"))
+             .when(F.col("_streak") >= retries, F.lit("unhealthy"))
              .when(F.col("_succ") > 0, F.lit("healthy"))
              .otherwise(F.lit("starting")))
-    return c.withColumn("state", state).drop("_ok", "_t0", "_succ", "_counted", "_fails", "_fails_at_success")
+    return c.withColumn("state", state).drop("_ok", "_t0", "_succ", "_counted", "_streak")
 
 
 # -- incidents ------------------------------------------------------------------------

@@ -104,11 +104,18 @@ def access_latency_quantiles(spark: SparkSession, root: str, accuracy: int = 100
                     F.col("_q")[2].alias("p99")))
 
 
-def distinct_clients_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct client addresses per host and UTC day (HyperLogLog++)."""
+def distinct_clients_approx(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct client addresses per host and UTC day.
+
+    Uses a DataSketches HLL sketch: each task builds a fixed-size sketch per
+    group (at most ``2^lg_k`` bytes) and only sketches are shuffled and merged.
+    Small sets are kept as exact lists of hashed addresses, so small counts are
+    exact; large ones have a relative error of about ``1.04 / sqrt(2^lg_k)``
+    (0.8% at the default).
+    """
     return (_access(spark, root)
             .groupBy("host", utc_day("event_time").alias("day"))
-            .agg(F.approx_count_distinct("client_ip", rsd).alias("clients_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("client_ip", lg_k)).alias("clients_estimate")))
 
 
 def top_client_ips(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -190,22 +197,25 @@ def log_archive_daily(spark: SparkSession, root: str, out: str | None = None, ke
     """Split each host's files by UTC day into compressed archives; keep the ``keep``
     newest days that have lines.
 
-    Days are ranked per (host, file) on a table of one row per day, so ranking
-    never touches the lines themselves. Lines of kept days are written
-    partitioned by host, file and day; older days are never archived.
+    Lines are shuffled once, by (host, file, day): repeated lines are dropped,
+    days are counted and the archive is written within that partitioning, each
+    day folder from one task. Days are ranked per (host, file) on a table of one
+    row per day. Days beyond the newest ``keep`` are never archived.
     """
     out = out or run_folder(spark, "log_archive")
-    rows = distinct_lines(_lines(spark, root)).withColumns(
-        {"host": label("host"), "day": utc_day("shipped_at")})
+    rows = (_lines(spark, root).withColumns({"host": label("host"), "day": utc_day("shipped_at")})
+            .repartition("host", "path", "day"))
+    rows = distinct_lines(rows)
     days = rows.groupBy("host", "path", "day").agg(F.count(F.lit(1)).alias("lines"))
     w = Window.partitionBy("host", "path").orderBy(F.desc("day"))
     kept = days.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= keep)
-    archive = rows.join(kept.select("host", "path", "day"),
-                        ["host", "path", "day"], "left_semi")
+    archive = rows.join(kept.select("host", "path", "day"), ["host", "path", "day"], "left_semi")
     (archive.select("host", "path", "day", "line", "labels", "shipped_at")
+     .sortWithinPartitions("host", "path", "day", "shipped_at")
      .write.mode("errorifexists").option("compression", compression)
      .partitionBy("host", "path", "day").parquet(out))
-    stored = spark.read.parquet(out)
+    # Counts of what was stored: only partition values and row counts are read.
+    stored = spark.read.parquet(out).select("host", "path", "day")
     return stored.groupBy("host", "path", "day").agg(F.count(F.lit(1)).alias("lines"))
 
 
