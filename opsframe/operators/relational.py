@@ -172,3 +172,12 @@ def distinct_rows(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
     """Drop exact repeats. With ``key``, rows equal in the key are known copies,
     so deduplicating on the key alone is exact and shuffles less."""
     return df.dropDuplicates(list(key)) if key else df.dropDuplicates()
+
+
+def join_fanout(df: DataFrame, lookup: tuple[DataFrame, object], details: tuple[DataFrame, object]) -> DataFrame:
+    """A many-to-one lookup and a one-to-many detail join together (inner joins).
+
+    Rows repeat once per detail row; nothing is deduplicated, so a sum over the
+    result counts a looked-up value once per detail.
+    """
+    return df.join(lookup[0], lookup[1], "inner").join(details[0], details[1], "inner")

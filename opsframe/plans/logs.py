@@ -315,3 +315,38 @@ def ssh_failure_bans_stream(spark: SparkSession, root: str, out: str | None = No
     return streamed.unionByName(tail_bans.join(emitted.select("host", "ip", F.timestamp_micros("ban_start_us")
                                                               .alias("ban_start")),
                                                ["host", "ip", "ban_start"], "left_anti"))
+
+
+# Accepted SSH login: method, user and source address.
+ACCEPTED_LOGIN = r"Accepted (\S+) for (\S+) from ([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}) port"
+
+
+def ssh_accepted_logins_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Successful SSH logins per host, user and UTC day, with the login methods and
+    the number of distinct source addresses -- the counterpart of the failure reports."""
+    rows = _lines(spark, root).where((F.col("path") == AUTH_LOG) & F.col("line").contains("Accepted "))
+    logins = (distinct_lines(rows)
+              .where(F.col("line").rlike(ACCEPTED_LOGIN))
+              .select(label("host").alias("host"), rfc3339_time("line").alias("ts"),
+                      F.regexp_extract("line", ACCEPTED_LOGIN, 1).alias("method"),
+                      F.regexp_extract("line", ACCEPTED_LOGIN, 2).alias("user"),
+                      F.regexp_extract("line", ACCEPTED_LOGIN, 3).alias("ip"))
+              .where(F.col("ts").isNotNull()))
+    return (logins.groupBy("host", utc_day("ts").alias("day"), "user")
+            .agg(F.count(F.lit(1)).alias("logins"), F.count_distinct("ip").alias("addresses"),
+                 F.array_sort(F.collect_set("method")).alias("methods")))
+
+
+SSH_ACCEPTED_LOGINS_DAILY_SQL = r"""
+SELECT host, CAST(ts AS DATE) AS day, "user", count(*) AS logins, count(DISTINCT ip) AS addresses,
+       list_sort(list(DISTINCT method)) AS methods
+FROM (SELECT labels['host'] AS host,
+             TRY_CAST(NULLIF(regexp_extract(line, '^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2}))', 1), '') AS TIMESTAMPTZ) AS ts,
+             regexp_extract(line, 'Accepted (\S+) for (\S+) from ([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}) port', 1) AS method,
+             regexp_extract(line, 'Accepted (\S+) for (\S+) from ([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}) port', 2) AS "user",
+             regexp_extract(line, 'Accepted (\S+) for (\S+) from ([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}) port', 3) AS ip
+      FROM (SELECT DISTINCT * FROM log_lines WHERE path = '/var/log/auth.log' AND contains(line, 'Accepted '))
+      WHERE regexp_matches(line, 'Accepted (\S+) for (\S+) from ([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}) port'))
+WHERE ts IS NOT NULL
+GROUP BY ALL
+"""

@@ -264,3 +264,14 @@ SELECT metric, job, instance, date_trunc('hour', ts) AS window_start, count(*) A
 FROM (SELECT DISTINCT ts, metric, job, instance, value FROM metric_samples WHERE value IS NOT NULL AND NOT isnan(value))
 GROUP BY ALL
 """
+
+
+def probe_latency_daily(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+    """Response time of website probes that connected (exit code 0), per target and UTC day:
+    probe count, approximate median and 95th percentile, and the maximum, in milliseconds."""
+    q = F.percentile_approx("duration_ms", [0.5, 0.95], accuracy)
+    connected = http_probes(spark, root).where(F.col("exit_code") == 0)
+    return (connected.groupBy("target", utc_day("ts").alias("day"))
+            .agg(F.count(F.lit(1)).alias("probes"), q.alias("_q"), F.max("duration_ms").alias("max_ms"))
+            .select("target", "day", "probes", F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p95_ms"),
+                    "max_ms"))

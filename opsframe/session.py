@@ -18,8 +18,9 @@ SESSION_SETTINGS = {
 
 
 def build_session(master: str | None = None, app_name: str = "opsframe",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect; ``extra``
+    adds or overrides settings (for example ``spark.driver.memory``)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -27,6 +28,8 @@ def build_session(master: str | None = None, app_name: str = "opsframe",
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 

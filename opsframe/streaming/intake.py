@@ -52,11 +52,16 @@ def stream_new_rows(stream: DataFrame, key: str, out: str, checkpoint: str) -> S
 
 
 def new_keys(batch: DataFrame, earlier: DataFrame | None, key: str, order: str) -> DataFrame:
-    """Rows of a batch whose key was not seen before: first row per key by ``order``."""
+    """Rows of a batch whose key was not seen before: first row per key by ``order``.
+
+    The stored keys are probed with the batch's keys (a semi join whose build
+    side is the small batch), so a large history is scanned but never shuffled.
+    """
     first = first_per_key(batch.where(F.col(key).isNotNull()), [key], order)
     if earlier is None:
         return first
-    return first.join(earlier.select(key), key, "left_anti")
+    seen = earlier.select(key).join(first.select(key), key, "left_semi")
+    return first.join(seen, key, "left_anti")
 
 
 def stream_dedup(stream: DataFrame, key: str, order: str, out: str, checkpoint: str) -> StreamingQuery:
@@ -100,14 +105,16 @@ def stream_intake(stream: DataFrame, ledger: str, outbox: str, checkpoint: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         earlier = _earlier(spark, ledger, batch_id)
         fresh = new_keys(batch, earlier, key, order)
-        base = 0
-        if earlier is not None:
-            base = earlier.agg(F.max("id")).first()[0] or 0
+        # Highest id per batch lives in a one-row-per-batch table, not in the ledger scan.
+        marks = _earlier(spark, f"{ledger}_ids", batch_id)
+        base = (marks.agg(F.max("last_id")).first()[0] if marks is not None else None) or 0
         numbered = assign_ids(fresh, [order], "id", start=base + 1)
         _write_batch(numbered.select(key, render_template(template).alias("message")), outbox, batch_id)
         record = numbered.select("id", key, "name", "request_type", "priority",
                                  F.lit("sent").alias("status"), F.current_timestamp().alias("created_at"),
                                  F.col(order).alias(f"first_{order}"))
         _write_batch(record, ledger, batch_id)
+        last = spark.read.parquet(f"{ledger}/batch_id={batch_id}").agg(F.max("id").alias("last_id"))
+        _write_batch(last.select(F.coalesce("last_id", F.lit(base)).alias("last_id")), f"{ledger}_ids", batch_id)
 
     return run_until_caught_up(stream.writeStream.foreachBatch(process), checkpoint)

@@ -7,6 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from opsframe.sources.tables import SCHEMAS, table_path
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_scalable_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spilled to local disk, snapshotted
+    to the checkpoint) unless the session already chose a state store. Permanent
+    per-key deduplication keeps one entry per key ever seen, which outgrows the
+    default in-memory store. A restarted query keeps the store it started with.
+    """
+    if spark.conf.get(_STATE_STORE, None) is None:
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -21,6 +36,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     filter; a table stored as a folder is read as the folder. New files are
     new rows; the checkpoint of the consuming query remembers which were read.
     """
+    use_scalable_state(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -31,6 +31,7 @@ ORACLES = {
     "top_client_ips": (logs.top_client_ips, logs.TOP_CLIENT_IPS_SQL),
     "log_event_sequence": (logs.log_event_sequence, logs.LOG_EVENT_SEQUENCE_SQL),
     "ssh_failures_daily": (logs.ssh_failures_daily, logs.SSH_FAILURES_DAILY_SQL),
+    "ssh_accepted_logins_daily": (logs.ssh_accepted_logins_daily, logs.SSH_ACCEPTED_LOGINS_DAILY_SQL),
     "log_ship": (logs.log_ship, logs.LOG_SHIP_SQL),
     "log_volume_stream": (logs.log_volume_stream, logs.LOG_VOLUME_STREAM_SQL),
     "website_probe_log": (telemetry.website_probe_log, telemetry.WEBSITE_PROBE_LOG_SQL),

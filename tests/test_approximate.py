@@ -56,3 +56,16 @@ def test_distinct_clients_within_five_percent(spark, data_dir):
     assert len(got) == len(exact)
     for host, day, n in exact:
         assert abs(got[(host, day)] - n) <= 0.05 * n
+
+
+def test_probe_latency_within_rank_tolerance(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    got = telemetry.probe_latency_daily(spark, folder).toPandas()
+    raw = duck(folder).execute("""SELECT DISTINCT probe_id, target, CAST(ts AS DATE) AS day, duration_ms
+        FROM probe_results WHERE kind = 'http' AND exit_code = 0""").df()
+    groups = {k: g.duration_ms.tolist() for k, g in raw.groupby(["target", "day"])}
+    assert len(got) == len(groups)
+    for r in got.itertuples():
+        vals = groups[(r.target, pd.Timestamp(r.day))]
+        assert r.probes == len(vals) and r.max_ms == max(vals)
+        assert _rank_ok(vals, 0.5, r.p50_ms) and _rank_ok(vals, 0.95, r.p95_ms)
