@@ -41,13 +41,13 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket:
             aggregates: Mapping[str, tuple[str, Column]]) -> DataFrame:
     """Running ``sum`` or ``max`` per key in ``order``, inclusive of the current row.
 
-    ``aggregates`` maps an output name to ``("sum" | "max", expression)``.
+    ``aggregates`` maps an output name to ``("sum" | "max" | "min", expression)``.
     ``bucket`` must be non-decreasing in ``order`` (for example the hour of the
     ordering timestamp).
     """
     b = df.withColumn("_bucket", bucket)
     b = b.withColumns({f"_v_{n}": e for n, (_, e) in aggregates.items()})
-    fn = {"sum": F.sum, "max": F.max}
+    fn = {"sum": F.sum, "max": F.max, "min": F.min}
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = b.withColumns({f"_l_{n}": fn[k](f"_v_{n}").over(w) for n, (k, _) in aggregates.items()})
     totals = b.groupBy(*keys, "_bucket").agg(*[fn[k](f"_v_{n}").alias(f"_t_{n}")
@@ -60,8 +60,10 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket:
     for n, (k, _) in aggregates.items():
         if k == "sum":
             outs[n] = F.coalesce(F.col(f"_o_{n}"), F.lit(0)) + F.col(f"_l_{n}")
-        else:
+        elif k == "max":
             outs[n] = F.greatest(F.col(f"_o_{n}"), F.col(f"_l_{n}"))
+        else:
+            outs[n] = F.least(F.col(f"_o_{n}"), F.col(f"_l_{n}"))
     drop = ["_bucket"] + [f"_{p}_{n}" for n in aggregates for p in ("v", "l", "o")]
     return joined.withColumns(outs).drop(*drop)
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsframe.functions.times import hour_bucket
-from opsframe.operators.ordered import _null_safe_join, previous_values, running
+from opsframe.operators.ordered import _null_safe_join, previous_values, running, sequence_numbers
 
 _MICROS = 1_000_000
 
@@ -81,13 +81,75 @@ def _ban_scan(times: Column, find_us: int, ban_us: int, max_retry: int) -> Colum
     return F.aggregate(times, init, step)["bans"]
 
 
+def _micros_hour(col: Column) -> Column:
+    return F.floor(col / F.lit(3600 * _MICROS))
+
+
+def ban_chain(failures: DataFrame, keys: Sequence[str], find_us: int, ban_us: int, max_retry: int = 3) -> DataFrame:
+    """Exact ban starts by pointer doubling: no key's failures ever meet in one task.
+
+    ``failures`` holds ``keys..., _t`` (failure time in microseconds) and ``_tie``.
+
+    * A *candidate* is a failure closing a ``max_retry`` window: its time minus the
+      time ``max_retry - 1`` failures earlier is within ``find``.
+    * After a ban from candidate ``i`` ends at ``e_i``, counting restarts, so the
+      next ban is the first candidate whose window starts at or after ``e_i``;
+      that successor is found with a reverse running minimum (bucketed, so hot
+      keys split).
+    * The first candidate of a key starts its first ban; the accepted bans are its
+      chain of successors, collected by doubling: the set found so far is
+      extended by jumps of 1, 2, 4... successors (``log2`` of the chain length
+      rounds of equi-joins on ``(key, index)``), each round checkpointed.
+
+    Returns ``keys..., _start_us``.
+    """
+    k = max_retry - 1
+    idx = sequence_numbers(failures, keys, [F.col("_t"), F.col("_tie")], _micros_hour(F.col("_t")), "_idx")
+    back = idx.select(*keys, (F.col("_idx") + k).alias("_idx"), F.col("_t").alias("_s"))
+    cand = (_null_safe_join(idx, back, [*keys, "_idx"])
+            .where(F.col("_t") - F.col("_s") <= F.lit(find_us))
+            .select(*keys, "_idx", "_t", "_s", (F.col("_t") + F.lit(ban_us)).alias("_e"))
+            .checkpoint(eager=True))
+    none = F.lit(None).cast("bigint")
+    events = (cand.select(*keys, F.col("_s").alias("_time"), F.lit(1).alias("_kind"), F.col("_idx").alias("_cidx"),
+                          none.alias("_qidx"))
+              .unionByName(cand.select(*keys, F.col("_e").alias("_time"), F.lit(0).alias("_kind"), none.alias("_cidx"),
+                                       F.col("_idx").alias("_qidx"))))
+    # Descending time: the running minimum at a ban end is the first candidate window starting at or after it.
+    order = [F.col("_time").desc(), F.col("_kind").desc(), F.col("_cidx").desc_nulls_last()]
+    nxt = (running(events, keys, order, -_micros_hour(F.col("_time")), {"_next": ("min", F.col("_cidx"))})
+           .where(F.col("_kind") == 0)
+           .select(*keys, F.col("_qidx").alias("_idx"), "_next"))
+    jumps = nxt.where(F.col("_next").isNotNull()).checkpoint(eager=True)
+    found = cand.groupBy(*keys).agg(F.min("_idx").alias("_idx")).checkpoint(eager=True)
+    size = found.count()
+    while True:
+        reached = _null_safe_join(found, jumps, [*keys, "_idx"]).select(*keys, F.col("_next").alias("_idx"))
+        grown = found.unionByName(reached).distinct().checkpoint(eager=True)
+        grown_size = grown.count()
+        if grown_size == size:
+            break
+        found, size = grown, grown_size
+        twice = jumps.select(*keys, F.col("_idx").alias("_next"), F.col("_next").alias("_after"))
+        jumps = (_null_safe_join(jumps, twice, [*keys, "_next"])
+                 .select(*keys, "_idx", F.col("_after").alias("_next")).checkpoint(eager=True))
+    return _null_safe_join(found, cand.select(*keys, "_idx", "_t"), [*keys, "_idx"]) \
+        .select(*keys, F.col("_t").alias("_start_us"))
+
+
+#: Bursts up to this many failures are scanned in one task; larger ones use :func:`ban_chain`.
+MAX_BURST = 200_000
+
+
 def failure_bans(failures: DataFrame, keys: Sequence[str], ts: str, max_retry: int = 3,
-                 find_seconds: int = 600, ban_seconds: int = 600) -> DataFrame:
+                 find_seconds: int = 600, ban_seconds: int = 600, max_burst: int = MAX_BURST) -> DataFrame:
     """Ban intervals per key: ``keys..., ban_start, ban_end, failures_in_window``.
 
     Every input row is one failure; equal timestamps each count. Failures are
-    split into bursts (no gap longer than the find window or the ban); each
-    burst's sorted times are scanned by :func:`_ban_scan`.
+    split into bursts (no gap longer than the find window or the ban). A burst
+    of at most ``max_burst`` failures has its sorted times scanned by
+    :func:`_ban_scan` in one task; larger bursts go through :func:`ban_chain`,
+    which gives the same bans without gathering a burst anywhere.
     """
     if max_retry < 2:
         raise ValueError("max_retry must be at least 2")
@@ -95,12 +157,20 @@ def failure_bans(failures: DataFrame, keys: Sequence[str], ts: str, max_retry: i
     gap_us = max(find_us, ban_us)
     tied = failures.select(*keys, ts).withColumn("_tie", F.monotonically_increasing_id())
     bursts = _burst_ids(tied, keys, ts, gap_us)
-    scanned = (bursts.groupBy(*keys, "_burst")
-               .agg(F.array_sort(F.collect_list(F.unix_micros(ts))).alias("_times"))
-               .select(*keys, F.explode(_ban_scan(F.col("_times"), find_us, ban_us, max_retry)).alias("_start_us")))
-    return scanned.select(*keys, F.timestamp_micros("_start_us").alias("ban_start"),
-                          F.timestamp_micros(F.col("_start_us") + F.lit(ban_us)).alias("ban_end"),
-                          F.lit(max_retry).cast("int").alias("failures_in_window"))
+    sizes = bursts.groupBy(*keys, "_burst").agg(F.count(F.lit(1)).alias("_n"))
+    bursts = _null_safe_join(bursts, sizes, [*keys, "_burst"]).checkpoint(eager=True)
+    small = bursts.where(F.col("_n") <= max_burst)
+    starts = (small.groupBy(*keys, "_burst")
+              .agg(F.array_sort(F.collect_list(F.unix_micros(ts))).alias("_times"))
+              .select(*keys, F.explode(_ban_scan(F.col("_times"), find_us, ban_us, max_retry)).alias("_start_us")))
+    large = bursts.where(F.col("_n") > max_burst)
+    if not large.isEmpty():
+        chained = ban_chain(large.select(*keys, "_burst", F.unix_micros(ts).alias("_t"), "_tie"),
+                            [*keys, "_burst"], find_us, ban_us, max_retry)
+        starts = starts.unionByName(chained.drop("_burst"))
+    return starts.select(*keys, F.timestamp_micros("_start_us").alias("ban_start"),
+                         F.timestamp_micros(F.col("_start_us") + F.lit(ban_us)).alias("ban_end"),
+                         F.lit(max_retry).cast("int").alias("failures_in_window"))
 
 
 # -- container health --------------------------------------------------------------

@@ -162,3 +162,19 @@ def test_container_health_on_odd_tables_matches_walk(spark, data_dir):
     raw = raw[(raw.kind == "container") & raw.exit_code.notna()].drop_duplicates("probe_id")
     raw["ok"] = raw.exit_code == 0
     assert got == _health_walk(raw)
+
+
+@pytest.mark.parametrize("max_burst", [0, 50])
+def test_chained_bans_equal_scanned_bans(spark, max_burst):
+    """Bursts too large for one task take the pointer-doubling path; same bans."""
+    rnd = random.Random(11)
+    rows = []
+    for key in range(4):
+        t = 0.0
+        for _ in range(400):
+            t += rnd.choice([0.0, 0.3, 1, 2, 3, 4, 6, 30])
+            rows.append(("h", f"10.0.0.{key}", at(t)))
+    df = spark.createDataFrame(rows, "host string, ip string, ts timestamp")
+    scanned = sorted(tuple(r) for r in failure_bans(df, ["host", "ip"], "ts").collect())
+    chained = sorted(tuple(r) for r in failure_bans(df, ["host", "ip"], "ts", max_burst=max_burst).collect())
+    assert chained == scanned and len(scanned) > 20
