@@ -20,10 +20,17 @@ _CURRENT_SQL = """(SELECT * FROM resources
    QUALIFY row_number() OVER (PARTITION BY resource_id ORDER BY observed_at DESC) = 1)"""
 
 
-def current_resources(spark: SparkSession, root: str) -> DataFrame:
-    """Latest observation of every resource, deleted ones included."""
+def current_resources(spark: SparkSession, root: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Latest observation of every resource, deleted ones included.
+
+    With ``columns``, only those are carried through the latest-row aggregate,
+    so the scan reads nothing else.
+    """
     use_utc(spark)
-    return current_state(read_table(spark, root, "resources"), "resource_id", "observed_at")
+    res = read_table(spark, root, "resources")
+    if columns is not None:
+        res = res.select("resource_id", "observed_at", *[c for c in columns if c not in ("resource_id", "observed_at")])
+    return current_state(res, "resource_id", "observed_at")
 
 
 def resource_current_state(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +50,7 @@ FROM resources GROUP BY resource_id
 
 def resources_by_kind_state(spark: SparkSession, root: str) -> DataFrame:
     """Current resources counted per kind and state."""
-    return (current_resources(spark, root).groupBy("kind", "state")
+    return (current_resources(spark, root, ("kind", "state")).groupBy("kind", "state")
             .agg(F.count(F.lit(1)).alias("resources")))
 
 
@@ -52,7 +59,7 @@ RESOURCES_BY_KIND_STATE_SQL = f"SELECT kind, state, count(*) AS resources FROM {
 
 def inventory_role_groups(spark: SparkSession, root: str) -> DataFrame:
     """Running instances with ``Ansible=true`` grouped as ``role_<Role>``."""
-    instances = current_resources(spark, root).where(F.col("kind") == "instance")
+    instances = current_resources(spark, root, ("kind", "state", "tags")).where(F.col("kind") == "instance")
     filters = [F.col("state") == "running", F.try_element_at("tags", F.lit("Ansible")) == "true"]
     return inventory_groups(instances, "resource_id", "Role", "role_", filters)
 
@@ -66,7 +73,8 @@ GROUP BY 1
 
 def merged_resource_tags(spark: SparkSession, root: str) -> DataFrame:
     """Effective tags: provider defaults overlaid by the resource's own tags."""
-    return current_resources(spark, root).select("resource_id", merge_tags("default_tags", "tags").alias("tags"))
+    return (current_resources(spark, root, ("tags", "default_tags"))
+            .select("resource_id", merge_tags("default_tags", "tags").alias("tags")))
 
 
 MERGED_RESOURCE_TAGS_SQL = f"""
@@ -81,7 +89,7 @@ IMAGE_NAME_GLOB = "osbase-noble-amd64-*"
 def latest_base_image(spark: SparkSession, root: str, owner: str = IMAGE_OWNER,
                       name_glob: str = IMAGE_NAME_GLOB) -> DataFrame:
     """The newest matching image from the trusted owner (ties by greatest id), or no row."""
-    images = current_resources(spark, root).where(
+    images = current_resources(spark, root, ("kind", "owner", "state", "name", "created_at")).where(
         (F.col("kind") == "image") & (F.col("owner") == owner) & (F.col("state") != "deleted"))
     return (filter_pattern(images, "name", glob=name_glob)
             .orderBy(F.col("created_at").desc_nulls_last(), F.col("resource_id").desc())
@@ -96,7 +104,8 @@ ORDER BY created_at DESC NULLS LAST, resource_id DESC LIMIT 1
 
 
 def _drift(spark: SparkSession, root: str) -> DataFrame:
-    managed = current_resources(spark, root).where(F.col("declared").isNotNull())
+    managed = current_resources(spark, root, ("kind", "state", "tags", "props", "declared")) \
+        .where(F.col("declared").isNotNull())
     return drift_diff(managed).withColumn("drift_status", drift_status(F.col("state"), F.col("drifted")))
 
 
@@ -138,7 +147,7 @@ WHERE state <> 'deleted' AND (actual IS NULL OR actual IS DISTINCT FROM expected
 
 def resource_tag_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Tag keys of a resource that differ only in letter case, grouped by their lower-case form."""
-    clashes = current_resources(spark, root).where(F.col("tags").isNotNull()) \
+    clashes = current_resources(spark, root, ("tags",)).where(F.col("tags").isNotNull()) \
         .select("resource_id", F.explode(case_clashes("tags")).alias("c"))
     return clashes.select("resource_id", "c.key_lower", "c.keys")
 

@@ -16,7 +16,7 @@ from opsframe.functions.times import hour_bucket, utc_day, utc_hour
 from opsframe.operators.ordered import sequence_numbers
 from opsframe.operators.sequences import failure_bans
 from opsframe.session import run_folder, use_utc
-from opsframe.sources.logs import distinct_lines, label
+from opsframe.sources.logs import distinct_lines, label, labels_key
 from opsframe.sources.tables import read_table
 
 
@@ -294,7 +294,7 @@ def ssh_failure_bans_stream(spark: SparkSession, root: str, out: str | None = No
     rows = lines.where((F.col("path") == AUTH_LOG) & F.col("line").contains("Failed password for"))
     failures = (rows.select(label("host").alias("host"), failed_login_ip("line").alias("ip"),
                             rfc3339_time("line").alias("ts"), "line", "shipped_at",
-                            F.array_sort(F.map_entries("labels")).alias("_labels_key"))
+                            labels_key("labels").alias("_labels_key"))
                 .where(F.col("ip").isNotNull() & F.col("ts").isNotNull())
                 .withWatermark("ts", lateness)
                 .dropDuplicatesWithinWatermark(["line", "shipped_at", "_labels_key"])

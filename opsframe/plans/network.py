@@ -83,7 +83,8 @@ FROM net_flows GROUP BY ALL
 
 def current_subnets(spark: SparkSession, root: str, kind: str = "subnet") -> DataFrame:
     """Latest observation of each resource of ``kind``, unless that observation says deleted."""
-    res = read_table(spark, root, "resources").where(F.col("kind") == kind)
+    res = (read_table(spark, root, "resources").where(F.col("kind") == kind)
+           .select("resource_id", "observed_at", "state", "cidr", "props"))
     return current_state(res, "resource_id", "observed_at").where(F.col("state") != "deleted")
 
 

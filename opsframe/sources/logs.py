@@ -25,11 +25,23 @@ def log_ingest(spark: SparkSession, glob: str, labels: Mapping[str, str]) -> Dat
                     label_map.alias("labels"), F.current_timestamp().alias("shipped_at")))
 
 
+def labels_key(labels: str = "labels") -> Column:
+    """The labels as comparable text: sorted entries rendered as JSON.
+
+    Maps cannot be grouped on, and an array key would force a sort-based
+    aggregate; a string key keeps deduplication in a hash aggregate.
+    """
+    return F.to_json(F.array_sort(F.map_entries(F.col(labels))))
+
+
 def distinct_lines(df: DataFrame, labels: str = "labels") -> DataFrame:
     """Drop lines shipped twice: rows equal in every column, label order ignored.
 
-    Maps cannot be compared, so the labels are compared as a sorted list of entries.
+    The label map is replaced by its text key for the deduplication and rebuilt
+    from it afterwards, so no map travels through the aggregate.
     """
-    keyed = df.withColumn("_labels_key", F.array_sort(F.map_entries(F.col(labels))))
-    cols = [c for c in df.columns if c != labels] + ["_labels_key"]
-    return keyed.dropDuplicates(cols).drop("_labels_key")
+    entries = "array<struct<key:string,value:string>>"
+    keyed = df.withColumn("_labels_key", labels_key(labels)).drop(labels)
+    distinct = keyed.dropDuplicates(keyed.columns)
+    rebuilt = F.map_from_entries(F.from_json(F.col("_labels_key"), entries))
+    return distinct.withColumn(labels, rebuilt).select(*df.columns)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from opsframe.functions.logparse import event_time
 from opsframe.functions.times import utc_hour
 from opsframe.operators.sequences import ban_starts
-from opsframe.sources.logs import label
+from opsframe.sources.logs import label, labels_key
 from opsframe.streaming.intake import _exists, _write_batch, run_until_caught_up
 
 _MICROS = 1_000_000
@@ -27,7 +27,7 @@ def stream_log_tail(lines: DataFrame, out: str, checkpoint: str, dedup_delay: st
     shipping order, so deduplication only needs to remember keys for
     ``dedup_delay`` of shipping time; older state is dropped by the watermark.
     """
-    keyed = (lines.withColumn("_labels_key", F.array_sort(F.map_entries("labels")))
+    keyed = (lines.withColumn("_labels_key", labels_key("labels"))
              .withWatermark("shipped_at", dedup_delay)
              .dropDuplicatesWithinWatermark(["path", "line", "shipped_at", "_labels_key"]))
     shipped = keyed.select(label("host").alias("host"), label("job").alias("job"), "path",
