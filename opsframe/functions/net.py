@@ -20,7 +20,8 @@ def _c(c) -> Column:
 def ipv4_to_long(text) -> Column:
     """Dotted IPv4 text (trimmed) to its 32-bit value as a long; null when invalid."""
     t = F.trim(_c(text))
-    octets = [F.regexp_extract(t, _DOTTED, i).cast("long") for i in range(1, 5)]
+    parts = F.split(t, r"\.")
+    octets = [F.try_element_at(parts, F.lit(i)).try_cast("long") for i in range(1, 5)]
     valid = t.rlike(_DOTTED)
     for o in octets:
         valid = valid & (o <= 255)

@@ -25,17 +25,16 @@ class Rule:
     protocols: tuple[str, ...] = ("tcp", "udp")
 
 
-def _source_matches(rule: Rule, src_col: str):
+def _source_matches(rule: Rule, src_text: Column, src_long: Column):
     # A source that is null, malformed or not IPv4 matches no rule, "anywhere" included.
     if rule.source is None:
-        return ipv4_to_long(src_col).isNotNull()
+        return src_long.isNotNull()
     if "/" in rule.source:
         address, prefix = rule.source.split("/")
-        ip = ipv4_to_long(src_col)
         net = ipv4_to_long(F.lit(address))
-        return network_of(ip, F.lit(int(prefix))) == network_of(net, F.lit(int(prefix)))
+        return network_of(src_long, F.lit(int(prefix))) == network_of(net, F.lit(int(prefix)))
     # Exact address: compared as text after trimming, and the text must be valid IPv4.
-    return ipv4_to_long(src_col).isNotNull() & (F.trim(F.col(src_col)) == F.lit(rule.source))
+    return src_long.isNotNull() & (src_text == F.lit(rule.source))
 
 
 def firewall_audit(flows: DataFrame, rules: Sequence[Rule], default: str = "deny",
@@ -46,16 +45,20 @@ def firewall_audit(flows: DataFrame, rules: Sequence[Rule], default: str = "deny
     evaluated inside the scan: no join and no shuffle, whatever the flow volume.
     Flows matching no rule get ``default`` and a null rule number.
     """
-    proto = F.lower(F.trim(F.col(protocol_col)))
+    # Parsed once per row, then shared by every rule.
+    flows = flows.withColumns({"_src_text": F.trim(F.col(src_col)), "_src_long": ipv4_to_long(src_col),
+                               "_proto": F.lower(F.trim(F.col(protocol_col)))})
+    proto = F.col("_proto")
     number, action = None, None
     for rule in rules:
-        cond = proto.isin(list(rule.protocols)) & _source_matches(rule, src_col)
+        cond = proto.isin(list(rule.protocols)) & _source_matches(rule, F.col("_src_text"), F.col("_src_long"))
         if rule.port is not None:
             cond = cond & F.col(port_col).isNotNull() & (F.col(port_col) == rule.port)
         cond = F.coalesce(cond, F.lit(False))
         number = (F.when(cond, F.lit(rule.number)) if number is None else number.when(cond, F.lit(rule.number)))
         action = (F.when(cond, F.lit(rule.action)) if action is None else action.when(cond, F.lit(rule.action)))
-    return flows.withColumns({"rule_no": number.cast("int"), "action": action.otherwise(F.lit(default))})
+    return (flows.withColumns({"rule_no": number.cast("int"), "action": action.otherwise(F.lit(default))})
+            .drop("_src_text", "_src_long", "_proto"))
 
 
 def cidr_profile(df: DataFrame, cidr_col: str = "cidr", reserved_first: int = 4, reserved_last: int = 1) -> DataFrame:
