@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from opsframe.sources.files import path_exists
+
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -143,12 +145,6 @@ def cast_to_spec(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
 
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def table_load(df: DataFrame, spec: TableSpec, path: str, parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Append a batch to a typed table, creating it on first use (``CREATE TABLE`` + ``INSERT``).
 
@@ -162,7 +158,7 @@ def table_load(df: DataFrame, spec: TableSpec, path: str, parents: Mapping[str,
     batch = cast_to_spec(fill_defaults(df, spec.defaults), spec)
     parents = dict(parents or {})
     report = validate_table(batch, spec, parents)
-    if _exists(spark, path):
+    if path_exists(spark, path):
         stored = spark.read.schema(spec.schema).parquet(path).select(spec.key)
         clash = (batch.select(spec.key).where(F.col(spec.key).isNotNull())
                  .join(stored, spec.key, "left_semi").distinct()

@@ -18,6 +18,9 @@ from opsframe.operators.sequences import failure_bans
 from opsframe.session import run_folder, use_utc
 from opsframe.sources.logs import distinct_lines, label, labels_key
 from opsframe.sources.tables import read_table
+from opsframe.streaming.sources import stream_table
+from opsframe.streaming.telemetry import (final_watermark_micros, latest_versions, stream_failure_bans,
+                                          stream_line_counts, stream_log_tail)
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -235,8 +238,6 @@ WHERE rk <= 14
 def log_ship(spark: SparkSession, root: str, out: str | None = None,
              max_files_per_trigger: int | None = None) -> DataFrame:
     """Ship log lines continuously into a table with labels and parsed event time."""
-    from opsframe.streaming.sources import stream_table
-    from opsframe.streaming.telemetry import stream_log_tail
     use_utc(spark)
     out = out or run_folder(spark, "log_ship")
     stream_log_tail(stream_table(spark, root, "log_lines", max_files_per_trigger), f"{out}/lines",
@@ -262,8 +263,6 @@ FROM (SELECT DISTINCT * FROM log_lines)
 def log_volume_stream(spark: SparkSession, root: str, out: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of shipped lines per job, host and hour (repeats included)."""
-    from opsframe.streaming.sources import stream_table
-    from opsframe.streaming.telemetry import latest_versions, stream_line_counts
     use_utc(spark)
     out = out or run_folder(spark, "log_volume")
     stream_line_counts(stream_table(spark, root, "log_lines", max_files_per_trigger), f"{out}/counts",
@@ -286,8 +285,6 @@ def ssh_failure_bans_stream(spark: SparkSession, root: str, out: str | None = No
     batch pass that starts at each address's last emitted ban end: counting
     restarts there, so nothing earlier can change the outcome.
     """
-    from opsframe.streaming.sources import stream_table
-    from opsframe.streaming.telemetry import final_watermark_micros, stream_failure_bans
     use_utc(spark)
     out = out or run_folder(spark, "ssh_bans_stream")
     lines = stream_table(spark, root, "log_lines", max_files_per_trigger)

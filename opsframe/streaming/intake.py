@@ -16,17 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 from opsframe.functions.text import render_template
 from opsframe.operators.constraints import assign_ids
 from opsframe.operators.edits import first_per_key
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from opsframe.sources.files import path_exists
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """Rows written by batches before ``batch_id``, or None before the first write."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
 

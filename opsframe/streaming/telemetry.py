@@ -15,7 +15,8 @@ from opsframe.functions.logparse import event_time
 from opsframe.functions.times import utc_hour
 from opsframe.operators.sequences import ban_starts
 from opsframe.sources.logs import label, labels_key
-from opsframe.streaming.intake import _exists, _write_batch, run_until_caught_up
+from opsframe.sources.files import path_exists
+from opsframe.streaming.intake import _write_batch, run_until_caught_up
 
 _MICROS = 1_000_000
 
@@ -53,7 +54,7 @@ def stream_line_counts(lines: DataFrame, out: str, checkpoint: str):
 
 def latest_versions(spark: SparkSession, path: str, keys: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
     """Current value per key from per-batch update partitions."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         raise FileNotFoundError(path)
     updates = spark.read.parquet(path)
     latest = updates.groupBy(*[F.col(k) for k in keys]).agg(
@@ -128,15 +129,7 @@ def _ban_step(pending: list[int], counted: list[int], ban_end: int | None, decid
     pending = sorted(pending)
     ready = [t for t in pending if decide_before is None or t < decide_before]
     rest = pending[len(ready):]
-    starts = []
-    for t in ready:
-        if ban_end is not None and t < ban_end:
-            continue
-        counted = (counted + [t])[-max_retry:]
-        if len(counted) == max_retry and counted[-1] - counted[0] <= find_us:
-            starts.append(t)
-            ban_end = t + ban_us
-            counted = []
+    starts, counted, ban_end = ban_starts(ready, find_us, ban_us, max_retry, ban_end, counted)
     return starts, rest, counted, ban_end
 
 

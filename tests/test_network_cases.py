@@ -4,7 +4,6 @@ longest-prefix lookup and free-block planning."""
 import ipaddress
 import random
 
-from pyspark.sql import functions as F
 
 from opsframe.functions.net import ipv4_to_long, long_to_ipv4
 from opsframe.operators.network import Rule, cidr_profile, firewall_audit, route_lookup, subnet_allocate

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from opsframe.plans import gym, logs, telemetry
 from opsframe.sources.snapshots import snapshot_retention

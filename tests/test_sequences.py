@@ -21,16 +21,27 @@ def at(minutes: float) -> dt.datetime:
     return T0 + dt.timedelta(minutes=minutes)
 
 
+def _starts(times):
+    return ban_starts(times, 10 * MIN, 10 * MIN)[0]
+
+
 def test_ban_rule_examples():
-    assert ban_starts([0, 4 * MIN, 9 * MIN], 10 * MIN, 10 * MIN) == [9 * MIN]
-    assert ban_starts([0, 6 * MIN, 11 * MIN], 10 * MIN, 10 * MIN) == []
+    assert _starts([0, 4 * MIN, 9 * MIN]) == [9 * MIN]
+    assert _starts([0, 6 * MIN, 11 * MIN]) == []
     # the window is inclusive
-    assert ban_starts([0, 5 * MIN, 10 * MIN], 10 * MIN, 10 * MIN) == [10 * MIN]
+    assert _starts([0, 5 * MIN, 10 * MIN]) == [10 * MIN]
     # failures during a ban are ignored and counting restarts at its end
     times = [0, MIN, 2 * MIN, 3 * MIN, 4 * MIN, 5 * MIN, 12 * MIN, 13 * MIN, 14 * MIN]
-    assert ban_starts(times, 10 * MIN, 10 * MIN) == [2 * MIN, 14 * MIN]
+    assert _starts(times) == [2 * MIN, 14 * MIN]
     # a failure exactly at the ban end counts
-    assert ban_starts([0, MIN, 2 * MIN, 12 * MIN, 13 * MIN, 14 * MIN], 10 * MIN, 10 * MIN) == [2 * MIN, 14 * MIN]
+    assert _starts([0, MIN, 2 * MIN, 12 * MIN, 13 * MIN, 14 * MIN]) == [2 * MIN, 14 * MIN]
+
+
+def test_ban_rule_continues_from_saved_state():
+    times = [0, MIN, 2 * MIN, 3 * MIN, 12 * MIN, 13 * MIN, 14 * MIN]
+    first, counted, end = ban_starts(times[:4], 10 * MIN, 10 * MIN)
+    rest, _, _ = ban_starts(times[4:], 10 * MIN, 10 * MIN, ban_end=end, counted=counted)
+    assert first + rest == _starts(times)
 
 
 def test_failure_bans_per_key_with_equal_times(spark):
@@ -70,7 +81,7 @@ def test_failure_bans_match_sequential_walk_on_random_bursts(spark):
 
 
 def _health_walk(checks, retries=3, grace=dt.timedelta(seconds=30)):
-    """Sequential reference: the state machine applied check by check."""
+    """Sequential version: the state machine applied check by check."""
     out = {}
     for target, group in checks.groupby("target"):
         group = group.sort_values(["ts", "probe_id"])

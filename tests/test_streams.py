@@ -5,7 +5,6 @@ micro-batch changes nothing."""
 import glob
 import os
 import pyarrow.parquet as pq
-import pytest
 
 from opsframe.plans import intake, logs, telemetry
 from tests.compare import assert_same, duck, spark_rows
