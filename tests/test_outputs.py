@@ -49,3 +49,12 @@ def test_backup_retention_drops_fractional_days(spark):
         ("/backups/backup_c.tar.gz", now - dt.timedelta(days=40))], "path string, modificationTime timestamp")
     expired = sorted(r.path for r in snapshot_retention(listing, now, days=7, glob="backup_*").collect())
     assert expired == ["/backups/backup_b.tar.gz", "/backups/backup_c.tar.gz"]
+
+
+def test_archive_splits_large_days_without_losing_dedup(spark, data_dir, scratch):
+    """With a tiny file size every day is split across writers; counts are unchanged."""
+    folder = f"{data_dir}/odd"
+    whole = {tuple(r[:3]): r.lines for r in logs.log_archive_daily(spark, folder, out=f"{scratch}/a").collect()}
+    split = {tuple(r[:3]): r.lines for r in
+             logs.log_archive_daily(spark, folder, out=f"{scratch}/b", lines_per_file=5).collect()}
+    assert whole == split
