@@ -84,33 +84,54 @@ def cidr_profile(df: DataFrame, cidr_col: str = "cidr", reserved_first: int = 4,
     })
 
 
+#: Most distinct blocks joined by broadcast; beyond this the lookup shuffles instead.
+BROADCAST_BLOCKS = 250_000
+
+
 def route_lookup(df: DataFrame, ip_col: str, routes: DataFrame, cidr_col: str = "cidr",
-                 id_col: str = "route_id", key_col: str = "flow_id", carry: Sequence[str] = ()) -> DataFrame:
+                 id_col: str = "route_id", key_col: str = "flow_id", carry: Sequence[str] = (),
+                 broadcast_blocks: int = BROADCAST_BLOCKS) -> DataFrame:
     """Most specific block containing each address (longest prefix; ties by smallest id).
 
-    Containment becomes an equi-join: each address is masked once per prefix
-    length present in ``routes`` (at most 33) and joined on ``(prefix, network)``.
-    The route table is joined by Spark's size-checked broadcast when small and
-    by a sort-merge join otherwise. Returns one row per input row with
-    ``id_col`` and ``cidr_col`` (nulls when nothing contains the address).
+    Containment becomes equality: an address lies in a block of prefix ``p``
+    exactly when the address masked to ``p`` equals the block's network. Blocks
+    are first reduced to one per ``(prefix, network)`` and counted per prefix
+    length (at most 33 rows reach the driver).
+
+    * Up to ``broadcast_blocks`` blocks: one broadcast hash join per prefix
+      length, longest first, and the first hit wins -- the addresses are never
+      shuffled.
+    * Beyond that: each address is expanded once per prefix length, joined on
+      ``(prefix, network)`` and the longest hit kept per ``key_col``.
+
+    Returns one row per input row with ``key_col``, ``carry``, ``id_col`` and
+    ``cidr_col`` (nulls when nothing contains the address).
     """
     blocks = (routes.select(F.col(id_col).alias("_rid"), F.col(cidr_col).alias("_rcidr"),
                             cidr_prefix(cidr_col).alias("_p"),
                             network_of(cidr_address(cidr_col), cidr_prefix(cidr_col)).alias("_net"))
               .where(F.col("_p").isNotNull() & F.col("_net").isNotNull()))
-    # Distinct prefix lengths: at most 33 values, so bringing them to the driver is bounded.
-    prefixes = sorted(r["_p"] for r in blocks.select("_p").distinct().collect())
+    best = blocks.groupBy("_p", "_net").agg(
+        F.min_by(F.struct(F.col("_rid").alias("rid"), F.col("_rcidr").alias("cidr")), F.col("_rid")).alias("_m"))
+    counts = {r["_p"]: r["count"] for r in best.groupBy("_p").count().collect()}
     ip = ipv4_to_long(ip_col)
+    if sum(counts.values()) <= broadcast_blocks:
+        out = df.select(key_col, *carry, ip.alias("_ip"))
+        for p in sorted(counts, reverse=True):
+            side = best.where(F.col("_p") == p).select(F.col("_net").alias(f"_n{p}"), F.col("_m").alias(f"_m{p}"))
+            out = out.join(F.broadcast(side), network_of(F.col("_ip"), F.lit(p)) == F.col(f"_n{p}"), "left")
+        hit = F.coalesce(*[F.col(f"_m{p}") for p in sorted(counts, reverse=True)]) if counts else \
+            F.lit(None).cast("struct<rid:string,cidr:string>")
+        return out.select(key_col, *carry, hit["rid"].alias(id_col), hit["cidr"].alias(cidr_col))
+    prefixes = sorted(counts)
     exploded = (df.select(key_col, *carry, ip.alias("_ip"))
                 .withColumn("_p", F.explode_outer(F.when(F.col("_ip").isNotNull(),
-                                                         F.array(*[F.lit(p) for p in prefixes])
-                                                         if prefixes else F.array().cast("array<int>"))))
+                                                         F.array(*[F.lit(p) for p in prefixes]))))
                 .withColumn("_net", network_of(F.col("_ip"), F.col("_p"))))
-    matched = exploded.join(blocks, ["_p", "_net"], "left")
-    best = F.min_by(F.struct(F.col("_rid").alias(id_col), F.col("_rcidr").alias(cidr_col)),
-                    F.when(F.col("_rid").isNotNull(), F.struct((-F.col("_p")).alias("p"), F.col("_rid").alias("r"))))
-    return (matched.groupBy(key_col).agg(best.alias("_best"), *[F.first(c).alias(c) for c in carry])
-            .select(key_col, *carry, F.col(f"_best.{id_col}").alias(id_col), F.col(f"_best.{cidr_col}").alias(cidr_col)))
+    matched = exploded.join(best, ["_p", "_net"], "left")
+    longest = F.max_by(F.col("_m"), F.when(F.col("_m").isNotNull(), F.col("_p")))
+    return (matched.groupBy(key_col).agg(longest.alias("_best"), *[F.first(c).alias(c) for c in carry])
+            .select(key_col, *carry, F.col("_best.rid").alias(id_col), F.col("_best.cidr").alias(cidr_col)))
 
 
 def subnet_allocate(pools: DataFrame, used: DataFrame, n: int = 10, block_prefix: int = 28,

@@ -4,6 +4,8 @@ longest-prefix lookup and free-block planning."""
 import ipaddress
 import random
 
+import pytest
+
 
 from opsframe.functions.net import ipv4_to_long, long_to_ipv4
 from opsframe.operators.network import Rule, cidr_profile, firewall_audit, route_lookup, subnet_allocate
@@ -43,14 +45,15 @@ def test_firewall_first_match_and_default(spark):
                    6: (None, "deny"), 7: (None, "deny"), 8: (3, "allow")}
 
 
-def test_route_lookup_matches_brute_force(spark):
+@pytest.mark.parametrize("broadcast_blocks", [0, 1000])
+def test_route_lookup_matches_brute_force(spark, broadcast_blocks):
     routes = [("r0", "0.0.0.0/0"), ("r1", "10.0.0.0/16"), ("r2", "10.0.1.0/24"), ("r3", "10.0.1.0/24"),
               ("r4", "10.0.0.32/26"), ("r5", "192.168.0.0/16")]
     rnd = random.Random(3)
     addrs = [f"10.0.{rnd.randint(0, 2)}.{rnd.randint(0, 255)}" for _ in range(200)] + ["10.0.1.23", "8.8.8.8", "bad"]
     df = spark.createDataFrame(list(enumerate(addrs)), "flow_id long, ip string")
     rt = spark.createDataFrame(routes, "route_id string, cidr string")
-    got = {r.flow_id: r.route_id for r in route_lookup(df, "ip", rt).collect()}
+    got = {r.flow_id: r.route_id for r in route_lookup(df, "ip", rt, broadcast_blocks=broadcast_blocks).collect()}
     for fid, a in enumerate(addrs):
         try:
             ip = ipaddress.ip_address(a)
