@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from opsframe.session import materialize
 from opsframe.sources.files import path_exists
 
 
@@ -121,7 +122,7 @@ def assign_ids(df: DataFrame, order_by: Sequence[str], name: str = "id", start:
     A global ``row_number`` would pull every row into one task. Instead rows are
     range-partitioned on the order, numbered within each partition, and shifted
     by the row counts of the partitions before them. The partitioned rows are
-    checkpointed so the boundaries cannot move between the count and the numbering.
+    written out once so the boundaries cannot move between the count and the numbering.
     """
     spark = df.sparkSession
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
@@ -129,7 +130,7 @@ def assign_ids(df: DataFrame, order_by: Sequence[str], name: str = "id", start:
               .sortWithinPartitions(*order_by)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()))
-    ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged, "assign_ids")
     # Offsets: one row per partition, so the table is as small as the partition count.
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"),
                                          F.min("_local").alias("_first"))
@@ -165,7 +166,7 @@ def table_load(df: DataFrame, spec: TableSpec, path: str, parents: Mapping[str,
                  .select(F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("key_value"),
                          F.lit(spec.key).alias("column_name"), F.lit("unique").alias("rule")))
         report = report.unionByName(clash).distinct()
-    report = report.checkpoint(eager=True)
+    report = materialize(report, f"{spec.name}_violations")
     if report.isEmpty():
         batch.write.mode("append").parquet(path)
     return report

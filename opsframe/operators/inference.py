@@ -3,7 +3,7 @@
 The model is a *provider*: a zero-argument factory returning a callable that
 maps a list of prompts to a list of answers. It is created once per partition,
 inside the task, so clients and weights are never shipped from the driver.
-Repeated prompts are answered once; answers are checkpointed before they are
+Repeated prompts are answered once; answers are written out before they are
 joined back, so a retried task downstream does not call the model again.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsframe.functions.text import render_template
+from opsframe.session import materialize
 
 Provider = Callable[[Sequence[str]], Sequence[str]]
 
@@ -69,5 +70,5 @@ def answer_questions(df: DataFrame, question_col: str, provider: Callable[[], Pr
         prompts = prompts.repartition(partitions)
     answered = prompts.mapInPandas(_answer_batches(provider, batch_size),
                                    "prompt string, answer string, error string")
-    answered = answered.checkpoint(eager=True)
+    answered = materialize(answered, "answers")
     return prompted.join(answered, "prompt", "left").drop("prompt")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsframe.functions.times import hour_bucket
+from opsframe.session import materialize
 from opsframe.operators.ordered import _null_safe_join, previous_values, running, sequence_numbers
 
 _MICROS = 1_000_000
@@ -99,7 +100,7 @@ def ban_chain(failures: DataFrame, keys: Sequence[str], find_us: int, ban_us: in
     * The first candidate of a key starts its first ban; the accepted bans are its
       chain of successors, collected by doubling: the set found so far is
       extended by jumps of 1, 2, 4... successors (``log2`` of the chain length
-      rounds of equi-joins on ``(key, index)``), each round checkpointed.
+      rounds of equi-joins on ``(key, index)``), each round written out to cut lineage.
 
     Returns ``keys..., _start_us``.
     """
@@ -108,8 +109,8 @@ def ban_chain(failures: DataFrame, keys: Sequence[str], find_us: int, ban_us: in
     back = idx.select(*keys, (F.col("_idx") + k).alias("_idx"), F.col("_t").alias("_s"))
     cand = (_null_safe_join(idx, back, [*keys, "_idx"])
             .where(F.col("_t") - F.col("_s") <= F.lit(find_us))
-            .select(*keys, "_idx", "_t", "_s", (F.col("_t") + F.lit(ban_us)).alias("_e"))
-            .checkpoint(eager=True))
+            .select(*keys, "_idx", "_t", "_s", (F.col("_t") + F.lit(ban_us)).alias("_e")))
+    cand = materialize(cand, "ban_candidates")
     none = F.lit(None).cast("bigint")
     events = (cand.select(*keys, F.col("_s").alias("_time"), F.lit(1).alias("_kind"), F.col("_idx").alias("_cidx"),
                           none.alias("_qidx"))
@@ -120,19 +121,19 @@ def ban_chain(failures: DataFrame, keys: Sequence[str], find_us: int, ban_us: in
     nxt = (running(events, keys, order, -_micros_hour(F.col("_time")), {"_next": ("min", F.col("_cidx"))})
            .where(F.col("_kind") == 0)
            .select(*keys, F.col("_qidx").alias("_idx"), "_next"))
-    jumps = nxt.where(F.col("_next").isNotNull()).checkpoint(eager=True)
-    found = cand.groupBy(*keys).agg(F.min("_idx").alias("_idx")).checkpoint(eager=True)
+    jumps = materialize(nxt.where(F.col("_next").isNotNull()), "ban_jumps")
+    found = materialize(cand.groupBy(*keys).agg(F.min("_idx").alias("_idx")), "ban_chain")
     size = found.count()
     while True:
         reached = _null_safe_join(found, jumps, [*keys, "_idx"]).select(*keys, F.col("_next").alias("_idx"))
-        grown = found.unionByName(reached).distinct().checkpoint(eager=True)
+        grown = materialize(found.unionByName(reached).distinct(), "ban_chain")
         grown_size = grown.count()
         if grown_size == size:
             break
         found, size = grown, grown_size
         twice = jumps.select(*keys, F.col("_idx").alias("_next"), F.col("_next").alias("_after"))
-        jumps = (_null_safe_join(jumps, twice, [*keys, "_next"])
-                 .select(*keys, "_idx", F.col("_after").alias("_next")).checkpoint(eager=True))
+        jumps = materialize(_null_safe_join(jumps, twice, [*keys, "_next"])
+                            .select(*keys, "_idx", F.col("_after").alias("_next")), "ban_jumps")
     return _null_safe_join(found, cand.select(*keys, "_idx", "_t"), [*keys, "_idx"]) \
         .select(*keys, F.col("_t").alias("_start_us"))
 
@@ -158,7 +159,7 @@ def failure_bans(failures: DataFrame, keys: Sequence[str], ts: str, max_retry: i
     tied = failures.select(*keys, ts).withColumn("_tie", F.monotonically_increasing_id())
     bursts = _burst_ids(tied, keys, ts, gap_us)
     sizes = bursts.groupBy(*keys, "_burst").agg(F.count(F.lit(1)).alias("_n"))
-    bursts = _null_safe_join(bursts, sizes, [*keys, "_burst"]).checkpoint(eager=True)
+    bursts = materialize(_null_safe_join(bursts, sizes, [*keys, "_burst"]), "ban_bursts")
     small = bursts.where(F.col("_n") <= max_burst)
     starts = (small.groupBy(*keys, "_burst")
               .agg(F.array_sort(F.collect_list(F.unix_micros(ts))).alias("_times"))

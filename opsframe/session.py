@@ -61,3 +61,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/opsframe/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df, stage: str):
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    Cuts the lineage like ``checkpoint()`` -- lost executors re-read the files
+    instead of recomputing the plan -- but computes the plan only once and
+    stores it columnar.
+    """
+    path = run_folder(df.sparkSession, f"stage/{stage}")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
