@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsframe.functions.times import hour_bucket
@@ -50,11 +50,29 @@ def ban_starts(times: Sequence[int], find_us: int, ban_us: int, max_retry: int =
 
 
 def _burst_ids(failures: DataFrame, keys: Sequence[str], ts: str, gap_us: int) -> DataFrame:
-    with_prev = previous_values(failures, keys, [ts, "_tie"], [ts], hour_bucket(ts))
-    gap = F.unix_micros(F.col(ts)) - F.unix_micros(F.col(f"prev_{ts}"))
-    starts = with_prev.withColumn("_new", (F.col(f"prev_{ts}").isNull() | (gap > gap_us)).cast("bigint"))
-    return running(starts, keys, [F.col(ts), F.col("_tie")], hour_bucket(ts),
-                   {"_burst": ("sum", F.col("_new"))}).drop("_new", f"prev_{ts}")
+    """Number each key's bursts: a new burst starts after a gap longer than ``gap_us``.
+
+    One bucketed pass: within (key, hour) a window gives each row its previous
+    time and the running count of gap starts; a per-(key, hour) table of first
+    time, last time and gap starts decides whether each hour's first row opens a
+    burst and how many bursts came before the hour.
+    """
+    order = [F.col("_us"), F.col("_tie")]
+    b = failures.withColumn("_us", F.unix_micros(F.col(ts))).withColumn("_bucket", hour_bucket(ts))
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    gap_start = (F.col("_us") - F.lag("_us").over(w) > F.lit(gap_us)).cast("bigint")
+    local = (b.withColumn("_gs", F.coalesce(gap_start, F.lit(0).cast("bigint")))
+             .withColumn("_local", F.sum("_gs").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    hours = local.groupBy(*keys, "_bucket").agg(F.min("_us").alias("_f"), F.max("_us").alias("_l"),
+                                                 F.sum("_gs").alias("_n"))
+    wb = Window.partitionBy(*keys).orderBy("_bucket")
+    prev_last = F.lag("_l").over(wb)
+    hours = hours.withColumn("_opens", (prev_last.isNull() | (F.col("_f") - prev_last > F.lit(gap_us))).cast("bigint"))
+    hours = hours.withColumn("_before", F.coalesce(
+        F.sum(F.col("_opens") + F.col("_n")).over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    joined = _null_safe_join(local, hours.select(*keys, "_bucket", "_opens", "_before"), [*keys, "_bucket"])
+    return (joined.withColumn("_burst", F.col("_before") + F.col("_opens") + F.col("_local"))
+            .drop("_us", "_bucket", "_gs", "_local", "_opens", "_before"))
 
 
 def _ban_scan(times: Column, find_us: int, ban_us: int, max_retry: int) -> Column:
