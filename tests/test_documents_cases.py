@@ -76,3 +76,15 @@ def test_kv_latest_takes_last_write(spark):
     writes = spark.createDataFrame([("k", "1", 1), ("k", "2", 3), ("j", "x", 2), ("k", "3", 2)],
                                    "key string, value string, seq long")
     assert {r.key: r.value for r in kv_latest(writes, "key", "value", "seq").collect()} == {"k": "2", "j": "x"}
+
+
+def test_repeated_field_names_are_valid_and_listed_once(spark, scratch):
+    from opsframe.operators.documents import document_load
+    # Bodies made up for the test; the second repeats a field name.
+    df = spark.createDataFrame([(1, "clients", '{"name": "A", "age": 40}'),
+                                (2, "clients", '{"age": 20, "name": "B", "age": 41}'),
+                                (3, "clients", '{"age": 4')], "doc_id long, collection string, body string")
+    got = {r.doc_id: (r.valid, r.fields) for r in document_load(df, f"{scratch}/docs").collect()}
+    assert got == {1: (True, ["age", "name"]), 2: (True, ["age", "name"]), 3: (False, None)}
+    docs = parse_documents(df)
+    assert sorted(r.doc_id for r in find_documents(docs, [("age", "gt", 30)]).collect()) == [1, 2]
