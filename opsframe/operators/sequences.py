@@ -7,7 +7,8 @@ rule is different: each ban depends on where the previous one ended, which no
 window expresses. Bans are computed per *burst* -- failures of one key with no
 gap longer than the find window or the ban -- because a burst cannot be
 influenced by an earlier one; each burst's sorted times are scanned with an
-``aggregate`` higher-order function, inside Spark.
+``aggregate`` higher-order function, inside Spark. A burst too large for one
+task is resolved by pointer doubling over "next ban" links instead.
 """
 
 from __future__ import annotations

@@ -9,7 +9,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 
 JVM_ONLY = [school.school_children_roster, school.school_institution_child_counts, school.mask_children,
             gym.gym_premium_memberships, gym.gym_memberships_by_type, logs.http_status_by_host_hourly,
-            logs.top_client_ips, logs.log_event_sequence, telemetry.probe_incidents,
+            logs.top_client_ips, logs.log_event_sequence, logs.ssh_failure_bans, telemetry.probe_incidents,
             telemetry.container_health_state, telemetry.counter_rates, network.firewall_audit,
             network.flow_subnet_lookup, network.subnet_plan, inventory.stack_drift_status,
             inventory.resource_tag_conflicts]
