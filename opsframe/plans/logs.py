@@ -16,7 +16,7 @@ from opsframe.functions.times import hour_bucket, utc_day, utc_hour
 from opsframe.operators.ordered import sequence_numbers
 from opsframe.operators.sequences import failure_bans
 from opsframe.session import run_folder, use_utc
-from opsframe.sources.logs import distinct_lines, label, labels_key
+from opsframe.sources.logs import LINES_PER_FILE, distinct_lines, label, labels_key, log_archive
 from opsframe.sources.tables import read_table
 from opsframe.streaming.sources import stream_table
 from opsframe.streaming.telemetry import (final_watermark_micros, latest_versions, stream_failure_bans,
@@ -195,46 +195,13 @@ def ssh_failure_bans(spark: SparkSession, root: str, max_retry: int = 3, find_se
 ARCHIVE_KEEP = 14
 
 
-#: Target lines per archive file; a larger day is written as several files in parallel.
-LINES_PER_FILE = 2_000_000
-
-
 def log_archive_daily(spark: SparkSession, root: str, out: str | None = None, keep: int = ARCHIVE_KEEP,
                       compression: str = "gzip", lines_per_file: int = LINES_PER_FILE) -> DataFrame:
-    """Split each host's files by UTC day into compressed archives; keep the ``keep``
-    newest days that have lines.
-
-    Lines are shuffled once, by (host, file, day, part): repeated lines are
-    dropped, days are counted and the archive is written within that
-    partitioning. ``part`` is a hash of the line's content modulo the day's
-    file count, sized from a cheap pre-count of the day, so a day too large for
-    one task is written by several (copies of a line hash alike and stay
-    together). Days are ranked per (host, file) on a table of one row per day;
-    days beyond the newest ``keep`` are never archived.
-    """
+    """Split each host's log files by UTC day into compressed archives and keep the
+    ``keep`` newest days that have lines; returns the distinct lines stored per day."""
     out = out or run_folder(spark, "log_archive")
-    lines = _lines(spark, root).withColumns({"host": label("host"), "day": utc_day("shipped_at")})
-    # One row per (host, file, day): how many files each day's archive is split into.
-    parts = (lines.groupBy("host", "path", "day").agg(F.count(F.lit(1)).alias("_raw"))
-             .select("host", "path", "day",
-                     F.greatest(F.ceil(F.col("_raw") / F.lit(lines_per_file)), F.lit(1)).alias("_parts")))
-    content = F.xxhash64("path", "line", "shipped_at", labels_key("labels"))
-    rows = (lines.join(parts, ["host", "path", "day"])
-            .withColumn("_part", F.pmod(content, F.col("_parts")))
-            .drop("_parts")
-            .repartition("host", "path", "day", "_part"))
-    rows = distinct_lines(rows)
-    days = rows.groupBy("host", "path", "day").agg(F.count(F.lit(1)).alias("lines"))
-    w = Window.partitionBy("host", "path").orderBy(F.desc("day"))
-    kept = days.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= keep)
-    archive = rows.join(kept.select("host", "path", "day"), ["host", "path", "day"], "left_semi")
-    (archive.select("host", "path", "day", "line", "labels", "shipped_at")
-     .sortWithinPartitions("host", "path", "day", "shipped_at")
-     .write.mode("errorifexists").option("compression", compression)
-     .partitionBy("host", "path", "day").parquet(out))
-    # Counts of what was stored: only partition values and row counts are read.
-    stored = spark.read.parquet(out).select("host", "path", "day")
-    return stored.groupBy("host", "path", "day").agg(F.count(F.lit(1)).alias("lines"))
+    return log_archive(_lines(spark, root), out, keep=keep, compression=compression,
+                       lines_per_file=lines_per_file)
 
 
 LOG_ARCHIVE_DAILY_SQL = """

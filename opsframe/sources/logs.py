@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from opsframe.functions.times import utc_day
+
 
 def label(name: str, labels: str = "labels") -> Column:
     """One label's value, null when the line does not carry it."""
@@ -45,3 +47,46 @@ def distinct_lines(df: DataFrame, labels: str = "labels") -> DataFrame:
     distinct = keyed.dropDuplicates(keyed.columns)
     rebuilt = F.map_from_entries(F.from_json(F.col("_labels_key"), entries))
     return distinct.withColumn(labels, rebuilt).select(*df.columns)
+
+
+#: Target lines per archive file; a larger day is written as several files in parallel.
+LINES_PER_FILE = 2_000_000
+
+
+def log_archive(lines: DataFrame, out: str, keep: int = 14, compression: str = "gzip",
+                lines_per_file: int = LINES_PER_FILE, host_label: str = "host") -> DataFrame:
+    """Archive ``(path, line, labels, shipped_at)`` lines by host, file and UTC day,
+    keeping the ``keep`` newest days that have lines per (host, file).
+
+    Lines are shuffled once, by (host, file, day, part): repeated lines are
+    dropped, days are counted and the archive is written within that
+    partitioning. ``part`` is a hash of the line's content modulo the day's file
+    count, sized from a cheap pre-count of the day, so a day too large for one
+    task is written by several (copies of a line hash alike and stay together).
+    Days are ranked per (host, file) on a table of one row per day; days beyond
+    the newest ``keep`` are never archived, and nothing is deleted. Returns the
+    distinct lines stored per (host, path, day).
+    """
+    spark = lines.sparkSession
+    lines = lines.withColumns({"host": label(host_label), "day": utc_day("shipped_at")})
+    # One row per (host, file, day): how many files each day's archive is split into.
+    parts = (lines.groupBy("host", "path", "day").agg(F.count(F.lit(1)).alias("_raw"))
+             .select("host", "path", "day",
+                     F.greatest(F.ceil(F.col("_raw") / F.lit(lines_per_file)), F.lit(1)).alias("_parts")))
+    content = F.xxhash64("path", "line", "shipped_at", labels_key("labels"))
+    rows = (lines.join(parts, ["host", "path", "day"])
+            .withColumn("_part", F.pmod(content, F.col("_parts")))
+            .drop("_parts")
+            .repartition("host", "path", "day", "_part"))
+    rows = distinct_lines(rows)
+    days = rows.groupBy("host", "path", "day").agg(F.count(F.lit(1)).alias("lines"))
+    w = Window.partitionBy("host", "path").orderBy(F.desc("day"))
+    kept = days.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= keep)
+    archive = rows.join(kept.select("host", "path", "day"), ["host", "path", "day"], "left_semi")
+    (archive.select("host", "path", "day", "line", "labels", "shipped_at")
+     .sortWithinPartitions("host", "path", "day", "shipped_at")
+     .write.mode("errorifexists").option("compression", compression)
+     .partitionBy("host", "path", "day").parquet(out))
+    # Counts of what was stored: only partition values and row counts are read.
+    stored = spark.read.parquet(out).select("host", "path", "day")
+    return stored.groupBy("host", "path", "day").agg(F.count(F.lit(1)).alias("lines"))

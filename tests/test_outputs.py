@@ -58,3 +58,32 @@ def test_archive_splits_large_days_without_losing_dedup(spark, data_dir, scratch
     split = {tuple(r[:3]): r.lines for r in
              logs.log_archive_daily(spark, folder, out=f"{scratch}/b", lines_per_file=5).collect()}
     assert whole == split
+
+
+def test_log_ingest_reads_files_with_labels(spark, scratch):
+    import os
+    from opsframe.sources.logs import log_ingest
+    folder = f"{scratch}/logs"
+    os.makedirs(folder)
+    # Log lines made up for the test.
+    with open(f"{folder}/app.log", "w") as fh:
+        fh.write("2026-06-01T00:00:00+00:00 web app[1]: ERROR boom\nsecond line\n")
+    with open(f"{folder}/other.txt", "w") as fh:
+        fh.write("not a log\n")
+    rows = log_ingest(spark, f"{folder}/*.log", {"job": "system", "host": "web-1"}).collect()
+    assert [r.line for r in rows] == ["2026-06-01T00:00:00+00:00 web app[1]: ERROR boom", "second line"]
+    assert all(r.path.endswith("/app.log") and r.labels == {"job": "system", "host": "web-1"} for r in rows)
+
+
+def test_file_listing_feeds_retention(spark, scratch):
+    import os
+    from opsframe.sources.snapshots import list_files
+    for name in ("backup_1.tar.gz", "backup_2.tar.gz", "notes.txt"):
+        with open(f"{scratch}/{name}", "w") as fh:
+            fh.write("x")
+    old = 1_700_000_000
+    os.utime(f"{scratch}/backup_1.tar.gz", (old, old))
+    listing = list_files(spark, scratch)
+    now = dt.datetime.now(dt.timezone.utc)
+    expired = [r.path for r in snapshot_retention(listing, now, days=7, glob="backup_*").collect()]
+    assert len(expired) == 1 and expired[0].endswith("backup_1.tar.gz")
