@@ -19,8 +19,7 @@ from opsframe.session import run_folder, use_utc
 from opsframe.sources.logs import LINES_PER_FILE, distinct_lines, label, labels_key, log_archive
 from opsframe.sources.tables import read_table
 from opsframe.streaming.sources import stream_table
-from opsframe.streaming.telemetry import (final_watermark_micros, latest_versions, stream_failure_bans,
-                                          stream_line_counts, stream_log_tail)
+from opsframe.streaming.telemetry import latest_versions, stream_failure_bans, stream_line_counts, stream_log_tail
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -278,16 +277,15 @@ def ssh_failure_bans_stream(spark: SparkSession, root: str, out: str | None = No
                 .withWatermark("ts", lateness)
                 .dropDuplicatesWithinWatermark(["line", "shipped_at", "_labels_key"])
                 .select("host", "ip", "ts"))
-    query = stream_failure_bans(failures, ["host", "ip"], f"{out}/bans", f"{out}/_checkpoint", lateness=None)
+    stream_failure_bans(failures, ["host", "ip"], f"{out}/bans", f"{out}/_checkpoint", lateness=None)
     emitted = spark.read.parquet(f"{out}/bans")
-    watermark = final_watermark_micros(query)
     # End of input: decide the failures still buffered, from each address's last ban end.
     last_end = emitted.groupBy("host", "ip").agg((F.max("ban_start_us") + 600 * 1_000_000).alias("_from"))
     tail = (ssh_failures(spark, root).join(last_end, ["host", "ip"], "left")
             .where(F.col("_from").isNull() | (F.unix_micros("ts") >= F.col("_from"))).drop("_from"))
+    # Counting restarts at a ban end, so this pass repeats the stream's decisions
+    # from there on; bans already emitted are removed below.
     tail_bans = failure_bans(tail, ["host", "ip"], "ts")
-    if watermark is not None:
-        tail_bans = tail_bans.where(F.unix_micros("ban_start") >= F.lit(watermark))
     streamed = emitted.select("host", "ip", F.timestamp_micros("ban_start_us").alias("ban_start"),
                               F.timestamp_micros(F.col("ban_start_us") + 600 * 1_000_000).alias("ban_end"),
                               F.lit(3).alias("failures_in_window"))
