@@ -40,3 +40,10 @@ def test_firewall_audit_has_no_join_or_shuffle(spark, data_dir):
 def test_per_group_top_k_is_limited_before_the_shuffle(spark, data_dir):
     plan = _plan(logs.top_client_ips(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("job", JVM_ONLY + [gym.gym_update_first_match, gym.gym_delete_first_match],
+                         ids=lambda j: j.__name__)
+def test_no_pairwise_joins(spark, data_dir, job):
+    plan = _plan(job(spark, f"{data_dir}/sf0.001"))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
