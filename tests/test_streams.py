@@ -109,3 +109,16 @@ def test_metric_rollup_stream_over_several_files(spark, data_dir, scratch):
     result = telemetry.metric_rollup_stream(spark, root, out=out, max_files_per_trigger=1)
     assert_same(result, duck(src), telemetry.METRIC_ROLLUP_STREAM_SQL)
     assert spark.read.parquet(f"{out}/closed").count() > 0
+
+
+def test_ban_stream_restart_emits_each_ban_once(spark, data_dir, scratch):
+    src = f"{data_dir}/odd"
+    root = f"{scratch}/in"
+    write_rest = split_table(src, "log_lines", root, 6, "shipped_at", first=3)
+    out = f"{scratch}/bans"
+    logs.ssh_failure_bans_stream(spark, root, out=out, max_files_per_trigger=1)
+    write_rest([3, 4, 5])
+    final = spark_rows(logs.ssh_failure_bans_stream(spark, root, out=out, max_files_per_trigger=1))
+    assert final == spark_rows(logs.ssh_failure_bans(spark, src))
+    emitted = spark.read.parquet(f"{out}/bans")
+    assert emitted.count() == emitted.dropDuplicates().count()
