@@ -8,6 +8,7 @@ A snapshot is one folder ``<root>/<name>/<table>`` per table plus a
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -35,10 +36,15 @@ def snapshot_backup(tables: Mapping[str, DataFrame], root: str, at: datetime | N
     name = snapshot_name(at)
     folder = f"{root.rstrip('/')}/{name}"
     spark = next(iter(tables.values())).sparkSession
-    counts = []
-    for table, df in tables.items():
+
+    def copy(item):
+        table, df = item
         df.write.mode("errorifexists").option("compression", compression).parquet(f"{folder}/{table}")
-        counts.append((name, table, spark.read.parquet(f"{folder}/{table}").count()))
+        return (name, table, spark.read.parquet(f"{folder}/{table}").count())
+
+    # Independent tables are copied as concurrent Spark jobs; the manifest waits for all.
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        counts = list(pool.map(copy, tables.items()))
     manifest = spark.createDataFrame(counts, "snapshot_name string, table_name string, row_count bigint")
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{MANIFEST}")
     return spark.read.parquet(f"{folder}/{MANIFEST}")
@@ -63,10 +69,15 @@ def snapshot_restore(spark: SparkSession, snapshot: str, target: str,
     """
     manifest = read_manifest(spark, snapshot)
     entries = [(r.table_name, r.row_count) for r in manifest.select("table_name", "row_count").collect()]
-    checks = []
-    for table, expected in entries:
+
+    def restore(table: str) -> None:
         spark.read.parquet(f"{snapshot.rstrip('/')}/{table}").write.mode("errorifexists") \
             .parquet(f"{target.rstrip('/')}/{table}")
+
+    with ThreadPoolExecutor(max_workers=max(1, len(entries))) as pool:
+        list(pool.map(restore, [t for t, _ in entries]))
+    checks = []
+    for table, expected in entries:
         restored = spark.read.parquet(f"{target.rstrip('/')}/{table}")
         restored_rows = restored.agg(F.count(F.lit(1))).scalar()
         if sources is not None and table in sources:
