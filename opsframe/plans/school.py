@@ -18,7 +18,7 @@ from opsframe.operators.constraints import (ForeignKey, TableSpec, cast_to_spec,
 from opsframe.operators.masking import (constant, prefixed_id, pseudonymize,
                                         randomize_amount)
 from opsframe.operators.relational import count_related, table_census
-from opsframe.session import run_folder, use_utc
+from opsframe.session import run_concurrently, run_folder, use_utc
 from opsframe.sources.snapshots import snapshot_backup, snapshot_restore
 from opsframe.sources.tables import SCHEMAS, read_table
 
@@ -86,9 +86,9 @@ def school_load(spark: SparkSession, root: str, out: str | None = None) -> DataF
     report.write.mode("errorifexists").parquet(f"{out}/_violations")
     stored = spark.read.parquet(f"{out}/_violations")
     refused = {r.table_name for r in stored.select("table_name").distinct().collect()}
-    for name in SCHOOL_TABLES:
-        if name not in refused:
-            cast_to_spec(tables[name], SPECS[name]).write.mode("errorifexists").parquet(f"{out}/{name}")
+    run_concurrently([
+        (lambda n=name: cast_to_spec(tables[n], SPECS[n]).write.mode("errorifexists").parquet(f"{out}/{n}"))
+        for name in SCHOOL_TABLES if name not in refused])
     return stored
 
 
@@ -316,9 +316,11 @@ def school_anonymized_report(spark: SparkSession, root: str, out: str | None = N
     """
     use_utc(spark)
     out = out or run_folder(spark, "school_anonymized")
-    mask_children(spark, root).write.mode("errorifexists").parquet(f"{out}/children")
-    mask_parents(spark, root, seed=seed).write.mode("errorifexists").parquet(f"{out}/parents")
-    mask_institutions(spark, root).write.mode("errorifexists").parquet(f"{out}/institutions")
+    run_concurrently([
+        lambda: mask_children(spark, root).write.mode("errorifexists").parquet(f"{out}/children"),
+        lambda: mask_parents(spark, root, seed=seed).write.mode("errorifexists").parquet(f"{out}/parents"),
+        lambda: mask_institutions(spark, root).write.mode("errorifexists").parquet(f"{out}/institutions"),
+    ])
     kids = spark.read.parquet(f"{out}/children")
     parents = spark.read.parquet(f"{out}/parents")
     inst = spark.read.parquet(f"{out}/institutions")

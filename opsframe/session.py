@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -73,3 +74,16 @@ def materialize(df, stage: str):
     path = run_folder(df.sparkSession, f"stage/{stage}")
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def run_concurrently(actions) -> list:
+    """Run independent Spark actions (zero-argument callables) as concurrent jobs.
+
+    The scheduler interleaves their tasks, so small writes fill the cluster
+    instead of queueing one after another. Returns their results in order.
+    """
+    actions = list(actions)
+    if not actions:
+        return []
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        return list(pool.map(lambda action: action(), actions))

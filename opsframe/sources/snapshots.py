@@ -8,13 +8,14 @@ A snapshot is one folder ``<root>/<name>/<table>`` per table plus a
 from __future__ import annotations
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsframe.session import run_concurrently
+
 MANIFEST = "_manifest"
 
 
@@ -43,8 +44,7 @@ def snapshot_backup(tables: Mapping[str, DataFrame], root: str, at: datetime | N
         return (name, table, spark.read.parquet(f"{folder}/{table}").count())
 
     # Independent tables are copied as concurrent Spark jobs; the manifest waits for all.
-    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-        counts = list(pool.map(copy, tables.items()))
+    counts = run_concurrently([lambda item=item: copy(item) for item in tables.items()])
     manifest = spark.createDataFrame(counts, "snapshot_name string, table_name string, row_count bigint")
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{MANIFEST}")
     return spark.read.parquet(f"{folder}/{MANIFEST}")
@@ -74,8 +74,7 @@ def snapshot_restore(spark: SparkSession, snapshot: str, target: str,
         spark.read.parquet(f"{snapshot.rstrip('/')}/{table}").write.mode("errorifexists") \
             .parquet(f"{target.rstrip('/')}/{table}")
 
-    with ThreadPoolExecutor(max_workers=max(1, len(entries))) as pool:
-        list(pool.map(restore, [t for t, _ in entries]))
+    run_concurrently([lambda t=t: restore(t) for t, _ in entries])
     checks = []
     for table, expected in entries:
         restored = spark.read.parquet(f"{target.rstrip('/')}/{table}")
