@@ -86,8 +86,8 @@ def probe_fields(line) -> dict[str, Column]:
         "ts": F.when(ok, ts),
         "status": F.when(ok, F.trim(F.regexp_extract(_c(line), PROBE_LINE, 2))),
         "url": F.when(ok, F.trim(F.regexp_extract(_c(line), PROBE_LINE, 3))),
-        "http_code": F.when(ok, extract(detail, r"HTTP ([0-9]+)", 1).cast("int")),
-        "exit_code": F.when(ok, extract(detail, r"curl exit code: ([0-9]+)", 1).cast("int")),
+        "http_code": F.when(ok, extract(detail, r"HTTP ([0-9]+)", 1).try_cast("int")),
+        "exit_code": F.when(ok, extract(detail, r"curl exit code: ([0-9]+)", 1).try_cast("int")),
     }
 
 

@@ -20,13 +20,9 @@ from opsframe.session import materialize
 
 Provider = Callable[[Sequence[str]], Sequence[str]]
 
-# Instruction placed before every customer question.
-SUPPORT_PROMPT = ("You are a customer support assistant. Give a clear, short answer to the "
-                  "customer's question.\n\nQuestion: {question}")
 
-
-def build_prompts(df: DataFrame, question_col: str = "question", template: str = SUPPORT_PROMPT) -> DataFrame:
-    """Add ``prompt``: the instruction followed by the question."""
+def build_prompts(df: DataFrame, template: str, question_col: str = "question") -> DataFrame:
+    """Add ``prompt``: the template with ``{question}`` filled in."""
     return df.withColumn("prompt", render_template(template.replace("{question}", "{" + question_col + "}")))
 
 
@@ -58,13 +54,13 @@ def _answer_batches(factory: Callable[[], Provider], batch_size: int):
 
 
 def answer_questions(df: DataFrame, question_col: str, provider: Callable[[], Provider],
-                     template: str = SUPPORT_PROMPT, partitions: int | None = None,
+                     template: str, partitions: int | None = None,
                      batch_size: int = 16) -> DataFrame:
     """Answer every row's question; adds ``answer`` and ``error`` (one of them null).
 
     ``partitions`` caps how many provider instances run at once.
     """
-    prompted = build_prompts(df, question_col, template)
+    prompted = build_prompts(df, template, question_col)
     prompts = prompted.select("prompt").where(F.col("prompt").isNotNull()).distinct()
     if partitions:
         prompts = prompts.repartition(partitions)

@@ -7,7 +7,7 @@ latest observation of each resource.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsframe.functions.maps import case_clashes, merge_tags
@@ -157,3 +157,16 @@ SELECT resource_id, lower(k) AS key_lower, list_sort(list(k)) AS keys
 FROM (SELECT resource_id, unnest(map_keys(tags)) AS k FROM {_CURRENT_SQL} WHERE tags IS NOT NULL)
 GROUP BY resource_id, lower(k) HAVING count(*) >= 2
 """
+
+
+def resource_state_history(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of equal state in each resource's observations, with their begin, end and length."""
+    use_utc(spark)
+    seen = read_table(spark, root, "resources").select("resource_id", "observed_at", "state").distinct()
+    order = Window.partitionBy("resource_id").orderBy("observed_at")
+    numbered = seen.select("*", F.row_number().over(order).alias("_n"), F.lag("state").over(order).alias("_before"),
+                           F.count(F.lit(1)).over(Window.partitionBy("resource_id")).alias("_all"))
+    starts = numbered.where((F.col("_n") == 1) | ~F.col("state").eqNullSafe(F.col("_before")))
+    return starts.select("resource_id", "state", F.col("observed_at").alias("valid_from"),
+                         F.lead("observed_at").over(order).alias("valid_to"),
+                         (F.coalesce(F.lead("_n").over(order), F.col("_all") + 1) - F.col("_n")).cast("bigint").alias("observations"))

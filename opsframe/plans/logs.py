@@ -19,7 +19,8 @@ from opsframe.session import run_folder, use_utc
 from opsframe.sources.logs import LINES_PER_FILE, distinct_lines, label, labels_key, log_archive
 from opsframe.sources.tables import read_table
 from opsframe.streaming.sources import stream_table
-from opsframe.streaming.telemetry import latest_versions, stream_failure_bans, stream_line_counts, stream_log_tail
+from opsframe.streaming.telemetry import (SHIPPED_SCHEMA, latest_versions, stream_failure_bans, stream_line_counts,
+                                          stream_log_tail)
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -223,7 +224,7 @@ def log_ship(spark: SparkSession, root: str, out: str | None = None,
     out = out or run_folder(spark, "log_ship")
     stream_log_tail(stream_table(spark, root, "log_lines", max_files_per_trigger), f"{out}/lines",
                     f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/lines").select("host", "job", "path", "event_time", "line", "shipped_at")
+    return spark.read.schema(SHIPPED_SCHEMA).parquet(f"{out}/lines").select("host", "job", "path", "event_time", "line", "shipped_at")
 
 
 LOG_SHIP_SQL = r"""

@@ -18,7 +18,7 @@ from opsframe.operators.sequences import counter_increase, counter_rate, health_
 from opsframe.session import run_folder, use_utc
 from opsframe.sources.tables import read_table
 from opsframe.streaming.sources import stream_table
-from opsframe.streaming.telemetry import final_watermark_micros, flush_open_windows, stream_metric_rollup
+from opsframe.streaming.telemetry import latest_versions, stream_metric_rollup
 
 
 # -- website probes --------------------------------------------------------------------
@@ -245,17 +245,15 @@ def metric_rollup_stream(spark: SparkSession, root: str, out: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly count, min, mean and max per series, computed on the sample stream.
 
-    Windows are emitted as they close (lateness 3 hours); at end of input the
-    still-open windows are computed from their own rows and added.
+    Hours are emitted while the stream runs and corrected when late samples arrive.
     """
     use_utc(spark)
     out = out or run_folder(spark, "metric_rollup")
     series = ["metric", "job", "instance"]
-    query = stream_metric_rollup(stream_table(spark, root, "metric_samples", max_files_per_trigger),
-                                 f"{out}/closed", f"{out}/_checkpoint", series)
-    closed = spark.read.parquet(f"{out}/closed")
-    tail = flush_open_windows(read_table(spark, root, "metric_samples"), final_watermark_micros(query), series)
-    return closed.unionByName(tail)
+    stream_metric_rollup(stream_table(spark, root, "metric_samples", max_files_per_trigger),
+                         f"{out}/hours", f"{out}/_checkpoint", series)
+    return latest_versions(spark, f"{out}/hours", [*series, "window_start"],
+                           ["samples", "min_value", "avg_value", "max_value"])
 
 
 METRIC_ROLLUP_STREAM_SQL = """

@@ -58,31 +58,28 @@ def log_archive(lines: DataFrame, out: str, keep: int = 14, compression: str = "
     """Archive ``(path, line, labels, shipped_at)`` lines by host, file and UTC day,
     keeping the ``keep`` newest days that have lines per (host, file).
 
-    Lines are shuffled once, by (host, file, day, part): repeated lines are
-    dropped, days are counted and the archive is written within that
-    partitioning. ``part`` is a hash of the line's content modulo the day's file
-    count, sized from a cheap pre-count of the day, so a day too large for one
-    task is written by several (copies of a line hash alike and stay together).
-    Days are ranked per (host, file) on a table of one row per day; days beyond
-    the newest ``keep`` are never archived, and nothing is deleted. Returns the
-    distinct lines stored per (host, path, day).
+    Days are ranked per (host, file) on a table of one row per day, so only lines of
+    days to keep are shuffled, once, by (host, file, day, part): repeated lines
+    are dropped and the archive is written within that partitioning. ``part`` is
+    a hash of the line's content modulo the day's file count, so a day too large for
+    one task is written by several (copies of a line hash alike and stay
+    together). Nothing is deleted. Lines without a host label form a host of their
+    own. Returns the distinct lines stored per (host, path, day).
     """
     spark = lines.sparkSession
     lines = lines.withColumns({"host": label(host_label), "day": utc_day("shipped_at")})
-    # One row per (host, file, day): how many files each day's archive is split into.
-    parts = (lines.groupBy("host", "path", "day").agg(F.count(F.lit(1)).alias("_raw"))
-             .select("host", "path", "day",
-                     F.greatest(F.ceil(F.col("_raw") / F.lit(lines_per_file)), F.lit(1)).alias("_parts")))
+    newest = Window.partitionBy("host", "path").orderBy(F.desc("day"))
+    kept = (lines.groupBy("host", "path", "day").agg(F.count(F.lit(1)).alias("_raw"))
+            .withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= keep))
+    parts = kept.select(F.col("host").alias("_host"), F.col("path").alias("_path"), F.col("day").alias("_day"),
+                        F.greatest(F.ceil(F.col("_raw") / F.lit(lines_per_file)), F.lit(1)).alias("_parts"))
     content = F.xxhash64("path", "line", "shipped_at", labels_key("labels"))
-    rows = (lines.join(parts, ["host", "path", "day"])
+    same_day = F.col("host").eqNullSafe(F.col("_host")) & (F.col("path") == F.col("_path")) & (F.col("day") == F.col("_day"))
+    rows = (lines.join(parts, same_day)
             .withColumn("_part", F.pmod(content, F.col("_parts")))
-            .drop("_parts")
+            .drop("_parts", "_host", "_path", "_day")
             .repartition("host", "path", "day", "_part"))
-    rows = distinct_lines(rows)
-    days = rows.groupBy("host", "path", "day").agg(F.count(F.lit(1)).alias("lines"))
-    w = Window.partitionBy("host", "path").orderBy(F.desc("day"))
-    kept = days.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= keep)
-    archive = rows.join(kept.select("host", "path", "day"), ["host", "path", "day"], "left_semi")
+    archive = distinct_lines(rows)
     (archive.select("host", "path", "day", "line", "labels", "shipped_at")
      .sortWithinPartitions("host", "path", "day", "shipped_at")
      .write.mode("errorifexists").option("compression", compression)

@@ -21,19 +21,36 @@ from opsframe.streaming.intake import _write_batch, run_until_caught_up
 _MICROS = 1_000_000
 
 
-def stream_log_tail(lines: DataFrame, out: str, checkpoint: str, dedup_delay: str = "1 day"):
+def stream_log_tail(lines: DataFrame, out: str, checkpoint: str):
     """Ship log lines into a Parquet table with ``host``, ``job`` and parsed ``event_time``.
 
-    A line shipped twice (equal in every column) is kept once. Lines arrive in
-    shipping order, so deduplication only needs to remember keys for
-    ``dedup_delay`` of shipping time; older state is dropped by the watermark.
+    A line shipped twice (equal in every column) is kept once, however late the
+    second copy comes. The table is partitioned by shipping day and job, so each
+    micro-batch looks for earlier copies only in the days it touches; a replayed
+    batch overwrites its own rows.
     """
-    keyed = (lines.withColumn("_labels_key", labels_key("labels"))
-             .withWatermark("shipped_at", dedup_delay)
-             .dropDuplicatesWithinWatermark(["path", "line", "shipped_at", "_labels_key"]))
-    shipped = keyed.select(label("host").alias("host"), label("job").alias("job"), "path",
-                           event_time("path", "line").alias("event_time"), "line", "shipped_at")
-    return run_until_caught_up(shipped.writeStream.format("parquet").option("path", out), checkpoint)
+    spark = lines.sparkSession
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        content = [F.xxhash64(F.lit(seed), "path", "line", "shipped_at", labels_key("labels")) for seed in (0, 1)]
+        rows = (batch.select(label("host").alias("host"), label("job").alias("job"), "path",
+                             event_time("path", "line").alias("event_time"), "line", "shipped_at",
+                             *[c.alias(f"content_{i}") for i, c in enumerate(content)],
+                             F.date_format("shipped_at", "yyyy-MM-dd").alias("day"), label("job").alias("job_folder"))
+                .dropDuplicates(["content_0", "content_1"]))
+        if batch_id and path_exists(spark, out):
+            days = [r.day for r in batch.select(F.date_format("shipped_at", "yyyy-MM-dd").alias("day")).distinct().collect()]
+            earlier = spark.read.schema(SHIPPED_SCHEMA).parquet(out).where(
+                (F.col("batch_id") < batch_id) & F.col("day").isin(days))
+            rows = rows.join(earlier.select("content_0", "content_1"), ["content_0", "content_1"], "left_anti")
+        rows.write.mode("overwrite").partitionBy("day", "job_folder").parquet(f"{out}/batch_id={batch_id}")
+
+    return run_until_caught_up(lines.writeStream.foreachBatch(process), checkpoint)
+
+
+#: The table of shipped lines; the last three columns are its partitions.
+SHIPPED_SCHEMA = ("host string, job string, path string, event_time timestamp, line string, shipped_at timestamp, "
+                  "content_0 bigint, content_1 bigint, batch_id bigint, day string, job_folder string")
 
 
 def stream_line_counts(lines: DataFrame, out: str, checkpoint: str):
@@ -62,56 +79,26 @@ def latest_versions(spark: SparkSession, path: str, keys: Sequence[str], value_c
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
-def rollup_expressions(value: str = "value") -> list:
-    return [F.count(F.lit(1)).alias("samples"), F.min(value).alias("min_value"),
-            F.avg(value).alias("avg_value"), F.max(value).alias("max_value")]
-
-
-def stream_metric_rollup(samples: DataFrame, out: str, checkpoint: str, series: Sequence[str],
-                         width: str = "1 hour", lateness: str = "3 hours"):
-    """Count, min, mean and max per series and time window, emitted once each window closes.
+def stream_metric_rollup(samples: DataFrame, out: str, checkpoint: str, series: Sequence[str]):
+    """Count, min, mean and max per series and UTC hour, as running values.
 
-    Samples later than ``lateness`` behind the newest event time are dropped;
-    within it, repeats are removed and every sample is counted. Returns the
-    finished query; windows still open at the end are left to the caller
-    (see :func:`flush_open_windows`).
+    An hour's samples stay in the stream's state, so repeats count once and a
+    sample that comes days late corrects its hour. Each micro-batch writes the hours
+    it changed into its own partition; :func:`latest_versions` gives the current ones.
     """
-    clean = (samples.where(F.col("value").isNotNull() & ~F.isnan("value"))
-             .withWatermark("ts", lateness)
-             .dropDuplicatesWithinWatermark([*series, "ts"]))
-    rolled = (clean.groupBy(F.window("ts", width).alias("w"), *series).agg(*rollup_expressions())
-              .select(*series, F.col("w.start").alias("window_start"), "samples", "min_value", "avg_value",
-                      "max_value"))
-    return run_until_caught_up(rolled.writeStream.outputMode("append").format("parquet").option("path", out),
-                               checkpoint)
-
-
-def final_watermark_micros(query) -> int | None:
-    """Event-time watermark reached by a finished query, in microseconds."""
-    progress = query.lastProgress or {}
-    wm = (progress.get("eventTime") or {}).get("watermark")
-    if not wm:
-        return None
-    return int(pd.Timestamp(wm).value // 1000)
-
+    clean = samples.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    seen = clean.groupBy(*series, utc_hour("ts").alias("window_start")).agg(
+        F.array_sort(F.collect_set(F.struct("ts", "value"))).alias("seen"))
+    values = F.transform("seen", lambda s: s.value)
+    total = F.aggregate(values, F.lit(0.0), lambda a, v: a + v)
+    rolled = seen.select(*series, "window_start", F.size("seen").cast("bigint").alias("samples"),
+                         F.array_min(values).alias("min_value"), (total / F.size("seen")).alias("avg_value"),
+                         F.array_max(values).alias("max_value"))
 
-def flush_open_windows(samples: DataFrame, watermark_us: int | None, series: Sequence[str],
-                       width_seconds: int = 3600) -> DataFrame:
-    """At end of input, the windows the stream had not closed: those ending after the watermark.
+    def process(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, out, batch_id)
 
-    Computed in batch from the input rows of those windows only (a pushed-down
-    time filter), so the stream's emitted windows and this flush never overlap.
-    """
-    clean = samples.where(F.col("value").isNotNull() & ~F.isnan("value")).dropDuplicates([*series, "ts"])
-    if watermark_us is not None:
-        start = watermark_us - width_seconds * _MICROS
-        clean = clean.where(F.col("ts") >= F.timestamp_micros(F.lit(start)))
-    rolled = (clean.groupBy(F.window("ts", f"{width_seconds} seconds").alias("w"), *series)
-              .agg(*rollup_expressions()))
-    if watermark_us is not None:
-        rolled = rolled.where(F.unix_micros(F.col("w.end")) > F.lit(watermark_us))
-    return rolled.select(*series, F.col("w.start").alias("window_start"), "samples", "min_value", "avg_value",
-                         "max_value")
+    return run_until_caught_up(rolled.writeStream.outputMode("update").foreachBatch(process), checkpoint)
 
 
 # -- stateful bans ---------------------------------------------------------------------

@@ -10,10 +10,11 @@ from opsframe.plans import intake, logs, telemetry
 from tests.compare import assert_same, duck, spark_rows
 
 
-def split_table(src_dir, name, dest_root, parts, order, first=None):
+def split_table(src_dir, name, dest_root, parts, order=None, first=None):
     """Write ``name`` from ``src_dir`` as ``parts`` files under ``dest_root/name.parquet/``,
-    sorted by ``order``; with ``first``, only the first ``first`` files are written now."""
-    table = pq.read_table(f"{src_dir}/{name}.parquet").sort_by([(order, "ascending")])
+    in stored order, or in the arrival order that the job relies on; with ``first``, only the first ``first`` files are written now."""
+    table = pq.read_table(f"{src_dir}/{name}.parquet")
+    table = table.sort_by(order) if order else table
     folder = f"{dest_root}/{name}.parquet"
     os.makedirs(folder, exist_ok=True)
     n = table.num_rows
@@ -83,11 +84,12 @@ def test_new_rows_and_dedup_resume(spark, data_dir, scratch):
 def test_log_streams_over_several_files(spark, data_dir, scratch):
     src = f"{data_dir}/odd"
     root = f"{scratch}/in"
-    split_table(src, "log_lines", root, 5, "shipped_at")
+    split_table(src, "log_lines", root, 5)
     con = duck(src)
     assert_same(logs.log_volume_stream(spark, root, out=f"{scratch}/vol", max_files_per_trigger=1), con,
                 logs.LOG_VOLUME_STREAM_SQL)
-    assert_same(logs.log_ship(spark, root, out=f"{scratch}/ship", max_files_per_trigger=2), con, logs.LOG_SHIP_SQL)
+    for _ in range(2):  # the second run finds nothing new
+        assert_same(logs.log_ship(spark, root, out=f"{scratch}/ship", max_files_per_trigger=1), con, logs.LOG_SHIP_SQL)
 
 
 def test_ban_stream_equals_batch(spark, data_dir, scratch):
@@ -104,11 +106,12 @@ def test_ban_stream_equals_batch(spark, data_dir, scratch):
 def test_metric_rollup_stream_over_several_files(spark, data_dir, scratch):
     src = f"{data_dir}/odd"
     root = f"{scratch}/in"
-    split_table(src, "metric_samples", root, 5, "ts")
+    split_table(src, "metric_samples", root, 5)
     out = f"{scratch}/rollup"
     result = telemetry.metric_rollup_stream(spark, root, out=out, max_files_per_trigger=1)
     assert_same(result, duck(src), telemetry.METRIC_ROLLUP_STREAM_SQL)
-    assert spark.read.parquet(f"{out}/closed").count() > 0
+    again = telemetry.metric_rollup_stream(spark, root, out=out, max_files_per_trigger=1)
+    assert_same(again, duck(src), telemetry.METRIC_ROLLUP_STREAM_SQL)
 
 
 def test_ban_stream_restart_emits_each_ban_once(spark, data_dir, scratch):
