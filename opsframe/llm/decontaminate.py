@@ -94,13 +94,15 @@ class ItemIndex:
         if not words or not self.items:
             return []
         seeds: dict[int, set[int]] = defaultdict(set)  # window length -> window starts
+        short: set[int] = set()
         last = max(0, len(words) - self.size)
         for at in self.shared(words).tolist():
             for item in self.owners.get(" ".join(words[at:at + self.size]), ()):
                 length = self.items[item][2]
-                seeds[length].update(range(max(0, at - length + 1), min(at, last + 1 - length) + 1))
-                if length > last + 1:
-                    seeds[last + 1].add(0)  # the text is shorter than the item
+                if length <= last + 1:
+                    seeds[length].update(range(max(0, at - length + 1), min(at, last + 1 - length) + 1))
+                elif last + 1 >= threshold * length:
+                    short.add(item)
         best: dict[int, tuple[float, int, int]] = {}
         for length, starts in seeds.items():
             order = sorted(starts)
@@ -116,6 +118,13 @@ class ItemIndex:
                         score = similarity(Counter(parts[i:i + length]), self.items[item][1])
                         if score >= threshold and score > best.get(item, (0.0,))[0]:
                             best[item] = (score, first + i, length + self.size - 1)
+        if short:  # the whole text is the window
+            parts = shingles(words, self.size)
+            print_, counts = self.fingerprints(parts, len(parts))[0], Counter(parts)
+            for item in short:
+                score = similarity(counts, self.items[item][1])
+                if (self.prints[item] ^ print_).bit_count() <= self.radius and score >= threshold:
+                    best[item] = max(best.get(item, (0.0,)), (score, 0, len(words)))
         return [(self.items[item][0], at, min(size, len(words)), score) for item, (score, at, size) in sorted(best.items())]
 
 
