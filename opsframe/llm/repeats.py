@@ -21,8 +21,9 @@ from pyspark.sql import types as T
 from opsframe.session import materialize
 
 ANCHOR_BYTES = 32
-#: Bytes of runs that one suffix array takes together; runs of one anchor are never parted.
-ARRAY_BYTES = 2_000_000
+#: Bytes of runs that one suffix array takes together, few enough for the processor's
+#: cache; runs of one anchor are never parted.
+ARRAY_BYTES = 250_000
 CHUNK_BYTES = 1 << 19
 
 
@@ -180,8 +181,9 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     distinct = materialize(runs.groupBy("anchor", "run").agg(F.count("*").alias("copies"), F.min(place).alias("place")), "distinct-runs")
     whole = distinct.where("copies > 1").select("anchor", "run")
     copied = runs.join(whole, ["anchor", "run"]).select("doc_id", "text_hash", "start", (F.col("start") + F.col("starts") + length - 1).alias("end"))
-    # Runs that share an anchor but differ: one copy of each, with its text.
-    mixed = distinct.groupBy("anchor").agg(F.count("*").alias("runs")).where("runs > 1").select("anchor")
+    # Runs that share an anchor but differ, unless all are settled: one copy of each, with its text.
+    mixed = (distinct.groupBy("anchor").agg(F.count("*").alias("runs"), F.min("copies").alias("least"))
+             .where("runs > 1 and least = 1").select("anchor"))
     wanted = materialize(distinct.join(mixed, "anchor").select("place.*", "anchor", "copies")
                          .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "starts", "anchor", "copies")).alias("runs")),
                          "wanted-runs")
