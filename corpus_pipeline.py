@@ -32,10 +32,15 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    first = near_duplicates(docs, 4, 4).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = materialize(first.select(F.col("doc_id").alias("kept")).distinct(), "kept-documents")
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each group of near duplicates, and of repeated rows one.
+
+    Documents without an id can't be told apart and stay.
+    """
+    identified = docs.where("doc_id is not null")
+    kept = materialize(near_duplicates(identified, 4, 4).where("doc_id = component_id").select("doc_id"), "kept-documents")
+    # Both steps use one shuffle of the texts, by id.
+    first = identified.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return first.unionByName(docs.where("doc_id is null"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
