@@ -101,8 +101,8 @@ def route_lookup(df: DataFrame, ip_col: str, routes: DataFrame, cidr_col: str =
     * Up to ``broadcast_blocks`` blocks: one broadcast hash join per prefix
       length, longest first, and the first hit wins -- the addresses are never
       shuffled.
-    * Beyond that: each address is expanded once per prefix length, joined on
-      ``(prefix, network)`` and the longest hit kept per ``key_col``.
+    * Beyond that: each distinct address is expanded once per prefix length, joined
+      on ``(prefix, network)``, and its longest hit joined back to the rows.
 
     Returns one row per input row with ``key_col``, ``carry``, ``id_col`` and
     ``cidr_col`` (nulls when nothing contains the address).
@@ -123,14 +123,12 @@ def route_lookup(df: DataFrame, ip_col: str, routes: DataFrame, cidr_col: str =
         hit = F.coalesce(*[F.col(f"_m{p}") for p in sorted(counts, reverse=True)]) if counts else \
             F.lit(None).cast("struct<rid:string,cidr:string>")
         return out.select(key_col, *carry, hit["rid"].alias(id_col), hit["cidr"].alias(cidr_col))
-    prefixes = sorted(counts)
-    exploded = (df.select(key_col, *carry, ip.alias("_ip"))
-                .withColumn("_p", F.explode_outer(F.when(F.col("_ip").isNotNull(),
-                                                         F.array(*[F.lit(p) for p in prefixes]))))
+    addressed = df.select(key_col, *carry, ip.alias("_ip"))
+    expanded = (addressed.select("_ip").where(F.col("_ip").isNotNull()).distinct()
+                .withColumn("_p", F.explode(F.array(*[F.lit(p) for p in sorted(counts)])))
                 .withColumn("_net", network_of(F.col("_ip"), F.col("_p"))))
-    matched = exploded.join(best, ["_p", "_net"], "left")
-    longest = F.max_by(F.col("_m"), F.when(F.col("_m").isNotNull(), F.col("_p")))
-    return (matched.groupBy(key_col).agg(longest.alias("_best"), *[F.first(c).alias(c) for c in carry])
+    found = expanded.join(best, ["_p", "_net"]).groupBy("_ip").agg(F.max_by("_m", "_p").alias("_best"))
+    return (addressed.join(found, "_ip", "left")
             .select(key_col, *carry, F.col("_best.rid").alias(id_col), F.col("_best.cidr").alias(cidr_col)))
 
 

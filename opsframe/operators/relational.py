@@ -1,64 +1,13 @@
-"""Projections, filters, joins, counts, top-k and set operations.
-
-Most of these are one Spark call; they exist so jobs read as the operation
-they perform (``count_related``, ``anti_join_new``) and so the null and
-duplicate semantics are fixed in one place.
-"""
+"""Pattern filters, first matches and counts whose null and repeat semantics several jobs share."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_OPS = {
-    "eq": lambda c, v: c == v,
-    "ne": lambda c, v: ~c.eqNullSafe(v),
-    "gt": lambda c, v: c > v,
-    "gte": lambda c, v: c >= v,
-    "lt": lambda c, v: c < v,
-    "lte": lambda c, v: c <= v,
-}
-
-
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-# -- projections and filters -------------------------------------------------
-
-def project_alias(df: DataFrame, columns: Mapping[str, object]) -> DataFrame:
-    """Pick and rename columns; a non-column value becomes a constant column."""
-    exprs = []
-    for alias, source in columns.items():
-        expr = source if isinstance(source, Column) else (
-            F.col(source) if isinstance(source, str) and source in df.columns else F.lit(source))
-        exprs.append(expr.alias(alias))
-    return df.select(*exprs)
-
-
-def filter_equals(df: DataFrame, **fields) -> DataFrame:
-    """``WHERE a = v AND b = w``; a null field never equals anything."""
-    cond = reduce(lambda a, b: a & b, [F.col(k) == F.lit(v) for k, v in fields.items()])
-    return df.where(cond)
-
-
-def filter_compare(df: DataFrame, field: str, op: str, value) -> DataFrame:
-    """``$gt``/``$gte``/``$lt``/``$lte``/``$eq``/``$ne`` on one column."""
-    return df.where(_OPS[op](F.col(field), F.lit(value)))
-
-
-def filter_in(df: DataFrame, field: str, values: Sequence) -> DataFrame:
-    """List membership (``$in``); null never matches."""
-    return df.where(F.col(field).isin(list(values)))
-
-
-def filter_not_equal(df: DataFrame, field: str, value) -> DataFrame:
-    """``$ne``: keeps rows whose field differs, including null."""
-    return df.where(~F.col(field).eqNullSafe(F.lit(value)))
-
 
 def filter_pattern(df: DataFrame, column: str, regex: str | None = None,
                    glob: str | None = None) -> DataFrame:
@@ -70,49 +19,6 @@ def filter_pattern(df: DataFrame, column: str, regex: str | None = None,
     return df.where(F.col(column).like(like))
 
 
-def route_rows(df: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
-    """Split rows into (true, false) branches; a null condition goes to false."""
-    return df.where(condition), df.where(~F.coalesce(condition, F.lit(False)))
-
-
-# -- joins --------------------------------------------------------------------
-
-def join_inner(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    return left.join(right, on, "inner")
-
-
-def join_left(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    return left.join(right, on, "left")
-
-
-def join_star(fact: DataFrame, dimensions: Iterable[tuple[DataFrame, object]]) -> DataFrame:
-    """Join a fact table to several lookups in turn (inner joins)."""
-    return reduce(lambda acc, dim: acc.join(dim[0], dim[1], "inner"), dimensions, fact)
-
-
-def exists_flag(df: DataFrame, other: DataFrame, on: Sequence[str], name: str = "exists") -> DataFrame:
-    """Add a boolean: does a row with the same key exist in ``other``?"""
-    keys = other.select(*on).distinct().withColumn(name, F.lit(True))
-    return df.join(keys, list(on), "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
-
-
-def anti_join_new(df: DataFrame, seen: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Rows whose key is not in ``seen`` (``NOT EXISTS``)."""
-    return df.join(seen.select(*on), list(on), "left_anti")
-
-
-# -- aggregates ---------------------------------------------------------------
-
-def count_rows(df: DataFrame, name: str = "count") -> DataFrame:
-    """Global ``COUNT(*)``."""
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
-def group_count(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
-    """``COUNT(*) ... GROUP BY keys``; null keys form their own group."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def count_related(parent: DataFrame, child: DataFrame, parent_key: str, child_fk: str,
                   child_key: str, labels: Sequence[str], name: str = "count") -> DataFrame:
     """Children per parent row, zero included (``COUNT(child) ... LEFT JOIN``).
@@ -129,36 +35,12 @@ def count_related(parent: DataFrame, child: DataFrame, parent_key: str, child_fk
             .withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint")))
 
 
-# -- ordering -----------------------------------------------------------------
-
-def top_k(df: DataFrame, by: Sequence[Column], k: int = 5, per: Sequence[str] | None = None,
-          rank_name: str = "rank") -> DataFrame:
-    """The first ``k`` rows by ``by`` overall, or per group with a rank column.
-
-    Per-group top-k plans as a ``WindowGroupLimit`` that cuts each partition to
-    ``k`` rows per group before the shuffle, so a hot group costs no more than
-    ``k`` rows per task to move.
-    """
-    if not per:
-        return df.orderBy(*by).limit(k)
-    w = Window.partitionBy(*per).orderBy(*by)
-    return (df.withColumn(rank_name, F.row_number().over(w))
-            .where(F.col(rank_name) <= k))
-
-
-def sort_events(df: DataFrame, ts: str, tie: str) -> DataFrame:
-    """Order rows by time, ties by a unique id."""
-    return df.orderBy(F.col(ts), F.col(tie))
-
-
 def find_one(df: DataFrame, condition: Column | None, id_col: str) -> DataFrame:
     """First match by lowest id, or no row (``findOne``)."""
     matches = df if condition is None else df.where(condition)
     return matches.orderBy(F.col(id_col)).limit(1)
 
 
-# -- set operations -------------------------------------------------------------
-
 def table_census(tables: Mapping[str, DataFrame], name_col: str = "table_name",
                  count_col: str = "row_count") -> DataFrame:
     """One ``(table, count)`` row per table, by ``UNION ALL`` of global counts."""
@@ -166,18 +48,3 @@ def table_census(tables: Mapping[str, DataFrame], name_col: str = "table_name",
              .select(F.lit(label).alias(name_col), F.col(count_col))
              for label, df in tables.items()]
     return reduce(DataFrame.unionAll, parts)
-
-
-def distinct_rows(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-    """Drop exact repeats. With ``key``, rows equal in the key are known copies,
-    so deduplicating on the key alone is exact and shuffles less."""
-    return df.dropDuplicates(list(key)) if key else df.dropDuplicates()
-
-
-def join_fanout(df: DataFrame, lookup: tuple[DataFrame, object], details: tuple[DataFrame, object]) -> DataFrame:
-    """A many-to-one lookup and a one-to-many detail join together (inner joins).
-
-    Rows repeat once per detail row; nothing is deduplicated, so a sum over the
-    result counts a looked-up value once per detail.
-    """
-    return df.join(lookup[0], lookup[1], "inner").join(details[0], details[1], "inner")

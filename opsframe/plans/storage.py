@@ -36,14 +36,18 @@ def backups(files: DataFrame) -> DataFrame:
                     "files", "bytes", "first_at", "modified_at"))
 
 
+def expired_backups(files: DataFrame, now: datetime, days: int) -> DataFrame:
+    """Backups in a listing that are more than ``days`` full days old; a part of a day doesn't count."""
+    age = F.floor((F.lit(int(now.timestamp() * 1_000_000)) - F.unix_micros("modified_at")) / 86_400_000_000).cast("int")
+    return (backups(files).withColumn("age_days", age).where(F.col("age_days") > days)
+            .select("backup", "files", "bytes", "modified_at", "age_days"))
+
+
 def backup_retention(spark: SparkSession, root: str, now: datetime = datetime(2026, 7, 1, tzinfo=timezone.utc),
                      days: int = 7) -> DataFrame:
     """Backups more than ``days`` full days old, with their size. Logs how many there are; deletes nothing."""
     use_utc(spark)
-    age = F.floor((F.lit(int(now.timestamp() * 1_000_000)) - F.unix_micros("modified_at")) / 86_400_000_000).cast("int")
-    expired = materialize(backups(read_table(spark, root, "backup_files")).withColumn("age_days", age)
-                          .where(F.col("age_days") > days)
-                          .select("backup", "files", "bytes", "modified_at", "age_days"), "expired-backups")
+    expired = materialize(expired_backups(read_table(spark, root, "backup_files"), now, days), "expired-backups")
     logging.getLogger(__name__).info("%d backups have expired", expired.count())
     return expired
 

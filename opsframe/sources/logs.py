@@ -1,9 +1,7 @@
-"""Log lines with static labels: reading files by glob and exact-row deduplication."""
+"""Log lines with static labels: reading collected files and exact-row deduplication."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,16 +13,19 @@ def label(name: str, labels: str = "labels") -> Column:
     return F.try_element_at(F.col(labels), F.lit(name))
 
 
-def log_ingest(spark: SparkSession, glob: str, labels: Mapping[str, str]) -> DataFrame:
-    """Read text log files by glob as ``(path, line, labels, shipped_at)``.
+def log_ingest(spark: SparkSession, folder: str, pattern: str, job: str) -> DataFrame:
+    """Lines of collected log files as ``(job, host, path, line)``.
 
-    Each line keeps the file it came from; ``labels`` are attached to every
-    line (e.g. ``job`` and ``host``) and ``shipped_at`` is the read time.
+    ``folder`` holds the files by host and original path, as written with
+    ``partitionBy("host", "path")``. Only files whose path matches ``pattern`` are opened;
+    ``*`` and ``?`` don't cross a slash, and case matters. A line ends at a line
+    feed alone; every other character is kept.
     """
-    label_map = F.create_map(*[x for k, v in labels.items() for x in (F.lit(k), F.lit(v))])
-    return (spark.read.text(glob)
-            .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"),
-                    label_map.alias("labels"), F.current_timestamp().alias("shipped_at")))
+    parts = {"*": "[^/]*", "?": "[^/]"}
+    regex = "".join(parts.get(c) or rf"\x{{{ord(c):x}}}" for c in pattern)
+    return (spark.read.schema("value string, host string, path string").option("lineSep", "\n").text(folder)
+            .where(F.col("path").rlike(rf"\A{regex}\z"))
+            .select(F.lit(job).alias("job"), "host", "path", F.col("value").alias("line")))
 
 
 def labels_key(labels: str = "labels") -> Column:

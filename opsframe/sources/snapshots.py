@@ -1,5 +1,5 @@
 """Compressed, timestamped snapshots of a set of tables, restore with
-verification, and selection of expired backups.
+verification, and file listings.
 
 A snapshot is one folder ``<root>/<name>/<table>`` per table plus a
 ``_manifest`` table written last; a snapshot without a manifest is incomplete.
@@ -64,7 +64,7 @@ def snapshot_restore(spark: SparkSession, snapshot: str, target: str,
 
     Returns ``(table_name, expected_rows, restored_rows, matches)``. ``matches``
     needs equal counts and, when the source tables are given, equal multisets
-    of rows (``exceptAll`` both ways, repeats included). Constraints are not
+    of rows (repeats included). Constraints are not
     re-checked: the copy is a bulk load.
     """
     manifest = read_manifest(spark, snapshot)
@@ -80,9 +80,11 @@ def snapshot_restore(spark: SparkSession, snapshot: str, target: str,
         restored = spark.read.parquet(f"{target.rstrip('/')}/{table}")
         restored_rows = restored.agg(F.count(F.lit(1))).scalar()
         if sources is not None and table in sources:
-            source = sources[table].select(*restored.columns)
-            differing = (restored.exceptAll(source).unionAll(source.exceptAll(restored))
-                         .agg(F.count(F.lit(1))).scalar())
+            # Each row counts up where it was restored and down where it came from.
+            weighted = (restored.withColumn("_weight", F.lit(1))
+                        .unionAll(sources[table].select(*restored.columns, F.lit(-1).alias("_weight"))))
+            differing = (weighted.groupBy(*restored.columns).agg(F.sum("_weight").alias("_weight"))
+                         .where("_weight <> 0").agg(F.count(F.lit(1))).scalar())
         else:
             differing = F.lit(0)
         checks.append(spark.range(1).select(
@@ -93,22 +95,7 @@ def snapshot_restore(spark: SparkSession, snapshot: str, target: str,
     return reduce(DataFrame.unionAll, checks)
 
 
-def snapshot_retention(listing: DataFrame, now: datetime, days: int = 7, glob: str = "backup_*",
-                       path_col: str = "path", modified_col: str = "modificationTime") -> DataFrame:
-    """Backups older than ``days`` whole days (``find -mtime +days``) whose name matches ``glob``.
-
-    Fractional days are dropped before comparing, so with 7 a file expires at
-    8 full days. Nothing is deleted: the caller decides.
-    """
-    like = glob.replace("%", "\\%").replace("_", "\\_").replace("*", "%").replace("?", "_")
-    age_days = F.floor((F.lit(now.timestamp()) - F.unix_micros(F.col(modified_col)) / 1e6) / 86400)
-    name = F.element_at(F.split(F.col(path_col), "/"), -1)
-    return (listing.where(name.like(like))
-            .withColumn("age_days", age_days.cast("bigint"))
-            .where(F.col("age_days") > days))
-
-
-def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """File listing (path, modificationTime, length) without reading contents."""
-    return (spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
-            .select("path", "modificationTime", "length"))
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All files below a folder (path, bytes, modified_at), without reading contents."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+            .select("path", F.col("length").alias("bytes"), F.col("modificationTime").alias("modified_at")))

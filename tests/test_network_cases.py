@@ -45,6 +45,14 @@ def test_firewall_first_match_and_default(spark):
                    6: (None, "deny"), 7: (None, "deny"), 8: (3, "allow")}
 
 
+@pytest.mark.parametrize("broadcast_blocks", [0, 1000])
+def test_route_lookup_keeps_rows_with_repeated_or_null_keys(spark, broadcast_blocks):
+    df = spark.createDataFrame([(1, "10.0.0.1"), (1, "10.1.0.1"), (None, "10.0.0.1"), (None, None)], "flow_id long, ip string")
+    routes = spark.createDataFrame([("a", "10.0.0.0/16"), ("b", "10.0.0.0/8")], "route_id string, cidr string")
+    found = route_lookup(df, "ip", routes, broadcast_blocks=broadcast_blocks).select("flow_id", "route_id").collect()
+    assert sorted(map(tuple, found), key=repr) == sorted([(1, "a"), (1, "b"), (None, "a"), (None, None)], key=repr)
+
+
 @pytest.mark.parametrize("broadcast_blocks", [0, 1000])
 def test_route_lookup_matches_brute_force(spark, broadcast_blocks):
     routes = [("r0", "0.0.0.0/0"), ("r1", "10.0.0.0/16"), ("r2", "10.0.1.0/24"), ("r3", "10.0.1.0/24"),

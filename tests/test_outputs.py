@@ -2,9 +2,10 @@
 
 import datetime as dt
 
-
 from opsframe.plans import gym, logs, telemetry
-from opsframe.sources.snapshots import snapshot_retention
+from opsframe.plans.storage import backups, expired_backups
+from opsframe.sources.logs import log_ingest
+from opsframe.sources.snapshots import list_files, snapshot_backup
 
 
 def test_archive_keeps_newest_days_per_file(spark, data_dir, scratch):
@@ -43,12 +44,12 @@ def test_gym_load_partitions_and_quarantine(spark, data_dir, scratch):
 def test_backup_retention_drops_fractional_days(spark):
     now = dt.datetime(2026, 7, 1, 12, 0, tzinfo=dt.timezone.utc)
     listing = spark.createDataFrame([
-        ("/backups/backup_a.tar.gz", now - dt.timedelta(days=7, hours=23)),
-        ("/backups/backup_b.tar.gz", now - dt.timedelta(days=8)),
-        ("/backups/notes.txt", now - dt.timedelta(days=30)),
-        ("/backups/backup_c.tar.gz", now - dt.timedelta(days=40))], "path string, modificationTime timestamp")
-    expired = sorted(r.path for r in snapshot_retention(listing, now, days=7, glob="backup_*").collect())
-    assert expired == ["/backups/backup_b.tar.gz", "/backups/backup_c.tar.gz"]
+        ("/backups/backup_a.tar.gz", 1, now - dt.timedelta(days=7, hours=23)),
+        ("/backups/backup_b.tar.gz", 1, now - dt.timedelta(days=8)),
+        ("/backups/notes.txt", 1, now - dt.timedelta(days=30)),
+        ("/backups/backup_c/t/part-0.gz", 1, now - dt.timedelta(days=40))], "path string, bytes long, modified_at timestamp")
+    expired = sorted((r.backup, r.age_days) for r in expired_backups(listing, now, days=7).collect())
+    assert expired == [("/backups/backup_b.tar.gz", 8), ("/backups/backup_c", 40)]
 
 
 def test_archive_splits_large_days_without_losing_dedup(spark, data_dir, scratch):
@@ -60,30 +61,23 @@ def test_archive_splits_large_days_without_losing_dedup(spark, data_dir, scratch
     assert whole == split
 
 
-def test_log_ingest_reads_files_with_labels(spark, scratch):
-    import os
-    from opsframe.sources.logs import log_ingest
-    folder = f"{scratch}/logs"
-    os.makedirs(folder)
+def test_log_ingest_reads_matching_files(spark, scratch):
     # Log lines made up for the test.
-    with open(f"{folder}/app.log", "w") as fh:
-        fh.write("2026-06-01T00:00:00+00:00 web app[1]: ERROR boom\nsecond line\n")
-    with open(f"{folder}/other.txt", "w") as fh:
-        fh.write("not a log\n")
-    rows = log_ingest(spark, f"{folder}/*.log", {"job": "system", "host": "web-1"}).collect()
-    assert [r.line for r in rows] == ["2026-06-01T00:00:00+00:00 web app[1]: ERROR boom", "second line"]
-    assert all(r.path.endswith("/app.log") and r.labels == {"job": "system", "host": "web-1"} for r in rows)
-
-
-def test_file_listing_feeds_retention(spark, scratch):
-    import os
-    from opsframe.sources.snapshots import list_files
-    for name in ("backup_1.tar.gz", "backup_2.tar.gz", "notes.txt"):
-        with open(f"{scratch}/{name}", "w") as fh:
-            fh.write("x")
-    old = 1_700_000_000
-    os.utime(f"{scratch}/backup_1.tar.gz", (old, old))
-    listing = list_files(spark, scratch)
-    now = dt.datetime.now(dt.timezone.utc)
-    expired = [r.path for r in snapshot_retention(listing, now, days=7, glob="backup_*").collect()]
-    assert len(expired) == 1 and expired[0].endswith("backup_1.tar.gz")
+    rows = [("web-1", "/var/log/nginx/access.log", "GET /\r\nsecond \n"), ("007", "/var/log/nginx/error.log", ""),
+            (None, "/var/log/nginx/access.log", " x"), ("web-1", "/var/log/nginx/old/access.log", "deeper"),
+            ("web-1", "/var/log/nginx/access.LOG", "capitals"), ("web-1", "/var/log/nginx/accesslog", "no dot")]
+    (spark.createDataFrame(rows, "host string, path string, value string")
+     .write.partitionBy("host", "path").text(f"{scratch}/logs"))
+    found = log_ingest(spark, f"{scratch}/logs", "/var/log/nginx/*.log", "nginx")
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted([
+        ("nginx", "web-1", "/var/log/nginx/access.log", "GET /\r"), ("nginx", "web-1", "/var/log/nginx/access.log", "second "),
+        ("nginx", "web-1", "/var/log/nginx/access.log", ""), ("nginx", "007", "/var/log/nginx/error.log", ""),
+        ("nginx", None, "/var/log/nginx/access.log", " x")], key=repr)
+
+
+def test_listing_sees_snapshot_folders(spark, scratch):
+    taken = dt.datetime(2026, 6, 1, 2, tzinfo=dt.timezone.utc)
+    snapshot_backup({"a": spark.range(5), "b": spark.range(3)}, f"{scratch}/snapshots", at=taken)
+    found = backups(list_files(spark, f"{scratch}/snapshots")).collect()
+    assert len(found) == 1 and found[0].backup.endswith("/snapshots/backup_2026-06-01_02-00-00")
+    assert found[0].files >= 2 and found[0].bytes > 0

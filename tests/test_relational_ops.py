@@ -1,4 +1,4 @@
-"""Semantics of the small operators: nulls in filters and routes, first-match
+"""Semantics of the small operators: pattern filters, first-match
 lookups, consecutive ids across partitions, defaults and domain checks."""
 
 from pyspark.sql import functions as F
@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from opsframe.operators.constraints import TableSpec, assign_ids, check_domains, check_unique, fill_defaults
 from opsframe.operators.edits import update_where
 from opsframe.operators.ordered import latest_matching
-from opsframe.operators.relational import (anti_join_new, count_related, exists_flag, filter_compare, filter_in,
-                                           filter_not_equal, filter_pattern, find_one, join_fanout, route_rows,
-                                           table_census, top_k)
+from opsframe.operators.relational import count_related, filter_pattern, find_one, table_census
 from opsframe.sources.tables import SCHEMAS
 
 
@@ -17,22 +15,11 @@ def _df(spark):
                                  "id long, k string, v int")
 
 
-def test_filters_and_routes_treat_null_as_false(spark):
-    df = _df(spark)
-    assert sorted(r.id for r in filter_not_equal(df, "k", "a").collect()) == [2, 3]
-    assert sorted(r.id for r in filter_in(df, "k", ["a", "b"]).collect()) == [1, 2, 4]
-    assert sorted(r.id for r in filter_compare(df, "v", "gte", 30).collect()) == [3, 4]
-    yes, no = route_rows(df, F.col("v") > 20)
-    assert sorted(r.id for r in yes.collect()) == [3, 4] and sorted(r.id for r in no.collect()) == [1, 2]
-    assert sorted(r.id for r in filter_pattern(df.where("k is not null"), "k", glob="a*").collect()) == [1, 4]
-
-
-def test_first_match_and_top_k(spark):
+def test_patterns_and_first_match(spark):
     df = _df(spark)
+    assert sorted(r.id for r in filter_pattern(df, "k", glob="a*").collect()) == [1, 4]
     assert [r.id for r in find_one(df, F.col("k") == "a", "id").collect()] == [1]
     assert find_one(df, F.col("k") == "zz", "id").count() == 0
-    top = top_k(df.where("v is not null"), [F.desc("v"), F.asc("id")], k=1, per=["k"])
-    assert {r.k: r.id for r in top.collect()} == {None: 3, "a": 4}
 
 
 def test_update_where_reads_old_row(spark):
@@ -42,17 +29,11 @@ def test_update_where_reads_old_row(spark):
                                                               (4, "z", 80)]
 
 
-def test_joins_exists_and_counts(spark):
+def test_counts_keep_parents_without_children(spark):
     parent = spark.createDataFrame([(1, "p1"), (2, "p2"), (3, "p3")], "pid long, name string")
     child = spark.createDataFrame([(10, 1), (11, 1), (11, 1), (12, 2), (13, None)], "cid long, pid long")
     counts = {r.pid: r.n for r in count_related(parent, child, "pid", "pid", "cid", ["name"], "n").collect()}
     assert counts == {1: 2, 2: 1, 3: 0}
-    flagged = {r.pid: r.exists for r in exists_flag(parent, child, ["pid"]).collect()}
-    assert flagged == {1: True, 2: True, 3: False}
-    assert [r.pid for r in anti_join_new(parent, child, ["pid"]).collect()] == [3]
-    detail = spark.createDataFrame([(1, "x"), (1, "y")], "pid long, d string")
-    fan = join_fanout(child.where("pid = 1").dropDuplicates(), (parent, "pid"), (detail, "pid"))
-    assert fan.count() == 4
 
 
 def test_census_keeps_repeats(spark):
