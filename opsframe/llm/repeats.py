@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -157,6 +157,11 @@ def maximal_repeats(texts: list[bytes], least: int) -> Iterator[tuple[int, np.nd
     yield from close(0, previous + 1)
 
 
+def same_text(a: DataFrame, b: DataFrame) -> Column:
+    """Rows of one document; those without an id are told apart by their text."""
+    return a.doc_id.eqNullSafe(b.doc_id) & (a.text_hash == b.text_hash)
+
+
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Byte spans ``doc_id, text_hash, start, end`` covered by repeated strings of ``length`` bytes.
 
@@ -200,7 +205,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                      pa.array([text[r["start"]:r["start"] + r["starts"] + length - 1] for r in found], pa.binary())],
                     names=pieces_schema.names)
 
-    pieces = texts.join(wanted, ["doc_id", "text_hash"]).select("doc_id", "text_hash", "text", "runs").mapInArrow(cut, pieces_schema)
+    pieces = (texts.join(wanted, same_text(texts, wanted)).select(texts.doc_id, texts.text_hash, "text", "runs")
+              .mapInArrow(cut, pieces_schema))
     spans_schema = T.StructType([*key, T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
 
     def search(batches):
@@ -271,4 +277,4 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                                               pa.array(removed, pa.int64()), pa.array(counts, pa.int64())], names=schema.names)
 
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    return keyed.join(spans, ["doc_id", "text_hash"], "left").select("doc_id", "text", "spans").mapInArrow(remove, schema)
+    return keyed.join(spans, same_text(keyed, spans), "left").select(keyed.doc_id, "text", "spans").mapInArrow(remove, schema)

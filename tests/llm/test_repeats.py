@@ -67,3 +67,10 @@ def test_maximal_repeats_equal_brute_force():
 
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_documents_without_an_id_take_part(spark):
+    texts = made_up_texts(random.Random(8))
+    docs = spark.createDataFrame([(None if i % 2 else i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    kept, _ = brute_kept(texts, 60)
+    assert sorted(bytes(r.kept) for r in without_repeats(docs, 60).collect()) == sorted(kept)
