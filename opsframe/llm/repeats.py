@@ -4,7 +4,9 @@ Equal strings of ``length`` bytes choose the same anchor inside them, so every t
 divided into runs of string starts by the anchor their strings choose, and only runs
 with equal anchors can repeat each other. Runs that are equal as a whole are settled by
 their hashes. For the others, those at the edges of repeated passages, an enhanced
-suffix array of the runs that share an anchor gives the maximal repeats.
+suffix array of the runs that share an anchor gives the maximal repeats. An anchor inside
+a very common passage can have any number of different runs; these are first divided
+into narrower runs with longer anchors, down to single strings, so no array grows with them.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ ANCHOR_BYTES = 32
 #: Bytes of runs that one suffix array takes together, few enough for the processor's
 #: cache; runs of one anchor are never parted.
 ARRAY_BYTES = 250_000
+#: Bytes of different runs up to which an anchor is left to one suffix array.
+CROWD_BYTES = 1_000_000
 CHUNK_BYTES = 1 << 19
 
 
@@ -42,7 +46,7 @@ def anchor_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray,
         hashes = (hashes[:-step] * np.uint64(factor)) ^ (hashes[step:] >> np.uint64(17)) ^ hashes[step:]
         covered, factor = covered + step, factor * factor % 2**64
     places = np.arange(len(hashes), dtype=np.uint64)
-    bits = np.uint64(max(1, int(len(hashes)).bit_length()))
+    bits = np.uint64((CHUNK_BYTES + length).bit_length())  # the same for every text, as it decides between near-equal hashes
     least = (hashes * np.uint64(0xD6E8FEB86659FD93) >> bits << bits) | places
     covered, window = 1, length - size + 1
     while covered < window:
@@ -65,6 +69,22 @@ def text_runs(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
                    _signed(xxhash.xxh3_64_intdigest(part[first:end + length - 1])))
 
 
+def narrower_runs(piece: bytes, length: int, width: int) -> Iterator[tuple[int, int, int, int]]:
+    """Divide one run's text into runs of up to ``width`` starts, as ``text_runs`` does.
+
+    Starts are divided by their distance to the anchor. Their new anchor is all that the strings
+    of a distance range have in common, so equal strings still get equal anchors.
+    """
+    import xxhash
+
+    anchor, last = int(anchor_runs(np.frombuffer(piece, np.uint8), length)[2][0]), len(piece) - length
+    for part in range((anchor - last) // width, anchor // width + 1):
+        nearest = anchor - part * width
+        first, end = max(0, nearest - width + 1), min(last, nearest) + 1
+        yield (first, end - first, _signed(xxhash.xxh3_64_intdigest(piece[nearest:nearest - width + 1 + length], 1)),
+               _signed(xxhash.xxh3_64_intdigest(piece[first:end + length - 1])))
+
+
 def _signed(value: int) -> int:
     return value - 2**64 if value >= 2**63 else value
 
@@ -162,11 +182,25 @@ def same_text(a: DataFrame, b: DataFrame) -> Column:
     return a.doc_id.eqNullSafe(b.doc_id) & (a.text_hash == b.text_hash)
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
+def settle(runs: DataFrame, place: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``runs`` into those that recur as a whole and those still open.
+
+    Open are the runs of an anchor that has different ones, unless all of them recur: one
+    ``place`` for each different run, with ``anchor`` and the anchor's ``starts_in_all``.
+    """
+    distinct = materialize(runs.groupBy("anchor", "run").agg(F.count("*").alias("copies"), F.min(F.struct(*place)).alias("place")), "distinct-runs")
+    mixed = (distinct.groupBy("anchor").agg(F.count("*").alias("runs"), F.min("copies").alias("least"), F.sum("place.starts").alias("starts_in_all"))
+             .where("runs > 1 and least = 1"))
+    return (runs.join(distinct.where("copies > 1").select("anchor", "run"), ["anchor", "run"]),
+            distinct.join(mixed, "anchor").select("place.*", "anchor", "runs", "starts_in_all"))
+
+
+def repeated_spans(docs: DataFrame, length: int, crowd_bytes: int = CROWD_BYTES) -> DataFrame:
     """Byte spans ``doc_id, text_hash, start, end`` covered by repeated strings of ``length`` bytes.
 
     ``docs`` has ``doc_id, text``. Spans may overlap; together they hold every byte of
     a string of that length that also starts elsewhere, in the same text or another.
+    Anchors with over ``crowd_bytes`` of different runs are divided further.
     """
     id_type = docs.schema["doc_id"].dataType
     texts = docs.where(F.octet_length("text") >= length).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
@@ -182,17 +216,12 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                                              names=runs_schema.names)
 
     runs = materialize(texts.mapInArrow(divide, runs_schema), "text-runs")
-    place = F.struct("doc_id", "text_hash", "start", "starts")
-    distinct = materialize(runs.groupBy("anchor", "run").agg(F.count("*").alias("copies"), F.min(place).alias("place")), "distinct-runs")
-    whole = distinct.where("copies > 1").select("anchor", "run")
-    copied = runs.join(whole, ["anchor", "run"]).select("doc_id", "text_hash", "start", (F.col("start") + F.col("starts") + length - 1).alias("end"))
-    # Runs that share an anchor but differ, unless all are settled: one copy of each, with its text.
-    mixed = (distinct.groupBy("anchor").agg(F.count("*").alias("runs"), F.min("copies").alias("least"))
-             .where("runs > 1 and least = 1").select("anchor"))
-    wanted = materialize(distinct.join(mixed, "anchor").select("place.*", "anchor", "copies")
-                         .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "starts", "anchor", "copies")).alias("runs")),
-                         "wanted-runs")
-    pieces_schema = T.StructType([*key, *[T.StructField(c, T.LongType()) for c in ("start", "anchor", "copies")], T.StructField("piece", T.BinaryType())])
+    copied, open_runs = settle(runs, ["doc_id", "text_hash", "start", "starts"])
+    crowded = F.col("starts_in_all") + F.col("runs") * (length - 1) > crowd_bytes
+    wanted = materialize(open_runs.groupBy("doc_id", "text_hash").agg(
+        F.collect_list(F.struct("start", "starts", "anchor", crowded.alias("crowded"))).alias("runs")), "wanted-runs")
+    pieces_schema = T.StructType([*key, T.StructField("start", T.LongType()), T.StructField("anchor", T.LongType()),
+                                  T.StructField("crowded", T.BooleanType()), T.StructField("piece", T.BinaryType())])
 
     def cut(batches):
         for batch in batches:
@@ -201,19 +230,19 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                 same = pa.array([i] * len(found), pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(same), batch.column(1).take(same),
-                     *(pa.array([r[c] for r in found], pa.int64()) for c in ("start", "anchor", "copies")),
+                     *(pa.array([r[c] for r in found]) for c in ("start", "anchor", "crowded")),
                      pa.array([text[r["start"]:r["start"] + r["starts"] + length - 1] for r in found], pa.binary())],
                     names=pieces_schema.names)
 
-    pieces = (texts.join(wanted, same_text(texts, wanted)).select(texts.doc_id, texts.text_hash, "text", "runs")
-              .mapInArrow(cut, pieces_schema))
+    pieces = materialize(texts.join(wanted, same_text(texts, wanted)).select(texts.doc_id, texts.text_hash, "text", "runs")
+                         .mapInArrow(cut, pieces_schema).withColumn("piece_id", F.monotonically_increasing_id()), "run-pieces")
     spans_schema = T.StructType([*key, T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
 
     def search(batches):
         held, size, last = [], 0, None
         for batch in batches:
-            anchors = batch.column(3).to_pylist()
-            sizes = np.diff(np.append(0, np.cumsum([len(x) for x in batch.column(5).to_pylist()]))).tolist()
+            anchors = batch.column("anchor").to_pylist()
+            sizes = [len(piece) for piece in batch.column("piece").to_pylist()]
             begin = 0
             for i, anchor in enumerate(anchors):
                 if anchor != last and size >= ARRAY_BYTES:
@@ -243,18 +272,42 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         return pa.RecordBatch.from_arrays([table.column("doc_id").combine_chunks().take(take), table.column("text_hash").combine_chunks().take(take),
                                            pa.array(starts + at), pa.array(ends + at)], names=spans_schema.names)
 
-    edges = pieces.repartition(F.col("anchor")).sortWithinPartitions("anchor").mapInArrow(search, spans_schema)
-    return copied.unionByName(edges)
-
-
-def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+    few = pieces.where("not crowded").drop("crowded", "piece_id")
+    spans = few.repartition(F.col("anchor")).sortWithinPartitions("anchor").mapInArrow(search, spans_schema)
+    span = ["doc_id", "text_hash", "start", (F.col("start") + F.col("starts") + length - 1).alias("end")]
+    narrow_schema = T.StructType([T.StructField("piece_id", T.LongType()), *runs_schema])
+
+    def narrow(width):
+        def run(batches):
+            for batch in batches:
+                found = [(i, *part) for i, piece in enumerate(batch.column("piece")) for part in narrower_runs(piece.as_py(), length, width)]
+                rows, first, *columns = np.array(found, np.int64).reshape(-1, 5).T
+                columns = [batch.column("start").to_numpy()[rows] + first, *columns]
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(rows)) for c in ("piece_id", "doc_id", "text_hash")),
+                                                  *map(pa.array, columns)], names=narrow_schema.names)
+        return run
+
+    crowd = pieces.where("crowded").drop("crowded", "anchor")
+    for width in (length // 16 + 1, 1):  # runs of one start are equal as a whole or not at all
+        parts = materialize(crowd.mapInArrow(narrow(width), narrow_schema), "narrower-runs")
+        same, open_parts = settle(parts, ["piece_id", "start", "starts"])
+        spans = spans.unionByName(same.select(*span))
+        inner = open_parts.select("piece_id", F.col("start").alias("from"), "starts")
+        crowd = pieces.join(inner, "piece_id").select(
+            "piece_id", "doc_id", "text_hash", F.col("from").alias("start"),
+            F.substring("piece", (F.col("from") - F.col("start") + 1).cast("int"), (F.col("starts") + length - 1).cast("int")).alias("piece"))
+    return spans.unionByName(copied.select(*span))
+
+
+def without_repeats(docs: DataFrame, length: int = 400, crowd_bytes: int = CROWD_BYTES) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts elsewhere.
 
     Texts are judged as given, in UTF-8, and never joined. Returns ``doc_id, n_bytes, kept,
     n_removed, n_spans`` for every row of ``doc_id, text``: the bytes that stay and the number
     of removed stretches. A null text is an empty one; repeated rows repeat each other.
+    ``crowd_bytes`` bounds what one task compares at a time, not the result.
     """
-    spans = materialize(repeated_spans(docs, length).groupBy("doc_id", "text_hash")
+    spans = materialize(repeated_spans(docs, length, crowd_bytes).groupBy("doc_id", "text_hash")
                         .agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("n_bytes", T.LongType()),
                            T.StructField("kept", T.BinaryType()), T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType())])

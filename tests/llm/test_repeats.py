@@ -65,6 +65,18 @@ def test_maximal_repeats_equal_brute_force():
         assert got == expected
 
 
+def test_crowded_anchors_give_the_same_result(spark):
+    rng = random.Random(11)
+    passage = "".join(rng.choice("abcdé") for _ in range(150))
+    around = lambda: "".join(rng.choice("xyz") for _ in range(rng.randint(0, 90)))
+    texts = [around() + passage + around() for _ in range(60)] + made_up_texts(rng)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept, _ = brute_kept(texts, 100)
+    for crowd_bytes in (0, 2000):
+        got = {r.doc_id: bytes(r.kept) for r in without_repeats(docs, 100, crowd_bytes).collect()}
+        assert [got[i] for i in range(len(texts))] == kept
+
+
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
