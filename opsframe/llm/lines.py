@@ -12,8 +12,8 @@ def line_hash(line):
     return F.xxhash64(F.trim(line))
 
 
-def boilerplate_lines(docs: DataFrame, ratio: float = 0.05, min_pages: int = 10) -> DataFrame:
-    """Lines on more than ``ratio`` of a site's pages and on at least ``min_pages``.
+def boilerplate_lines(docs: DataFrame, ratio: float = 0.05) -> DataFrame:
+    """Lines on more than ``ratio`` of a site's pages, whatever its size, and on at least two.
 
     ``docs`` has ``doc_id, site, text``. Pages with equal text count once, so a page that
     was copied often doesn't turn its own lines into boilerplate; outer spaces of
@@ -28,13 +28,13 @@ def boilerplate_lines(docs: DataFrame, ratio: float = 0.05, min_pages: int = 10)
     lines = (pages.select("site", "doc_id", "page", "twin", F.explode(hashes).alias("line"))
              .groupBy("site", "line", "page", "twin").agg(F.min("doc_id").alias("first_doc"))
              .groupBy("site", "line").agg(F.count("*").alias("on_pages"), F.min("first_doc").alias("first_doc"))
-             .where(F.col("on_pages") >= min_pages))
+             .where(F.col("on_pages") > 1))
     return materialize(lines.join(totals.withColumnRenamed("site", "_site"), F.col("site").eqNullSafe(F.col("_site")))
                        .where(F.col("on_pages") > ratio * F.col("pages"))
                        .groupBy("site").agg(F.collect_list(F.struct("line", "first_doc")).alias("lines")), "site-lines")
 
 
-def without_boilerplate(docs: DataFrame, site: str = "site", ratio: float = 0.05, min_pages: int = 10) -> DataFrame:
+def without_boilerplate(docs: DataFrame, site: str = "site", ratio: float = 0.05) -> DataFrame:
     """Drop boilerplate lines from pages with ``doc_id``, ``text`` and a column naming their site.
 
     The page with the smallest id that holds a line keeps it, so no line leaves the
@@ -43,7 +43,7 @@ def without_boilerplate(docs: DataFrame, site: str = "site", ratio: float = 0.05
     ``boilerplate_lines`` for the rule.
     """
     rows = docs.select("doc_id", F.col(site).alias("site"), "text", F.struct("*").alias("row"))
-    found = boilerplate_lines(rows.select("doc_id", "site", "text"), ratio, min_pages)
+    found = boilerplate_lines(rows.select("doc_id", "site", "text"), ratio)
     # The stored list of a few lines per site is joined by broadcast below Spark's size limit.
     listed = rows.join(found.select(F.col("site").alias("known_site"), "lines"), F.col("site").eqNullSafe(F.col("known_site")), "left")
     elsewhere = F.transform(F.filter("lines", lambda x: x.first_doc != F.col("doc_id")), lambda x: x.line)

@@ -157,6 +157,17 @@ def test_boilerplate_lines(spark, empty):
     assert without_boilerplate(empty).count() == 0
 
 
+def test_boilerplate_depends_on_the_share_of_pages(spark):
+    sizes = {"tiny": 2, "small": 9, "middle": 60, "large": 300}
+    rows = [(1000 * n + i, f"own {i}" + "\nfooter" * (i % 3 == 0 or size == 2) + "\nrare" * (i % 30 == 0), site)
+            for n, (site, size) in enumerate(sizes.items()) for i in range(size)]
+    got = without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, site string")).collect()
+    for site, size in sizes.items():
+        texts = [r.text for r in got if r.site == site]
+        assert len(texts) == size and sum("footer" in t for t in texts) == 1
+        assert sum("rare" in t for t in texts) == -(-size // 30)
+
+
 def test_secrets(spark, empty):
     # Made-up credentials.
     key, token = "AKIA" + "Q7" * 8, "ghp_" + "aB3" * 12
