@@ -23,14 +23,14 @@ BASE_KINDS = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
 }
-#: Further credential formats, reported only where the corpus shows that few owners share the value.
-OWNED_KINDS = {
+#: Further credential formats.
+FURTHER_KINDS = {
     "bearer": (re.compile(r"(?ai:bearer)\x20+([A-Za-z0-9+/_.=-]+)"), 1, 16),
     "url": (re.compile(r"://[^\s/:@]+:([^\s/@]+)@"), 1, 6),
     "github": (re.compile(r"gh[pousr]_[A-Za-z0-9]+"), 0, 40),
     "private": (re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+"), 0, 80),
 }
-KINDS = {**BASE_KINDS, **OWNED_KINDS}
+KINDS = {**BASE_KINDS, **FURTHER_KINDS}
 
 
 def candidate_spans(text: str) -> list[tuple[str, int, int, str]]:
@@ -46,9 +46,9 @@ def find_secrets(docs: DataFrame, shared_owners: int = 3) -> DataFrame:
 
     ``spans`` is an array of structs: ``kind``, ``start``, ``end`` (code points, end exclusive),
     ``value_hash``, ``repositories`` and ``owners`` that hold the value anywhere, and
-    ``live``: fewer than ``shared_owners`` owners do. Base kinds are always listed, the
-    further formats only when live. Null and empty texts have no spans. A null
-    repository or owner counts as none.
+    ``live``: fewer than ``shared_owners`` owners do. A shared value is listed too: a real key
+    in a page that many owners copied still has to be revoked. Null and empty texts
+    have no spans. A null repository or owner counts as none.
     """
     span = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()),
                          T.StructField("end", T.LongType()), T.StructField("value", T.StringType())])
@@ -76,7 +76,6 @@ def find_secrets(docs: DataFrame, shared_owners: int = 3) -> DataFrame:
         .groupBy("value_hash").agg(F.sum("repositories").alias("repositories"), F.count("owner").alias("owners")), "secret-spread")
     live = F.col("owners") < shared_owners
     judged = (spans.drop("repository", "owner").join(spread, "value_hash")
-              .where(F.col("kind").isin(*BASE_KINDS) | live)
               .groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end", "value_hash", "repositories", "owners",
                                                           live.alias("live"))).alias("spans")))
     order = F.create_map(*[F.lit(x) for pair in zip(KINDS, range(len(KINDS))) for x in pair])

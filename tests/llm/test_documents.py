@@ -178,10 +178,19 @@ def test_secrets(spark, empty):
     assert got[0] == [("assign", 2, 21, True), ("access", 23, 43, True), ("hex", 44, 72, True)]
     assert got[1] == [("assign", 10, 24, True), ("github", 25, 65, True)]
     assert got[2] == []
-    assert all(got[10 + i] == [("assign", 0, 35, False), ("hex", 8, 35, False)] for i in range(5))
+    assert all(got[10 + i] == [("assign", 0, 35, False), ("hex", 8, 35, False), ("github", 36, 76, False)] for i in range(5))
     assert find_secrets(empty).count() == 0
 
 
+def test_secrets_that_many_owners_hold_are_listed(spark):
+    # Made-up credentials.
+    text = f"Bearer {'aB3.' * 5} https://me:hunter22@host {'gho_' + 'Zz9' * 12} -----BEGIN PRIVATE KEY-----{'Ab1+' * 20}"
+    for owners in (2, 3, 6):
+        rows = [(i, text, f"r{i}", f"o{i}") for i in range(owners)]
+        for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string, repository string, owner string")).collect():
+            assert [(s.kind, s.owners, s.live) for s in r.spans] == [(k, owners, owners < 3) for k in ("bearer", "url", "github", "private")]
+
+
 def test_license_notices(spark, docs, empty):
     texts = [prose(20) + " Released under the MIT license! " + prose(9), "This work is licensed under the GNU General Public License, version 2.", None, "", "MIT"]
     rows = license_matches(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
