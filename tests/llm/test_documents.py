@@ -48,7 +48,6 @@ def test_packing_round_trip(docs, empty):
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     rows = pack(token_pieces(docs, f"{folder}/byte_bpe_50k.tiktoken")).collect()
     for i, text in enumerate(TEXTS):
         pieces = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)
@@ -66,6 +65,18 @@ def test_packing_round_trip(docs, empty):
     assert pack(token_pieces(empty, f"{folder}/byte_bpe_50k.tiktoken")).count() == 0
 
 
+def test_added_tokens_in_texts_have_their_own_ids(spark):
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    texts = ["a <|endoftext|> b", "  <|endoftext|><|endoftext|>\n\n c  ", "<|endoftext|", "it<|endoftext|>'s"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: np.frombuffer(bytes(r.ids), "<u4").tolist() for r in token_pieces(table, f"{folder}/byte_bpe_50k.tiktoken").collect()}
+    assert got[0] == [64, 220, 50256, 275, 1]
+    assert got == {i: tokenizer.encode(t, add_special_tokens=False).ids + [1] for i, t in enumerate(texts)}
+
+
 def test_packs_hold_every_piece_once():
     for _ in range(100):
         histogram = {RNG.randint(1, 50): RNG.randint(1, 40) for _ in range(RNG.randint(1, 20))}
