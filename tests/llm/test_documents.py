@@ -205,10 +205,26 @@ def test_secrets_that_many_owners_hold_are_listed(spark):
 def test_license_notices(spark, docs, empty):
     texts = [prose(20) + " Released under the MIT license! " + prose(9), "This work is licensed under the GNU General Public License, version 2.", None, "", "MIT"]
     rows = license_matches(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert {(r.doc_id, r.license, r.first_word, round(r.containment, 2)) for r in rows} == {(0, "MIT", len(re.findall(r"\w+", texts[0].split("Released")[0])), 1.0), (1, "GPL-3.0", 0, 0.88)}
+    assert {(r.doc_id, r.license, r.first_word, round(r.containment, 2)) for r in rows} == {(0, "MIT", len(re.findall(r"\w+", texts[0].split("Released")[0])), 1.0), (1, "GPL-2.0", 0, 1.0)}
     assert license_matches(empty).count() == 0
 
 
+def test_near_equal_and_short_license_notices(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published "
+           "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    texts = {"Copyright 2020 Someone. All rights reserved.": {"All-Rights-Reserved"}, gnu.format("General", 2): {"GPL-2.0"}, gnu.format("General", 3): {"GPL-3.0"},
+             gnu.format("Lesser General", "2.1"): {"LGPL-2.1"}, gnu.format("Affero General", 3): {"AGPL-3.0"}, gnu.format("General", 1): set(),
+             gnu.format("General", 2) + " " + prose(50) + " " + gnu.format("General", 3): {"GPL-2.0", "GPL-3.0"},
+             "Licensed under CC BY-SA 4.0.": {"CC-BY-SA-4.0"}, "a Creative Commons Attribution 3.0 Unported License": {"CC-BY-3.0"},
+             "SPDX-License-Identifier: BSD-2-Clause": {"BSD-2-Clause"}, "all rights": set(),
+             "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that "
+             "the above copyright notice and this permission notice appear in all copies.": {"ISC"}}
+    found = defaultdict(set)
+    for r in license_matches(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        found[r.doc_id].add(r.license)
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_languages(spark, empty):
     sounds = {"xx": "aeiou", "yy": "öüßkz", "zz": "pqrst"}
     rows = [(i, " ".join("".join(RNG.choice(sounds[lang]) for _ in range(6)) for _ in range(RNG.randint(3, 200))), lang)
