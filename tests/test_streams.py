@@ -103,6 +103,14 @@ def test_ban_stream_equals_batch(spark, data_dir, scratch):
     assert spark.read.parquet(f"{out}/bans").count() > len(streamed) // 2
 
 
+def test_ban_stream_counts_failures_later_than_the_watermark(spark, data_dir, scratch):
+    src = f"{data_dir}/odd"
+    root = f"{scratch}/in"
+    split_table(src, "log_lines", root, 3)  # in stored order, which is days out of event order
+    streamed = spark_rows(logs.ssh_failure_bans_stream(spark, root, out=f"{scratch}/bans", max_files_per_trigger=1))
+    assert streamed == spark_rows(logs.ssh_failure_bans(spark, src))
+
+
 def test_metric_rollup_stream_over_several_files(spark, data_dir, scratch):
     src = f"{data_dir}/odd"
     root = f"{scratch}/in"
