@@ -8,7 +8,10 @@ read, finds its links. Trees hold distinct fingerprints only, so copies cost not
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import reduce
 from itertools import accumulate, combinations
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,9 @@ from pyspark.sql import types as T
 from opsframe.llm.components import components
 from opsframe.session import materialize
 
+#: Values that one tree may hold; more are divided first.
+TREE_VALUES = 20_000
+
 
 def simhash(text: str | None, shingle_words: int) -> int:
     """The signed 64-bit SimHash of a text's word shingles.
@@ -57,7 +63,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 class BKTree:
-    """Values keyed below each node by their Hamming distance to it. Values can be
+    """Unsigned values keyed below each node by their Hamming distance to it. Values can be
     taken out; branches without any left are no longer entered."""
 
     def __init__(self, values):
@@ -102,8 +108,23 @@ class BKTree:
         return taken
 
 
-def tree_links(values: list[int], radius: int) -> list[tuple[int, int]]:
-    """Links that connect exactly the values connected by steps of at most ``radius`` bits."""
+def tree_links(values: list[int], radius: int, most: int = TREE_VALUES) -> list[tuple[int, int]]:
+    """Links that connect exactly the distinct unsigned values connected by steps of at most ``radius`` bits.
+
+    More than ``most`` values are divided: the bits in which they differ form ``radius + 1`` blocks, and
+    values within the radius agree on one of them at least.
+    """
+    if len(values) > most:
+        varying = reduce(or_, (value ^ values[0] for value in values))
+        bits = [1 << i for i in range(varying.bit_length()) if varying >> i & 1]
+        links = []
+        for block in range(radius + 1):
+            mask, groups = sum(bits[block::radius + 1]), defaultdict(list)
+            for value in values:
+                groups[value & mask].append(value)
+            for group in groups.values():
+                links += tree_links(group, radius, most if mask else len(group)) if len(group) > 1 else []
+        return links
     if len(values) == 2:
         return [(values[0], values[1])] if (values[0] ^ values[1]).bit_count() <= radius else []
     tree, links = BKTree(values), []
@@ -145,9 +166,9 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
 def _links_of(prints: np.ndarray, bounds: np.ndarray, radius: int) -> pa.RecordBatch:
     links = []
     for i in np.nonzero(np.diff(bounds) > 1)[0]:
-        links += tree_links(prints[bounds[i]:bounds[i + 1]].tolist(), radius)
-    a, b = zip(*links) if links else ((), ())
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+        links += tree_links(prints[bounds[i]:bounds[i + 1]].view(np.uint64).tolist(), radius)
+    ends = np.array(links, np.uint64).reshape(-1, 2).view(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
