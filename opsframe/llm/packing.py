@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import base64
 import json
+import re
 from collections import defaultdict
-from functools import lru_cache
+from functools import cache, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -27,41 +28,57 @@ from opsframe.session import materialize
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: White space of this length can exhaust the stack of the pattern's matcher.
+LONG_SPACE = re.compile(r"\s{50000}")
+
+
 @lru_cache(maxsize=2)
-def _encoding(ranks: bytes, added: tuple[tuple[str, int], ...]):
+def _encoder(ranks: bytes, tokenizer: str):
+    """A function from a text to its ids.
+
+    The rank file's encoder is several times faster than the tokenizer of the same vocabulary, which is left the texts with very long white space.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
 
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=dict(added))
+    added = {token["content"]: token["id"] for token in json.loads(tokenizer)["added_tokens"]}
+    fast = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=added)
+    whole = cache(lambda: Tokenizer.from_str(tokenizer))
+
+    def encode(text: str) -> np.ndarray:
+        if LONG_SPACE.search(text):
+            return np.array(whole().encode(text, add_special_tokens=False).ids, "<u4")
+        return fast.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, end_id: int = 1) -> DataFrame:
     """Tokenise ``doc_id, text`` and cut each document into pieces of at most ``capacity`` ids.
 
     ``ranks_file`` is a byte-pair rank file (base64 token and rank per line), read
-    here and sent along with the tasks. The tokenizer's ``.json`` file beside it names the
-    added tokens, such as ``<|endoftext|>``, which have ids of their own in texts too. Every document ends with ``end_id``; a
+    here and sent along with the tasks, as is the tokenizer's ``.json`` file beside it. Added
+    tokens, such as ``<|endoftext|>``, have ids of their own in texts too. Every document ends with ``end_id``; a
     null or empty text is that id alone. One row per piece: ``doc_id``, ``start``
     (ids of the document before it), ``length``, ``doc_tokens`` (ids of the whole
     document) and ``ids`` (little-endian unsigned 32-bit ids). Repeated rows are
     packed as often as they occur; other columns are ignored.
     """
     ranks = Path(ranks_file).read_bytes()
-    added = tuple((token["content"], token["id"])
-                  for token in json.loads(Path(ranks_file).with_suffix(".json").read_text("utf-8"))["added_tokens"])
+    tokenizer = Path(ranks_file).with_suffix(".json").read_text("utf-8")
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("start", T.LongType()),
                            T.StructField("length", T.LongType()), T.StructField("doc_tokens", T.LongType()),
                            T.StructField("ids", T.BinaryType())])
 
     def cut(batches):
-        encoding, end = _encoding(ranks, added), np.array([end_id], "<u4")
+        encode, end = _encoder(ranks, tokenizer), np.array([end_id], "<u4")
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 rows, starts, lengths, totals, ids = [], [], [], [], []
                 for i, text in enumerate(part.column(1)):
-                    tokens = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                    tokens = np.concatenate([tokens.astype("<u4", copy=False), end])
+                    tokens = np.concatenate([encode(text.as_py() or ""), end])
                     for start in range(0, len(tokens), capacity):
                         piece = tokens[start:start + capacity]
                         rows.append(i)
