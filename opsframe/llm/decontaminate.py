@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from opsframe.session import materialize
+
 WORD = re.compile(r"\w+")
 #: Shingle sets of similarity 0.8 have fingerprints about 9 of 64 bits apart, with a
 #: standard deviation of about 3; unrelated ones about 32.
@@ -135,7 +137,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, shingle_words: int
     item_id, first_word, words, similarity`` for the window of the item's length
     that is most alike (the first of equals). Case and punctuation don't count. An item
     of fewer words than a shingle matches a text that is those words. Null and
-    empty texts match nothing. Repeated rows of documents are reported repeatedly.
+    empty texts match nothing. Repeated rows of documents are reported repeatedly. Items without an
+    id are found like others.
     """
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType),
                            T.StructField("item_id", benchmark.schema["item_id"].dataType),
@@ -156,10 +159,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, shingle_words: int
                     names=schema.names)
         return run
 
-    result = None
+    result = docs.sparkSession.createDataFrame([], schema)
     for part in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part).collect()
-        index = ItemIndex(sorted((r.item_id, r.text) for r in rows if r.item_id is not None), shingle_words)
-        found = docs.select("doc_id", "text").mapInArrow(search(index), schema)
-        result = found if result is None else result.unionByName(found)
+        index = ItemIndex(sorted(((r.item_id, r.text) for r in rows), key=lambda item: (item[0] is None, *item)), shingle_words)
+        # Stored, so that the next pass finds the driver's memory free.
+        result = result.unionByName(materialize(docs.select("doc_id", "text").mapInArrow(search(index), schema), "benchmark-matches"))
     return result

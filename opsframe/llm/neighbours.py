@@ -102,7 +102,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     Returns ``query_id, rank`` (from 1), ``vec_id, score``; ties go to the smaller ``vec_id``.
     Scores are exact cosines in double precision. Null and zero vectors and vectors with
     null or non-finite values take no part, nor do those of another length than the
-    most frequent one. Every code is compared with every query, in blocks of queries.
+    most frequent one. Rows with the id of a query are not its neighbours. Every code is compared with every query, in blocks of queries.
     """
     spark = vectors.sparkSession
     sizes = (vectors.where(usable(F.col("embedding"))).groupBy(F.size("embedding").alias("dims")).count()
@@ -129,7 +129,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
         block = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == part).select("vec_id", "embedding").toArrow()
         if block.num_rows:
             matrix = _matrix(block.column(1).combine_chunks(), dims)
-            found = found.unionByName(index.mapInArrow(search(block.column(0).to_numpy(), matrix), found.schema))
+            # Stored, so that the next pass finds the driver's memory free.
+            found = found.unionByName(materialize(index.mapInArrow(search(block.column(0).to_numpy(), matrix), found.schema), "nearest-vectors"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
