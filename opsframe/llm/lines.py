@@ -38,7 +38,7 @@ def without_boilerplate(docs: DataFrame, site: str = "site", ratio: float = 0.05
     """Drop boilerplate lines from pages with ``doc_id``, ``text`` and a column naming their site.
 
     The page with the smallest id that holds a line keeps it, so no line leaves the
-    corpus. Returns every input row with its columns, the new ``text``, and
+    corpus; lines that only pages without an id hold stay in all of them. Returns every input row with its columns, the new ``text``, and
     ``lines_removed``. Null texts stay null, and a null site is a site of its own. See
     ``boilerplate_lines`` for the rule.
     """
@@ -46,7 +46,7 @@ def without_boilerplate(docs: DataFrame, site: str = "site", ratio: float = 0.05
     found = boilerplate_lines(rows.select("doc_id", "site", "text"), ratio)
     # The stored list of a few lines per site is joined by broadcast below Spark's size limit.
     listed = rows.join(found.select(F.col("site").alias("known_site"), "lines"), F.col("site").eqNullSafe(F.col("known_site")), "left")
-    elsewhere = F.transform(F.filter("lines", lambda x: x.first_doc != F.col("doc_id")), lambda x: x.line)
+    elsewhere = F.transform(F.filter("lines", lambda x: ~F.coalesce(x.first_doc == F.col("doc_id"), x.first_doc.isNull())), lambda x: x.line)
     split = listed.select("row", F.split("text", "\n").alias("old"), F.coalesce(elsewhere, F.array().cast("array<bigint>")).alias("repeated"))
     kept = F.filter("old", lambda x: (F.trim(x) == "") | ~F.array_contains("repeated", line_hash(x)))
     cleaned = split.select("row", "old", F.when(F.size("repeated") == 0, F.col("old")).otherwise(kept).alias("kept"))
