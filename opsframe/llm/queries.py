@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.llm.decontaminate import benchmark_matches
+from opsframe.llm.infill import fill_in_middle, restored
 from opsframe.llm.language import fit, identify
 from opsframe.llm.licenses import license_matches
 from opsframe.llm.lines import without_boilerplate
+from opsframe.llm.negatives import hard_negatives
 from opsframe.llm.neighbours import nearest
 from opsframe.llm.packing import pack, token_pieces
+from opsframe.llm.pivots import near_vectors
 from opsframe.llm.repeats import without_repeats
 from opsframe.llm.secrets import BASE_KINDS, find_secrets
 from opsframe.llm.sharding import shard_by_size
@@ -80,9 +83,34 @@ def site_lines(spark: SparkSession, root: str) -> DataFrame:
     return without_boilerplate(documents(spark, root).select("doc_id", "source", "text"), "source")
 
 
+def embeddings(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/embeddings.parquet")
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 5 nearest vectors by cosine for every fiftieth vector id."""
-    return nearest(spark.read.parquet(f"{root}/embeddings.parquet"), F.col("vec_id") % 50 == 0, 5)
+    return nearest(embeddings(spark, root), F.col("vec_id") % 50 == 0, 5)
+
+
+def training_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every hundredth vector id and its 5 nearest vectors of the same label.
+
+    Every seventh vector gets a wrong label first, so that labels don't just repeat the clusters.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(embeddings(spark, root).withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of vectors linked by a cosine of 0.95 or more."""
+    return near_vectors(embeddings(spark, root), 0.95)
+
+
+def infill_examples(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as fill-in-the-middle examples, by the hashes of the output and of the text restored from it."""
+    return (fill_in_middle(documents(spark, root))
+            .select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256",
+                    F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256")))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -105,6 +133,10 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
-    """Documents without the 400-byte strings that also start elsewhere."""
+    """Documents without the 400-byte strings that also start elsewhere.
+
+    ``text`` is what stays, with a replacement character where a cut parts the bytes of one.
+    """
     return (without_repeats(documents(spark, root))
-            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                    F.make_valid_utf8(F.col("kept").cast("string")).alias("text")))

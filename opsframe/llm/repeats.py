@@ -29,6 +29,8 @@ ARRAY_BYTES = 250_000
 #: Bytes of different runs up to which an anchor is left to one suffix array.
 CROWD_BYTES = 1_000_000
 CHUNK_BYTES = 1 << 19
+#: Most runs whose copies are looked up apart from the others.
+FREQUENT_RUNS = 10_000
 
 
 def anchor_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -188,10 +190,15 @@ def settle(runs: DataFrame, place: list[str]) -> tuple[DataFrame, DataFrame]:
     Open are the runs of an anchor that has different ones, unless all of them recur: one
     ``place`` for each different run, with ``anchor`` and the anchor's ``starts_in_all``.
     """
-    distinct = materialize(runs.groupBy("anchor", "run").agg(F.count("*").alias("copies"), F.min(F.struct(*place)).alias("place")), "distinct-runs")
+    key = ["anchor", "run"]
+    distinct = materialize(runs.groupBy(*key).agg(F.count("*").alias("copies"), F.min(F.struct(*place)).alias("place")), "distinct-runs")
     mixed = (distinct.groupBy("anchor").agg(F.count("*").alias("runs"), F.min("copies").alias("least"), F.sum("place.starts").alias("starts_in_all"))
              .where("runs > 1 and least = 1"))
-    return (runs.join(distinct.where("copies > 1").select("anchor", "run"), ["anchor", "run"]),
+    # Each frequent run holds over 1 / FREQUENT_RUNS of all, so there are fewer than that, and no other key is hot.
+    often = F.col("copies") * FREQUENT_RUNS > runs.count()
+    frequent = F.broadcast(distinct.where(often).where("copies > 1").select(*key))
+    others = runs.join(frequent, key, "left_anti").join(distinct.where(~often).where("copies > 1").select(*key), key)
+    return (runs.join(frequent, key).unionByName(others),
             distinct.join(mixed, "anchor").select("place.*", "anchor", "runs", "starts_in_all"))
 
 

@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from opsframe.llm.components import components
@@ -18,7 +19,7 @@ from opsframe.llm.lines import without_boilerplate
 from opsframe.llm.packing import pack, plan_packs, token_pieces
 from opsframe.llm.secrets import find_secrets
 from opsframe.llm.sharding import schedule, shard_by_size
-from opsframe.llm.simhash import near_duplicates, simhash, tree_links
+from opsframe.llm.simhash import near_duplicates, near_links, tree_links
 
 RNG = random.Random(4)
 WORDS = ["".join(RNG.choice("abcdeéö") for _ in range(RNG.randint(1, 8))) for _ in range(300)]
@@ -65,14 +66,17 @@ def test_packing_round_trip(docs, empty):
     assert pack(token_pieces(empty, f"{folder}/byte_bpe_50k.tiktoken")).count() == 0
 
 
-def test_added_tokens_in_texts_have_their_own_ids(spark):
+def test_added_tokens_and_long_white_space(spark):
     from tokenizers import Tokenizer
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    texts = ["a <|endoftext|> b", "  <|endoftext|><|endoftext|>\n\n c  ", "<|endoftext|", "it<|endoftext|>'s"]
+    long_space = "a" + " " * 2_000_000 + "b", "\n" * 2_000_000, "é" + " " * 49_999 + "x", "\t" * 50_000 + "<|endoftext|> c"
+    texts = ["a <|endoftext|> b", *long_space, "  <|endoftext|><|endoftext|>\n\n c  ", "<|endoftext|", "it<|endoftext|>'s"]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: np.frombuffer(bytes(r.ids), "<u4").tolist() for r in token_pieces(table, f"{folder}/byte_bpe_50k.tiktoken").collect()}
+    got = defaultdict(list)
+    for r in token_pieces(table, f"{folder}/byte_bpe_50k.tiktoken").orderBy("doc_id", "start").collect():
+        got[r.doc_id] += np.frombuffer(bytes(r.ids), "<u4").tolist()
     assert got[0] == [64, 220, 50256, 275, 1]
     assert got == {i: tokenizer.encode(t, add_special_tokens=False).ids + [1] for i, t in enumerate(texts)}
 
@@ -119,8 +123,16 @@ def test_schedule_is_longest_first_to_the_least_loaded():
         assert sum(got) == sum(loads) and max(got) - min(got) <= max(sizes)
 
 
+def plain_simhash(text):
+    """The signed fingerprint of 4-word shingles, bit by bit."""
+    words = [w for w in re.split("[ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
+    hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 4]).encode(), 42) for i in range(max(1, len(words) - 3))] if words else []
+    value = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+    return value - 2**64 if value >> 63 else value
+
+
 def test_near_duplicates_equal_all_pairs(docs, empty):
-    prints = [simhash(t, 4) for t in TEXTS]
+    prints = [plain_simhash(t) for t in TEXTS]
     group = list(range(len(TEXTS)))
     for _ in TEXTS:
         group = [min(group[j] for j, b in enumerate(prints) if ((a ^ b) % 2**64).bit_count() <= 4) for a in prints]
@@ -130,14 +142,17 @@ def test_near_duplicates_equal_all_pairs(docs, empty):
 
 
 def test_tree_links_and_components(spark):
-    center = RNG.getrandbits(63)
-    values = sorted({center ^ sum(1 << b for b in RNG.sample(range(63), RNG.randint(0, 9))) for _ in range(150)})
+    center = RNG.getrandbits(64)
+    values = [center ^ sum(1 << b for b in RNG.sample(range(64), RNG.randint(0, 9))) for _ in range(150)]
+    values = sorted({v - 2**64 if v >> 63 else v for v in values})
     label = {v: v for v in values}
     for _ in values:
-        label = {v: min(label[w] for w in values if (v ^ w).bit_count() <= 4) for v in values}
-    links = spark.createDataFrame(tree_links(values, 4) + [(7, 7)], "a long, b long")
-    roots = {r.node: r.root for r in components(links).collect()}
-    assert {v: roots.get(v, v) for v in values} == label
+        label = {v: min(label[w] for w in values if ((v ^ w) % 2**64).bit_count() <= 4) for v in values}
+    whole, divided = ([[(e ^ 1 << 63) - (1 << 63) for e in link] for link in tree_links([v % 2**64 for v in values], 4, most)] for most in (1000, 5))
+    prints = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    for links in (spark.createDataFrame(whole + [[7, 7]], "a long, b long"), spark.createDataFrame(divided, "a long, b long"), near_links(prints, 4)):
+        roots = {r.node: r.root for r in components(links).collect()}
+        assert {v: roots.get(v, v) for v in values} == label
     path = spark.createDataFrame([(i, i + 1) for i in range(200)], "a long, b long")
     assert {r.root for r in components(path).collect()} == {0}
 
@@ -146,13 +161,16 @@ def test_benchmark_passages(spark, docs, empty):
     items = [(n, prose(n)) for n in (6, 14, 20, 45)] + [(100, "two words"), (101, None), (102, "")]
     item = dict(items)
     rows = [(0, prose(30) + " " + item[45].upper() + ", " + prose(9)), (1, item[20]), (2, item[14].rsplit(" ", 1)[0] + " zz " + prose(30)),
-            (3, "Two  words!"), (4, " ".join(item[45].split()[:20])), (5, None), (6, prose(50) + item[6])]
+            (3, "Two  words!"), (4, " ".join(item[45].split()[:20])), (5, None), (6, prose(50) + item[6]), (None, item[20])]
+    items.append((None, prose(12)))
+    rows.append((7, prose(5) + " " + items[-1][1]))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
     got = {(r.doc_id, r.item_id): round(r.similarity, 2) for r in found.collect()}
     assert got[0, 45] == got[1, 20] == got[3, 100] == 1.0
     assert got[2, 14] == 0.82
     assert not {d for d, _ in got} & {4, 5}
+    assert got[None, 20] == got[7, None] == 1.0
     assert benchmark_matches(empty, benchmark).count() == 0 == benchmark_matches(docs, benchmark.where("false")).count()
 
 
