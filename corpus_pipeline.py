@@ -7,7 +7,7 @@ stores every stage as Parquet, so a failure repeats one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.llm.decontaminate import benchmark_matches
@@ -18,11 +18,16 @@ from opsframe.llm.simhash import near_duplicates
 from opsframe.session import materialize
 
 
+def row_key() -> Column:
+    """Tells documents apart by id and text, as different texts may share an id or have none."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a language: no text or no letters. A missing ``lang`` is filled in."""
+    """Drop documents without a language: no text or no letters. ``lang`` becomes the predicted one, learned from all labels together."""
     predicted = docs.select(F.struct("*").alias("row"), identify(F.col("text"), fit(docs)).lang_pred.alias("predicted"))
     return predicted.where(F.col("predicted") != UNDETERMINED).select(
-        *[F.coalesce("row.lang", "predicted").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
+        *[F.col("predicted").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -32,21 +37,19 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and of repeated rows one.
-
-    Documents without an id can't be told apart and stay.
-    """
-    identified = docs.where("doc_id is not null")
-    kept = materialize(near_duplicates(identified, 4, 4).where("doc_id = component_id").select("doc_id"), "kept-documents")
-    # Both steps use one shuffle of the texts, by id.
-    first = identified.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return first.unionByName(docs.where("doc_id is null"))
+    """Keep the document with the smallest id of each group of near duplicates, and of repeated rows one."""
+    keyed = docs.withColumn("_key", row_key())
+    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), 4, 4)
+    kept = materialize(groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct(), "kept-documents")
+    # Both steps use one shuffle of the texts, by key.
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    found = benchmark_matches(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return docs.join(materialize(found.select("doc_id").distinct(), "contaminated"), "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("_key", row_key())
+    found = benchmark_matches(keyed.select(F.col("_key").alias("doc_id"), "text"), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return keyed.join(found.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(*docs.columns)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
