@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` treating null keys as equal; keeps the left key columns."""
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys])
@@ -55,7 +55,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket:
     wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*keys, "_bucket", *[fn[k](f"_t_{n}").over(wb).alias(f"_o_{n}")
                                               for n, (k, _) in aggregates.items()])
-    joined = _null_safe_join(local, carry, [*keys, "_bucket"])
+    joined = null_safe_join(local, carry, [*keys, "_bucket"])
     outs = {}
     for n, (k, _) in aggregates.items():
         if k == "sum":
@@ -83,7 +83,7 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], co
         F.max_by(F.struct(*[F.col(c) for c in columns]), F.struct(*[F.col(c) for c in order])).alias("_last"))
     wb = Window.partitionBy(*keys).orderBy("_bucket")
     carry = last.select(*keys, "_bucket", F.lag("_last").over(wb).alias("_carry"))
-    joined = _null_safe_join(local, carry, [*keys, "_bucket"])
+    joined = null_safe_join(local, carry, [*keys, "_bucket"])
     outs = {f"{prefix}{c}": F.when(F.col("_first"), F.col(f"_carry.{c}")).otherwise(F.col(f"_lag_{c}"))
             for c in columns}
     return joined.withColumns(outs).drop("_bucket", "_first", "_carry", *[f"_lag_{c}" for c in columns])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from opsframe.functions.times import hour_bucket
 from opsframe.session import materialize
-from opsframe.operators.ordered import _null_safe_join, previous_values, running, sequence_numbers
+from opsframe.operators.ordered import null_safe_join, previous_values, running, sequence_numbers
 
 _MICROS = 1_000_000
 
@@ -71,7 +71,7 @@ def _burst_ids(failures: DataFrame, keys: Sequence[str], ts: str, gap_us: int) -
     hours = hours.withColumn("_opens", (prev_last.isNull() | (F.col("_f") - prev_last > F.lit(gap_us))).cast("bigint"))
     hours = hours.withColumn("_before", F.coalesce(
         F.sum(F.col("_opens") + F.col("_n")).over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    joined = _null_safe_join(local, hours.select(*keys, "_bucket", "_opens", "_before"), [*keys, "_bucket"])
+    joined = null_safe_join(local, hours.select(*keys, "_bucket", "_opens", "_before"), [*keys, "_bucket"])
     return (joined.withColumn("_burst", F.col("_before") + F.col("_opens") + F.col("_local"))
             .drop("_us", "_bucket", "_gs", "_local", "_opens", "_before"))
 
@@ -126,7 +126,7 @@ def ban_chain(failures: DataFrame, keys: Sequence[str], find_us: int, ban_us: in
     k = max_retry - 1
     idx = sequence_numbers(failures, keys, [F.col("_t"), F.col("_tie")], _micros_hour(F.col("_t")), "_idx")
     back = idx.select(*keys, (F.col("_idx") + k).alias("_idx"), F.col("_t").alias("_s"))
-    cand = (_null_safe_join(idx, back, [*keys, "_idx"])
+    cand = (null_safe_join(idx, back, [*keys, "_idx"])
             .where(F.col("_t") - F.col("_s") <= F.lit(find_us))
             .select(*keys, "_idx", "_t", "_s", (F.col("_t") + F.lit(ban_us)).alias("_e")))
     cand = materialize(cand, "ban_candidates")
@@ -144,16 +144,16 @@ def ban_chain(failures: DataFrame, keys: Sequence[str], find_us: int, ban_us: in
     found = materialize(cand.groupBy(*keys).agg(F.min("_idx").alias("_idx")), "ban_chain")
     size = found.count()
     while True:
-        reached = _null_safe_join(found, jumps, [*keys, "_idx"]).select(*keys, F.col("_next").alias("_idx"))
+        reached = null_safe_join(found, jumps, [*keys, "_idx"]).select(*keys, F.col("_next").alias("_idx"))
         grown = materialize(found.unionByName(reached).distinct(), "ban_chain")
         grown_size = grown.count()
         if grown_size == size:
             break
         found, size = grown, grown_size
         twice = jumps.select(*keys, F.col("_idx").alias("_next"), F.col("_next").alias("_after"))
-        jumps = materialize(_null_safe_join(jumps, twice, [*keys, "_next"])
+        jumps = materialize(null_safe_join(jumps, twice, [*keys, "_next"])
                             .select(*keys, "_idx", F.col("_after").alias("_next")), "ban_jumps")
-    return _null_safe_join(found, cand.select(*keys, "_idx", "_t"), [*keys, "_idx"]) \
+    return null_safe_join(found, cand.select(*keys, "_idx", "_t"), [*keys, "_idx"]) \
         .select(*keys, F.col("_t").alias("_start_us"))
 
 
@@ -178,7 +178,7 @@ def failure_bans(failures: DataFrame, keys: Sequence[str], ts: str, max_retry: i
     tied = failures.select(*keys, ts).withColumn("_tie", F.monotonically_increasing_id())
     bursts = _burst_ids(tied, keys, ts, gap_us)
     sizes = bursts.groupBy(*keys, "_burst").agg(F.count(F.lit(1)).alias("_n"))
-    bursts = materialize(_null_safe_join(bursts, sizes, [*keys, "_burst"]), "ban_bursts")
+    bursts = materialize(null_safe_join(bursts, sizes, [*keys, "_burst"]), "ban_bursts")
     small = bursts.where(F.col("_n") <= max_burst)
     starts = (small.groupBy(*keys, "_burst")
               .agg(F.array_sort(F.collect_list(F.unix_micros(ts))).alias("_times"))
@@ -206,7 +206,7 @@ def health_state(checks: DataFrame, key: str, ts: str, tie: str, ok: Column, ret
     order = [F.col(ts), F.col(tie)]
     bucket = hour_bucket(ts)
     first = checks.groupBy(key).agg(F.min(ts).alias("_t0"))
-    c = _null_safe_join(checks.withColumn("_ok", ok.cast("boolean")), first, [key])
+    c = null_safe_join(checks.withColumn("_ok", ok.cast("boolean")), first, [key])
     # Successes so far; failures after the same number of successes form one streak.
     c = running(c, [key], order, bucket, {"_succ": ("sum", F.col("_ok").cast("bigint"))})
     in_grace = (F.col("_succ") == 0) & (
@@ -240,7 +240,7 @@ def incidents(events: DataFrame, key: str, ts: str, tie: str, good: Column, bad_
                  F.sum(F.col("_down").cast("bigint")).alias("down_probes")))
     recoveries = (marked.where(F.col("_good"))
                   .select(key, (F.col("_run") - 1).alias("_run"), F.col(ts).alias("recovered_at")))
-    return (_null_safe_join(runs, recoveries, [key, "_run"], "left")
+    return (null_safe_join(runs, recoveries, [key, "_run"], "left")
             .select(key, "started_at", "ended_at", "probes", "down_probes", "recovered_at"))
 
 

@@ -18,9 +18,10 @@ from opsframe.operators.sequences import failure_bans
 from opsframe.session import materialize, run_folder, use_utc
 from opsframe.sources.logs import LINES_PER_FILE, distinct_lines, label, labels_key, log_archive
 from opsframe.sources.tables import read_table
+from opsframe.sources.versions import read_version
+from opsframe.streaming.bans import read_bans, stream_failure_bans
 from opsframe.streaming.sources import stream_table
-from opsframe.streaming.telemetry import (SHIPPED_SCHEMA, latest_versions, stream_failure_bans, stream_line_counts,
-                                          stream_log_tail)
+from opsframe.streaming.telemetry import SHIPPED_SCHEMA, latest_versions, stream_line_counts, stream_log_tail
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -224,7 +225,7 @@ def log_ship(spark: SparkSession, root: str, out: str | None = None,
     out = out or run_folder(spark, "log_ship")
     stream_log_tail(stream_table(spark, root, "log_lines", max_files_per_trigger), f"{out}/lines",
                     f"{out}/_checkpoint")
-    return spark.read.schema(SHIPPED_SCHEMA).parquet(f"{out}/lines").select("host", "job", "path", "event_time", "line", "shipped_at")
+    return read_version(spark, f"{out}/lines", SHIPPED_SCHEMA).select("host", "job", "path", "event_time", "line", "shipped_at")
 
 
 LOG_SHIP_SQL = r"""
@@ -258,61 +259,21 @@ FROM log_lines GROUP BY ALL
 """
 
 
-def _late_addresses(spark: SparkSession, root: str, lateness: str) -> DataFrame:
-    """Addresses with a failure over ``lateness`` older than one in a file that came before or at the same time."""
-    rows = _lines(spark, root).where((F.col("path") == AUTH_LOG) & F.col("line").contains("Failed password for"))
-    failures = (rows.select(label("host").alias("host"), failed_login_ip("line").alias("ip"), rfc3339_time("line").alias("ts"),
-                            F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("came"))
-                .where(F.col("ip").isNotNull() & F.col("ts").isNotNull()))
-    files = failures.groupBy("file", "came").agg(F.max("ts").alias("newest"))
-    earlier = files.select(F.col("file").alias("_file"), F.col("came").alias("_came"), "newest")
-    passed = (files.select("file", "came").join(earlier, (F.col("_came") <= F.col("came")) & (F.col("_file") != F.col("file")))
-              .groupBy("file").agg(F.max("newest").alias("newest")))
-    # The stream's watermark is in whole milliseconds.
-    return materialize(failures.join(passed, "file").where(F.col("ts") <= F.col("newest") - F.expr(f"interval {lateness}") + F.expr("interval 1 second"))
-                       .select("host", "ip").distinct(), "late-addresses")
-
-
 def ssh_failure_bans_stream(spark: SparkSession, root: str, out: str | None = None,
-                            max_files_per_trigger: int | None = None, lateness: str = "12 hours") -> DataFrame:
-    """SSH ban intervals decided on the live log stream, with per-address state.
-
-    Bans are emitted as the event-time watermark passes their failures. At the
-    end of input, failures the watermark has not yet passed are decided by a
-    batch pass that starts at each address's last emitted ban end: counting
-    restarts there, so nothing earlier can change the outcome. The watermark drops
-    failures that arrive later than ``lateness``; their addresses are decided again from
-    all stored lines, and ``out`` may hold bans that this replaces.
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """SSH ban intervals decided on the live log stream: those in force after the last line.
+
+    Lines may be any time late; a ban that a late one changes is withdrawn and decided again.
     """
     use_utc(spark)
     out = out or run_folder(spark, "ssh_bans_stream")
     lines = stream_table(spark, root, "log_lines", max_files_per_trigger)
-    rows = lines.where((F.col("path") == AUTH_LOG) & F.col("line").contains("Failed password for"))
-    failures = (rows.select(label("host").alias("host"), failed_login_ip("line").alias("ip"),
-                            rfc3339_time("line").alias("ts"), "line", "shipped_at",
-                            labels_key("labels").alias("_labels_key"))
-                .where(F.col("ip").isNotNull() & F.col("ts").isNotNull())
-                .withWatermark("ts", lateness)
-                .dropDuplicatesWithinWatermark(["line", "shipped_at", "_labels_key"])
-                .select("host", "ip", "ts"))
-    stream_failure_bans(failures, ["host", "ip"], f"{out}/bans", f"{out}/_checkpoint", lateness=None)
-    late = _late_addresses(spark, root, lateness)
-    stored = ssh_failures(spark, root)
-    again = failure_bans(stored.join(late, ["host", "ip"], "left_semi"), ["host", "ip"], "ts")
-    emitted = spark.read.parquet(f"{out}/bans").join(late, ["host", "ip"], "left_anti")
-    # End of input: decide the failures still buffered, from each address's last ban end.
-    last_end = emitted.groupBy("host", "ip").agg((F.max("ban_start_us") + 600 * 1_000_000).alias("_from"))
-    tail = (stored.join(late, ["host", "ip"], "left_anti").join(last_end, ["host", "ip"], "left")
-            .where(F.col("_from").isNull() | (F.unix_micros("ts") >= F.col("_from"))).drop("_from"))
-    # Counting restarts at a ban end, so this pass repeats the stream's decisions
-    # from there on; bans already emitted are removed below.
-    tail_bans = failure_bans(tail, ["host", "ip"], "ts")
-    streamed = emitted.select("host", "ip", F.timestamp_micros("ban_start_us").alias("ban_start"),
-                              F.timestamp_micros(F.col("ban_start_us") + 600 * 1_000_000).alias("ban_end"),
-                              F.lit(3).alias("failures_in_window"))
-    return again.unionByName(streamed).unionByName(tail_bans.join(emitted.select("host", "ip", F.timestamp_micros("ban_start_us")
-                                                              .alias("ban_start")),
-                                               ["host", "ip", "ban_start"], "left_anti"))
+    failures = (lines.where((F.col("path") == AUTH_LOG) & F.col("line").contains("Failed password for"))
+                .select(label("host").alias("host"), failed_login_ip("line").alias("ip"), rfc3339_time("line").alias("ts"),
+                        "line", "shipped_at", labels_key("labels").alias("labels_key"))
+                .where(F.col("ip").isNotNull() & F.col("ts").isNotNull()))
+    stream_failure_bans(failures, ["host", "ip"], ["line", "shipped_at", "labels_key"], out, f"{out}/_checkpoint")
+    return read_bans(spark, out, "host string, ip string")
 
 
 # Accepted SSH login: method, user and source address.

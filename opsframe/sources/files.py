@@ -21,3 +21,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _status(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; none if it doesn't exist."""
+    fs, p = _status(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []

@@ -1,58 +1,59 @@
-"""Telemetry streams: log shipping, log volume, metric roll-ups and stateful
-SSH ban detection."""
+"""Telemetry streams: log shipping, log volume and metric roll-ups."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from opsframe.functions.logparse import event_time
 from opsframe.functions.times import utc_hour
-from opsframe.operators.sequences import ban_starts
 from opsframe.sources.logs import label, labels_key
 from opsframe.sources.files import path_exists
+from opsframe.sources.versions import ROWS_PER_FILE, latest_version, publish, read_version, write_parts
 from opsframe.streaming.intake import _write_batch, run_until_caught_up
 
-_MICROS = 1_000_000
+
+#: Columns of the table of shipped lines; it has a part for each day of shipping.
+SHIPPED_SCHEMA = ("host string, job string, path string, event_time timestamp, line string, shipped_at timestamp, "
+                  "content_0 bigint, content_1 bigint")
 
 
-def stream_log_tail(lines: DataFrame, out: str, checkpoint: str):
-    """Ship log lines into a Parquet table with ``host``, ``job`` and parsed ``event_time``.
+def stream_log_tail(lines: DataFrame, table: str, checkpoint: str, rows_per_file: int = ROWS_PER_FILE):
+    """Ship log lines into a versioned table with ``host``, ``job`` and parsed ``event_time``.
 
     A line shipped twice (equal in every column) is kept once, however late the
-    second copy comes. The table is partitioned by shipping day and job, so each
-    micro-batch looks for earlier copies only in the days it touches; a replayed
-    batch overwrites its own rows.
+    second copy comes: each micro-batch looks for earlier copies in the days it touches. It
+    writes one file per day, or more where a day has over ``rows_per_file`` new rows, and publishes
+    them together; a batch that is replayed after it was published adds nothing.
     """
     spark = lines.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        before = latest_version(spark, table)
+        if batch_id <= before.batch:
+            return
+        day = F.coalesce(F.date_format("shipped_at", "yyyy-MM-dd"), F.lit("unknown"))
+        sizes = {r.day: r["count"] for r in batch.groupBy(day.alias("day")).count().collect()}  # one row per day
+        if not sizes:
+            return
         content = [F.xxhash64(F.lit(seed), "path", "line", "shipped_at", labels_key("labels")) for seed in (0, 1)]
+        files = F.create_map(*[F.lit(x) for d, n in sizes.items() for x in (d, -(-n // rows_per_file))])
         rows = (batch.select(label("host").alias("host"), label("job").alias("job"), "path",
                              event_time("path", "line").alias("event_time"), "line", "shipped_at",
-                             *[c.alias(f"content_{i}") for i, c in enumerate(content)],
-                             F.date_format("shipped_at", "yyyy-MM-dd").alias("day"), label("job").alias("job_folder"))
-                .dropDuplicates(["content_0", "content_1"]))
-        if batch_id and path_exists(spark, out):
-            days = [r.day for r in batch.select(F.date_format("shipped_at", "yyyy-MM-dd").alias("day")).distinct().collect()]
-            earlier = spark.read.schema(SHIPPED_SCHEMA).parquet(out).where(
-                (F.col("batch_id") < batch_id) & F.col("day").isin(days))
-            rows = rows.join(earlier.select("content_0", "content_1"), ["content_0", "content_1"], "left_anti")
-        rows.write.mode("overwrite").partitionBy("day", "job_folder").parquet(f"{out}/batch_id={batch_id}")
+                             *[c.alias(f"content_{i}") for i, c in enumerate(content)], day.alias("day"))
+                .withColumn("_file", F.pmod("content_0", files[F.col("day")])))
+        if before.parts:
+            seen = read_version(spark, table, SHIPPED_SCHEMA, before, sizes).select("content_0", "content_1")
+            rows = rows.join(seen, ["content_0", "content_1"], "left_anti")
+        # Equal lines meet in the task that writes their file.
+        rows = rows.repartition("day", "_file").dropDuplicates(["day", "_file", "content_0", "content_1"])
+        publish(spark, table, before, [*before.parts, *write_parts(rows.drop("_file"), table)], batch_id)
 
     return run_until_caught_up(lines.writeStream.foreachBatch(process), checkpoint)
 
 
-#: The table of shipped lines; the last three columns are its partitions.
-SHIPPED_SCHEMA = ("host string, job string, path string, event_time timestamp, line string, shipped_at timestamp, "
-                  "content_0 bigint, content_1 bigint, batch_id bigint, day string, job_folder string")
-
-
 def stream_line_counts(lines: DataFrame, out: str, checkpoint: str):
     """Running count of lines per job, host and UTC hour of shipping.
 
@@ -99,71 +100,3 @@ def stream_metric_rollup(samples: DataFrame, out: str, checkpoint: str, series:
         _write_batch(batch, out, batch_id)
 
     return run_until_caught_up(rolled.writeStream.outputMode("update").foreachBatch(process), checkpoint)
-
-
-# -- stateful bans ---------------------------------------------------------------------
-
-BAN_STATE = T.StructType([
-    T.StructField("pending", T.ArrayType(T.LongType())),
-    T.StructField("counted", T.ArrayType(T.LongType())),
-    T.StructField("ban_end", T.LongType()),
-])
-
-
-def _ban_step(pending: list[int], counted: list[int], ban_end: int | None, decide_before: int | None,
-              find_us: int, ban_us: int, max_retry: int):
-    """Decide bans for pending failures older than ``decide_before`` (all if None)."""
-    pending = sorted(pending)
-    ready = [t for t in pending if decide_before is None or t < decide_before]
-    rest = pending[len(ready):]
-    starts, counted, ban_end = ban_starts(ready, find_us, ban_us, max_retry, ban_end, counted)
-    return starts, rest, counted, ban_end
-
-
-def stream_failure_bans(failures: DataFrame, keys: Sequence[str], out: str, checkpoint: str,
-                        max_retry: int = 3, find_seconds: int = 600, ban_seconds: int = 600,
-                        lateness: str | None = "12 hours"):
-    """Ban intervals on a live stream of failures ``(keys..., ts)``, state kept per key.
-
-    Failures are buffered in the key's state until the event-time watermark
-    (newest time minus ``lateness``) passes them, then decided in time order;
-    so rows arriving out of order within ``lateness`` give the same bans as a
-    sorted batch run. The state keeps the pending failures, the last counted
-    ones and the end of the current ban; it is dropped once nothing in it can
-    affect a future failure. An event-time timeout wakes keys that receive no
-    new rows. Each ban is written once to a Parquet table.
-    """
-    find_us, ban_us = find_seconds * _MICROS, ban_seconds * _MICROS
-    key_fields = [f for f in failures.schema.fields if f.name in keys]
-    out_schema = T.StructType([*key_fields, T.StructField("ban_start_us", T.LongType())])
-
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pending, counted, ban_end = [], [], None
-        if state.exists:
-            pending, counted, ban_end = state.get
-            pending, counted = list(pending or []), list(counted or [])
-        for pdf in pdfs:
-            pending.extend(int(v) for v in pdf["_us"].tolist())
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        starts, pending, counted, ban_end = _ban_step(pending, counted, ban_end, watermark_us,
-                                                      find_us, ban_us, max_retry)
-        horizon = watermark_us - find_us
-        counted = [t for t in counted if t >= horizon]
-        if pending or counted or (ban_end is not None and ban_end > watermark_us):
-            state.update((pending, counted, ban_end))
-            wake = min(pending) if pending else max(watermark_us, ban_end or 0, max(counted or [0]) + find_us)
-            state.setTimeoutTimestamp(max(wake // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        else:
-            state.remove()
-        if starts:
-            yield pd.DataFrame({**{k: [v] * len(starts) for k, v in zip(keys, key)},
-                                "ban_start_us": pd.Series(starts, dtype="int64")})
-
-    # Without ``lateness`` the input must already carry its event-time watermark on ``ts``.
-    prepared = failures.withColumn("_us", F.unix_micros("ts"))
-    if lateness is not None:
-        prepared = prepared.withWatermark("ts", lateness)
-    bans = prepared.groupBy(*keys).applyInPandasWithState(
-        fn, out_schema, BAN_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return run_until_caught_up(bans.writeStream.outputMode("append").format("parquet").option("path", out),
-                               checkpoint)

@@ -4,9 +4,15 @@ micro-batch changes nothing."""
 
 import glob
 import os
+from datetime import datetime, timedelta
+
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from opsframe.plans import intake, logs, telemetry
+from opsframe.sources.versions import Version, compact, files_per_day, latest_version, publish, read_version, write_parts
+from opsframe.streaming.bans import read_bans, read_changes, stream_failure_bans
 from tests.compare import assert_same, duck, spark_rows
 
 
@@ -92,23 +98,14 @@ def test_log_streams_over_several_files(spark, data_dir, scratch):
         assert_same(logs.log_ship(spark, root, out=f"{scratch}/ship", max_files_per_trigger=1), con, logs.LOG_SHIP_SQL)
 
 
-def test_ban_stream_equals_batch(spark, data_dir, scratch):
+def test_ban_stream_equals_batch_in_any_order(spark, data_dir, scratch):
     src = f"{data_dir}/odd"
-    root = f"{scratch}/in"
-    split_table(src, "log_lines", root, 6, "shipped_at")
-    out = f"{scratch}/bans"
-    streamed = spark_rows(logs.ssh_failure_bans_stream(spark, root, out=out, max_files_per_trigger=1))
-    assert streamed == spark_rows(logs.ssh_failure_bans(spark, src))
-    # Most bans were decided by the stream itself, not by the end-of-input pass.
-    assert spark.read.parquet(f"{out}/bans").count() > len(streamed) // 2
-
-
-def test_ban_stream_counts_failures_later_than_the_watermark(spark, data_dir, scratch):
-    src = f"{data_dir}/odd"
-    root = f"{scratch}/in"
-    split_table(src, "log_lines", root, 3)  # in stored order, which is days out of event order
-    streamed = spark_rows(logs.ssh_failure_bans_stream(spark, root, out=f"{scratch}/bans", max_files_per_trigger=1))
-    assert streamed == spark_rows(logs.ssh_failure_bans(spark, src))
+    expected = spark_rows(logs.ssh_failure_bans(spark, src))
+    # By time of shipping, and in stored order, which is days out of event order.
+    for name, order in {"shipped": "shipped_at", "stored": None}.items():
+        root = f"{scratch}/{name}"
+        split_table(src, "log_lines", root, 4, order)
+        assert spark_rows(logs.ssh_failure_bans_stream(spark, root, out=f"{root}-bans", max_files_per_trigger=1)) == expected
 
 
 def test_metric_rollup_stream_over_several_files(spark, data_dir, scratch):
@@ -131,5 +128,63 @@ def test_ban_stream_restart_emits_each_ban_once(spark, data_dir, scratch):
     write_rest([3, 4, 5])
     final = spark_rows(logs.ssh_failure_bans_stream(spark, root, out=out, max_files_per_trigger=1))
     assert final == spark_rows(logs.ssh_failure_bans(spark, src))
-    emitted = spark.read.parquet(f"{out}/bans")
-    assert emitted.count() == emitted.dropDuplicates().count()
+    changes = read_changes(spark, out, "host string, ip string")
+    assert changes.groupBy("host", "ip", "ban_start", "issued").count().where("count > 1").isEmpty()
+    # A batch replayed after a crash changes nothing.
+    _undo_last_commit(f"{out}/_checkpoint")
+    assert spark_rows(logs.ssh_failure_bans_stream(spark, root, out=out, max_files_per_trigger=1)) == final
+
+
+def test_late_failures_withdraw_bans(spark, scratch):
+    """Made-up failures in minutes; each batch is one file."""
+    def arrive(n, minutes):
+        rows = [("h", "10.0.0.1", datetime(2026, 6, 1) + timedelta(minutes=m), f"{n}-{i}") for i, m in enumerate(minutes)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/in")
+        stream_failure_bans(stream, ["host", "ip"], ["line"], f"{scratch}/out", f"{scratch}/checkpoint")
+        bans = read_bans(spark, f"{scratch}/out", "host string, ip string")
+        return sorted((r.ban_start - datetime(2026, 6, 1)).total_seconds() / 60 for r in bans.collect())
+
+    schema = "host string, ip string, ts timestamp, line string"
+    assert arrive(0, [10, 11, 12, 30, 31, 32]) == [12, 32]
+    assert arrive(1, [9]) == [11, 32]  # the first ban begins earlier
+    assert arrive(2, [15]) == [11, 32]  # during a ban
+    assert arrive(3, [24, 25, 26]) == [11, 26]  # a ban that covers the second one
+    assert arrive(4, [3000]) == [11, 26]
+    issued = read_changes(spark, f"{scratch}/out", "host string, ip string").groupBy("issued").count().collect()
+    assert {r.issued: r["count"] for r in issued} == {True: 4, False: 2}
+
+
+def test_versioned_table(spark, scratch):
+    """Made-up rows in two days and many small files."""
+    schema, table = "n long", f"{scratch}/table"
+    rows = spark.range(0, 100, numPartitions=10).select(F.col("id").alias("n"), F.concat(F.lit("2026-06-0"), F.col("id") % 2 + 1).alias("day"))
+    assert latest_version(spark, table) == Version() and read_version(spark, table, schema).count() == 0
+    assert compact(spark, table, schema).count() == 0
+    publish(spark, table, Version(), write_parts(rows.unionAll(rows.where("n < 10")), table))
+    first = latest_version(spark, table)
+    write_parts(rows, table)  # a writer that stopped before it published
+    values = sorted(r.n for r in read_version(spark, table, schema).collect())
+    assert values == sorted([*range(100), *range(10)])
+    report = compact(spark, table, schema).orderBy("day").collect()
+    assert [(str(r.day), r.lines, r.files_after) for r in report] == [("2026-06-01", 55, 1), ("2026-06-02", 55, 1)]
+    assert all(r.files_before > 5 for r in report)
+    merged = latest_version(spark, table)
+    assert merged.number > first.number and sorted(r.n for r in read_version(spark, table, schema).collect()) == values
+    assert sorted(r.n for r in read_version(spark, table, schema, first).collect()) == values  # older readers go on
+    assert {(r.files_before, r.files_after) for r in compact(spark, table, schema).collect()} == {(1, 1)}
+    assert latest_version(spark, table) == merged
+    with pytest.raises(RuntimeError):
+        publish(spark, table, first, first.parts)
+    # A version without its success marker was never finished.
+    os.makedirs(f"{table}/versions/{merged.number + 1:012d}")
+    assert latest_version(spark, table) == merged
+
+
+def test_shipping_writes_few_files(spark, data_dir, scratch):
+    root = f"{scratch}/in"
+    split_table(f"{data_dir}/odd", "log_lines", root, 3, "shipped_at")
+    logs.log_ship(spark, root, out=f"{scratch}/ship", max_files_per_trigger=1)
+    version = latest_version(spark, f"{scratch}/ship/lines")
+    files = files_per_day(spark, f"{scratch}/ship/lines", version).agg(F.sum("files")).first()[0]
+    assert files == len(version.parts) <= 40
