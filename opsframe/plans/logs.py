@@ -272,8 +272,8 @@ def ssh_failure_bans_stream(spark: SparkSession, root: str, out: str | None = No
                 .select(label("host").alias("host"), failed_login_ip("line").alias("ip"), rfc3339_time("line").alias("ts"),
                         "line", "shipped_at", labels_key("labels").alias("labels_key"))
                 .where(F.col("ip").isNotNull() & F.col("ts").isNotNull()))
-    stream_failure_bans(failures, ["host", "ip"], ["line", "shipped_at", "labels_key"], out, f"{out}/_checkpoint")
-    return read_bans(spark, out, "host string, ip string")
+    stream_failure_bans(failures, ["host", "ip"], ["line", "shipped_at", "labels_key"], f"{out}/bans", f"{out}/_checkpoint")
+    return read_bans(spark, f"{out}/bans", "host string, ip string")
 
 
 # Accepted SSH login: method, user and source address.

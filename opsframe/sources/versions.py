@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.sources.files import child_names, path_exists
@@ -75,6 +75,37 @@ def write_parts(rows: DataFrame, table: str) -> list[tuple[str, str]]:
     return [(name.removeprefix("day="), f"{write}/{name}") for name in names]
 
 
+def schema_text(df: DataFrame, names: Collection[str] | None = None) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema if names is None or f.name in names)
+
+
+def write_new(rows: DataFrame, table: str, before: Version, rows_per_file: int = ROWS_PER_FILE) -> list[tuple[str, str]]:
+    """Store as new parts the rows that version ``before`` doesn't hold, each once.
+
+    ``rows`` has a ``day`` and the ``identity`` of each row, a struct of hashes; only its own days are searched.
+    A day gets one file, or more if it has over ``rows_per_file`` rows.
+    """
+    sizes = {r.day: r["count"] for r in rows.groupBy("day").count().collect()}  # one row per day
+    if not sizes:
+        return []
+    if before.parts:
+        seen = read_version(rows.sparkSession, table, schema_text(rows, ["identity"]), before, sizes).select("identity")
+        rows = rows.join(seen, "identity", "left_anti")
+    files = F.create_map(*[F.lit(x) for day, count in sizes.items() for x in (day, -(-count // rows_per_file))])
+    # Equal rows meet in the task that writes their file.
+    spread = rows.withColumn("_file", F.pmod(F.xxhash64("identity"), files[F.col("day")])).repartition("day", "_file")
+    return write_parts(spread.dropDuplicates(["day", "_file", "identity"]).drop("_file"), table)
+
+
+def identity(*columns) -> Column:
+    """128 bits of hashes that tell rows apart by these columns."""
+    return F.struct(F.xxhash64(F.lit(0), *columns).alias("a"), F.xxhash64(F.lit(1), *columns).alias("b")).alias("identity")
+
+
+def day_of(time: str) -> Column:
+    return F.coalesce(F.date_format(time, "yyyy-MM-dd"), F.lit("unknown")).alias("day")
+
+
 def files_per_day(spark: SparkSession, table: str, version: Version) -> DataFrame:
     """``day, files, small, bytes``: the number of data files, of small ones, and their size."""
     listed = spark.createDataFrame(version.parts, "day string, folder string")

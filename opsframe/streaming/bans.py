@@ -17,16 +17,12 @@ from pyspark.sql import functions as F
 from opsframe.operators.ordered import null_safe_join
 from opsframe.operators.sequences import failure_bans
 from opsframe.session import materialize
-from opsframe.sources.versions import Version, latest_version, publish, read_version, write_parts
+from opsframe.sources.versions import Version, day_of, identity, latest_version, publish, read_version, schema_text, write_new, write_parts
 from opsframe.streaming.intake import run_until_caught_up
 
 _MICROS = 1_000_000
 
 
-def _fields(df: DataFrame, names: Sequence[str]) -> str:
-    return ", ".join(f"{name} {df.schema[name].dataType.simpleString()}" for name in names)
-
-
 def _since(version: Version, micros: int) -> list[str]:
     """The days of a version that can hold times from ``micros`` on."""
     first = (datetime(1970, 1, 1) + timedelta(microseconds=micros)).strftime("%Y-%m-%d")
@@ -39,67 +35,61 @@ def current_bans(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return newest.where("issued").select(*keys, "ban_start")
 
 
-def stream_failure_bans(failures: DataFrame, keys: Sequence[str], identity: Sequence[str], out: str, checkpoint: str,
+def stream_failure_bans(failures: DataFrame, keys: Sequence[str], known_by: Sequence[str], bans: str, checkpoint: str,
                         max_retry: int = 3, find_seconds: int = 600, ban_seconds: int = 600):
     """Decide bans by the rule of ``failure_bans`` while failures ``keys..., ts`` stream in.
 
-    Failures equal in ``identity`` (further columns) and ``ts`` are one failure read twice. ``<out>/bans`` gets
+    Failures equal in ``known_by`` (further columns) and ``ts`` are one failure read twice. The table ``bans`` gets
     each ban once as it is issued and, should a late failure change it, once as it is withdrawn; ``read_bans`` gives those in
     force. These equal a batch run over the same failures, in whatever order and batches they came. A batch that is replayed after
     a crash changes nothing that it had already stored.
     """
-    spark = failures.sparkSession
-    stored_table, bans_table = f"{out}/failures", f"{out}/bans"
+    spark, stored_table = failures.sparkSession, f"{checkpoint}/failures"
     look_back = (find_seconds + ban_seconds) * _MICROS
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        stored, decided = latest_version(spark, stored_table), latest_version(spark, bans_table)
+        stored, decided = latest_version(spark, stored_table), latest_version(spark, bans)
         if batch_id <= stored.batch:
             return
-        day = F.date_format("ts", "yyyy-MM-dd")
-        content = [F.xxhash64(F.lit(seed), "ts", *identity).alias(f"content_{seed}") for seed in (0, 1)]
-        fresh = batch.select(*keys, "ts", *content, day.alias("day")).dropDuplicates(["content_0", "content_1"])
-        schema = _fields(fresh, [*keys, "ts", "content_0", "content_1"])
-        if stored.parts:
-            days = [r.day for r in batch.select(day.alias("day")).distinct().collect()]
-            seen = read_version(spark, stored_table, schema, stored, days).select("content_0", "content_1")
-            fresh = fresh.join(seen, ["content_0", "content_1"], "left_anti")
-        new = Version(parts=tuple(write_parts(fresh.repartition("day"), stored_table)))
+        rows = batch.select(*keys, "ts", identity("ts", *known_by), day_of("ts"))
+        new = Version(parts=tuple(write_new(rows, stored_table, stored)))
+        if not new.parts:
+            return
         known = Version(parts=stored.parts + new.parts)
-        if new.parts and batch_id > decided.batch:
-            publish(spark, bans_table, decided, [*decided.parts, *decide(new, known, decided, schema, batch_id)], batch_id)
-        if new.parts:
-            publish(spark, stored_table, stored, known.parts, batch_id)
+        if batch_id > decided.batch:
+            changes = decide(new, known, decided, schema_text(rows, [*keys, "ts"]), batch_id)
+            publish(spark, bans, decided, [*decided.parts, *changes], batch_id)
+        publish(spark, stored_table, stored, known.parts, batch_id)
 
     def decide(new: Version, known: Version, decided: Version, schema: str, batch_id: int) -> list[tuple[str, str]]:
         first = materialize(read_version(spark, stored_table, schema, new).groupBy(*keys).agg(F.min(F.unix_micros("ts")).alias("_first")), "changed-keys")
         oldest = first.agg(F.min("_first")).first()[0]
-        changes = read_version(spark, bans_table, f"{_fields(first, keys)}, ban_start timestamp, issued boolean, batch long",
+        changes = read_version(spark, bans, f"{schema_text(first, keys)}, ban_start timestamp, issued boolean, batch long",
                                decided, _since(decided, oldest - look_back))
-        bans = materialize(null_safe_join(current_bans(changes, keys), first, keys)
+        earlier = materialize(null_safe_join(current_bans(changes, keys), first, keys)
                            .withColumn("_start", F.unix_micros("ban_start")).where(F.col("_start") >= F.col("_first") - look_back), "known-bans")
-        ends = bans.where("_start < _first").groupBy(*keys).agg((F.max("_start") + ban_seconds * _MICROS).alias("_end"))
+        ends = earlier.where("_start < _first").groupBy(*keys).agg((F.max("_start") + ban_seconds * _MICROS).alias("_end"))
         restart = (null_safe_join(first, ends, keys, "left")
                    .select(*keys, F.greatest(F.col("_first") - find_seconds * _MICROS, "_end").alias("_from")))
         again = null_safe_join(read_version(spark, stored_table, schema, known, _since(known, oldest - look_back)).select(*keys, "ts"), restart, keys)
         found = failure_bans(again.where(F.unix_micros("ts") >= F.col("_from")), keys, "ts", max_retry, find_seconds, ban_seconds)
         both = (found.select(*keys, "ban_start", F.lit(1).alias("_new"))
-                .unionByName(bans.where("_start >= _first").select(*keys, "ban_start", F.lit(-1).alias("_new"))))
+                .unionByName(earlier.where("_start >= _first").select(*keys, "ban_start", F.lit(-1).alias("_new"))))
         changed = both.groupBy(*keys, "ban_start").agg(F.sum("_new").alias("_new")).where("_new <> 0")
         return write_parts(changed.select(*keys, "ban_start", (F.col("_new") > 0).alias("issued"), F.lit(batch_id).cast("long").alias("batch"),
-                                          F.date_format("ban_start", "yyyy-MM-dd").alias("day")).repartition("day"), bans_table)
+                                          day_of("ban_start")).repartition("day"), bans)
 
     return run_until_caught_up(failures.writeStream.foreachBatch(process), checkpoint)
 
 
-def read_changes(spark: SparkSession, out: str, keys: str) -> DataFrame:
+def read_changes(spark: SparkSession, bans: str, keys: str) -> DataFrame:
     """Every ban as it was ``issued`` or withdrawn, with its ``batch``; ``keys`` declares the key columns."""
-    return read_version(spark, f"{out}/bans", f"{keys}, ban_start timestamp, issued boolean, batch long")
+    return read_version(spark, bans, f"{keys}, ban_start timestamp, issued boolean, batch long")
 
 
-def read_bans(spark: SparkSession, out: str, keys: str, ban_seconds: int = 600, max_retry: int = 3) -> DataFrame:
+def read_bans(spark: SparkSession, bans: str, keys: str, ban_seconds: int = 600, max_retry: int = 3) -> DataFrame:
     """The bans in force, with the columns of ``failure_bans``."""
     names = [field.split()[0] for field in keys.split(", ")]
-    return (current_bans(read_changes(spark, out, keys), names)
+    return (current_bans(read_changes(spark, bans, keys), names)
             .select(*names, "ban_start", F.timestamp_micros(F.unix_micros("ban_start") + ban_seconds * _MICROS).alias("ban_end"),
                     F.lit(max_retry).cast("int").alias("failures_in_window")))

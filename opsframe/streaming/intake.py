@@ -1,10 +1,9 @@
 """Form intake as a stream: new rows, permanent per-email deduplication, and the
 ledger plus message outbox of the intake workflow.
 
-Per-key "seen" state lives in tables partitioned by micro-batch id. A batch
-reads only the partitions of earlier batches and overwrites its own, so a
-batch replayed after a crash reproduces the same rows instead of adding copies
-or finding its own keys already seen.
+The keys seen so far are the state of the stream's checkpoint, which a batch that is
+replayed after a crash finds as it was. It overwrites its own partition of
+the output, so it reproduces the same rows instead of adding copies.
 """
 
 from __future__ import annotations
@@ -15,15 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from opsframe.functions.text import render_template
 from opsframe.operators.constraints import assign_ids
-from opsframe.operators.edits import first_per_key
-from opsframe.sources.files import path_exists
-
-
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id``, or None before the first write."""
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -46,28 +36,28 @@ def stream_new_rows(stream: DataFrame, key: str, out: str, checkpoint: str) -> S
                                checkpoint)
 
 
-def new_keys(batch: DataFrame, earlier: DataFrame | None, key: str, order: str) -> DataFrame:
-    """Rows of a batch whose key was not seen before: first row per key by ``order``.
+def first_arrivals(stream: DataFrame, key: str, order: str) -> DataFrame:
+    """The stream with its state: for each non-null key the first row by ``order``, and the batches that saw it first and last.
 
-    The stored keys are probed with the batch's keys (a semi join whose build
-    side is the small batch), so a large history is scanned but never shuffled.
+    Spark's state store finds a batch's keys without reading the others, so a batch costs the same however
+    many keys were ever seen. All rows of a batch have the same time, which a replay repeats.
     """
-    first = first_per_key(batch.where(F.col(key).isNotNull()), [key], order)
-    if earlier is None:
-        return first
-    seen = earlier.select(key).join(first.select(key), key, "left_semi")
-    return first.join(seen, key, "left_anti")
+    return (stream.where(F.col(key).isNotNull()).select(key, order, F.struct("*").alias("row"), F.current_timestamp().alias("at"))
+            .groupBy(key).agg(F.min_by("row", order).alias("row"), F.min("at").alias("first_seen"), F.max("at").alias("last_seen")))
+
+
+def new_keys(batch: DataFrame) -> DataFrame:
+    """Rows of those keys in a batch of ``first_arrivals`` that no batch before it had."""
+    return batch.where("first_seen = last_seen").select("row.*")
 
 
 def stream_dedup(stream: DataFrame, key: str, order: str, out: str, checkpoint: str) -> StreamingQuery:
     """Pass each key once, forever: ``(key, first_<order>)`` per new key, no expiry."""
-    spark = stream.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_keys(batch, _earlier(spark, out, batch_id), key, order)
-        _write_batch(fresh.select(key, F.col(order).alias(f"first_{order}")), out, batch_id)
+        _write_batch(new_keys(batch).select(key, F.col(order).alias(f"first_{order}")), out, batch_id)
 
-    return run_until_caught_up(stream.writeStream.foreachBatch(process), checkpoint)
+    return run_until_caught_up(first_arrivals(stream.select(key, order), key, order).writeStream.outputMode("update").foreachBatch(process), checkpoint)
 
 
 # Notification text of the intake workflow: one line per field, times in UTC.
@@ -98,12 +88,9 @@ def stream_intake(stream: DataFrame, ledger: str, outbox: str, checkpoint: str,
     spark = stream.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        earlier = _earlier(spark, ledger, batch_id)
-        fresh = new_keys(batch, earlier, key, order)
-        # Highest id per batch lives in a one-row-per-batch table, not in the ledger scan.
-        marks = _earlier(spark, f"{ledger}_ids", batch_id)
-        base = (marks.agg(F.max("last_id")).first()[0] if marks is not None else None) or 0
-        numbered = assign_ids(fresh, [order], "id", start=base + 1)
+        # Every batch notes the last id, for the next one.
+        base = spark.read.parquet(f"{ledger}_ids/batch_id={batch_id - 1}").first()[0] if batch_id else 0
+        numbered = assign_ids(new_keys(batch), [order], "id", start=base + 1)
         _write_batch(numbered.select(key, render_template(template).alias("message")), outbox, batch_id)
         record = numbered.select("id", key, "name", "request_type", "priority",
                                  F.lit("sent").alias("status"), F.current_timestamp().alias("created_at"),
@@ -112,4 +99,5 @@ def stream_intake(stream: DataFrame, ledger: str, outbox: str, checkpoint: str,
         last = spark.read.parquet(f"{ledger}/batch_id={batch_id}").agg(F.max("id").alias("last_id"))
         _write_batch(last.select(F.coalesce("last_id", F.lit(base)).alias("last_id")), f"{ledger}_ids", batch_id)
 
-    return run_until_caught_up(stream.writeStream.foreachBatch(process), checkpoint)
+    arrivals = first_arrivals(stream, key, order)
+    return run_until_caught_up(arrivals.writeStream.outputMode("update").foreachBatch(process), checkpoint)

@@ -9,24 +9,22 @@ from pyspark.sql import functions as F
 
 from opsframe.functions.logparse import event_time
 from opsframe.functions.times import utc_hour
+from opsframe.operators.ordered import null_safe_join
 from opsframe.sources.logs import label, labels_key
 from opsframe.sources.files import path_exists
-from opsframe.sources.versions import ROWS_PER_FILE, latest_version, publish, read_version, write_parts
+from opsframe.sources.versions import ROWS_PER_FILE, Version, day_of, identity, latest_version, publish, read_version, schema_text, write_new
 from opsframe.streaming.intake import _write_batch, run_until_caught_up
 
 
 #: Columns of the table of shipped lines; it has a part for each day of shipping.
-SHIPPED_SCHEMA = ("host string, job string, path string, event_time timestamp, line string, shipped_at timestamp, "
-                  "content_0 bigint, content_1 bigint")
+SHIPPED_SCHEMA = "host string, job string, path string, event_time timestamp, line string, shipped_at timestamp"
 
 
 def stream_log_tail(lines: DataFrame, table: str, checkpoint: str, rows_per_file: int = ROWS_PER_FILE):
     """Ship log lines into a versioned table with ``host``, ``job`` and parsed ``event_time``.
 
     A line shipped twice (equal in every column) is kept once, however late the
-    second copy comes: each micro-batch looks for earlier copies in the days it touches. It
-    writes one file per day, or more where a day has over ``rows_per_file`` new rows, and publishes
-    them together; a batch that is replayed after it was published adds nothing.
+    second copy comes. Each micro-batch is published as a whole; one that is replayed after that adds nothing.
     """
     spark = lines.sparkSession
 
@@ -34,22 +32,11 @@ def stream_log_tail(lines: DataFrame, table: str, checkpoint: str, rows_per_file
         before = latest_version(spark, table)
         if batch_id <= before.batch:
             return
-        day = F.coalesce(F.date_format("shipped_at", "yyyy-MM-dd"), F.lit("unknown"))
-        sizes = {r.day: r["count"] for r in batch.groupBy(day.alias("day")).count().collect()}  # one row per day
-        if not sizes:
-            return
-        content = [F.xxhash64(F.lit(seed), "path", "line", "shipped_at", labels_key("labels")) for seed in (0, 1)]
-        files = F.create_map(*[F.lit(x) for d, n in sizes.items() for x in (d, -(-n // rows_per_file))])
-        rows = (batch.select(label("host").alias("host"), label("job").alias("job"), "path",
-                             event_time("path", "line").alias("event_time"), "line", "shipped_at",
-                             *[c.alias(f"content_{i}") for i, c in enumerate(content)], day.alias("day"))
-                .withColumn("_file", F.pmod("content_0", files[F.col("day")])))
-        if before.parts:
-            seen = read_version(spark, table, SHIPPED_SCHEMA, before, sizes).select("content_0", "content_1")
-            rows = rows.join(seen, ["content_0", "content_1"], "left_anti")
-        # Equal lines meet in the task that writes their file.
-        rows = rows.repartition("day", "_file").dropDuplicates(["day", "_file", "content_0", "content_1"])
-        publish(spark, table, before, [*before.parts, *write_parts(rows.drop("_file"), table)], batch_id)
+        rows = batch.select(label("host").alias("host"), label("job").alias("job"), "path", event_time("path", "line").alias("event_time"),
+                            "line", "shipped_at", identity("path", "line", "shipped_at", labels_key("labels")), day_of("shipped_at"))
+        new = write_new(rows, table, before, rows_per_file)
+        if new:
+            publish(spark, table, before, [*before.parts, *new], batch_id)
 
     return run_until_caught_up(lines.writeStream.foreachBatch(process), checkpoint)
 
@@ -83,20 +70,30 @@ def latest_versions(spark: SparkSession, path: str, keys: Sequence[str], value_c
 def stream_metric_rollup(samples: DataFrame, out: str, checkpoint: str, series: Sequence[str]):
     """Count, min, mean and max per series and UTC hour, as running values.
 
-    An hour's samples stay in the stream's state, so repeats count once and a
-    sample that comes days late corrects its hour. Each micro-batch writes the hours
-    it changed into its own partition; :func:`latest_versions` gives the current ones.
+    The stream keeps its samples in a table by day, where repeats are dropped. Each micro-batch reads back the days of its new
+    samples, computes their hours anew, and writes these into its own partition; :func:`latest_versions` gives the current ones.
+    So a sample counts however late it comes, and neither memory nor the cost of a batch grows with the stream's age.
     """
-    clean = samples.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    seen = clean.groupBy(*series, utc_hour("ts").alias("window_start")).agg(
-        F.array_sort(F.collect_set(F.struct("ts", "value"))).alias("seen"))
-    values = F.transform("seen", lambda s: s.value)
-    total = F.aggregate(values, F.lit(0.0), lambda a, v: a + v)
-    rolled = seen.select(*series, "window_start", F.size("seen").cast("bigint").alias("samples"),
-                         F.array_min(values).alias("min_value"), (total / F.size("seen")).alias("avg_value"),
-                         F.array_max(values).alias("max_value"))
+    spark, stored = samples.sparkSession, f"{checkpoint}/samples"
+    hour = utc_hour("ts").alias("window_start")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, out, batch_id)
-
-    return run_until_caught_up(rolled.writeStream.outputMode("update").foreachBatch(process), checkpoint)
+        before = latest_version(spark, stored)
+        if batch_id <= before.batch:
+            return
+        rows = batch.where(F.col("value").isNotNull() & ~F.isnan("value")).select(*series, "ts", "value", identity(*series, "ts"), day_of("ts"))
+        new = Version(parts=tuple(write_new(rows, stored, before)))
+        if not new.parts:
+            return
+        schema, known = schema_text(rows.drop("identity", "day")), Version(parts=before.parts + new.parts)
+        changed = read_version(spark, stored, schema, new).select(*series, hour).distinct()
+        days = {day for day, _ in new.parts}
+        again = null_safe_join(read_version(spark, stored, schema, known, days).select(*series, hour, "ts", "value"), changed, [*series, "window_start"])
+        seen = again.groupBy(*series, "window_start").agg(F.array_sort(F.collect_list(F.struct("ts", "value"))).alias("seen"))
+        values = F.transform("seen", lambda s: s.value)
+        total = F.aggregate(values, F.lit(0.0), lambda a, v: a + v)
+        _write_batch(seen.select(*series, "window_start", F.size("seen").cast("bigint").alias("samples"), F.array_min(values).alias("min_value"),
+                                 (total / F.size("seen")).alias("avg_value"), F.array_max(values).alias("max_value")), out, batch_id)
+        publish(spark, stored, before, known.parts, batch_id)
+
+    return run_until_caught_up(samples.writeStream.foreachBatch(process), checkpoint)

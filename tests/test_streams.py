@@ -128,7 +128,7 @@ def test_ban_stream_restart_emits_each_ban_once(spark, data_dir, scratch):
     write_rest([3, 4, 5])
     final = spark_rows(logs.ssh_failure_bans_stream(spark, root, out=out, max_files_per_trigger=1))
     assert final == spark_rows(logs.ssh_failure_bans(spark, src))
-    changes = read_changes(spark, out, "host string, ip string")
+    changes = read_changes(spark, f"{out}/bans", "host string, ip string")
     assert changes.groupBy("host", "ip", "ban_start", "issued").count().where("count > 1").isEmpty()
     # A batch replayed after a crash changes nothing.
     _undo_last_commit(f"{out}/_checkpoint")
