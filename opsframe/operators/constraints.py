@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,12 +51,10 @@ def _finding(column: str, rule: str):
     return F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"))
 
 
-def check_domains(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Row-level rules in one pass: not null, length, allowed values, decimal range.
+def row_findings(spec: TableSpec) -> Column:
+    """The row-level rules that a row breaks: not null, length, allowed values, decimal range.
 
-    Each row yields an array of findings that is compacted and exploded, so the
-    table is scanned once and no shuffle is needed. A null value gets only the
-    ``not_null`` finding.
+    A null value gets only the ``not_null`` finding.
     """
     checks = []
     for column in spec.not_null:
@@ -69,10 +67,12 @@ def check_domains(df: DataFrame, spec: TableSpec) -> DataFrame:
         bound = F.lit(10 ** (precision - scale)).cast(T.DecimalType(38, scale))
         checks.append(F.when(F.abs(F.col(column).cast(T.DecimalType(38, scale))) >= bound,
                              _finding(column, "decimal_range")))
-    if not checks:
-        return df.sparkSession.createDataFrame([], "key_value long, column_name string, rule string")
-    findings = F.array_compact(F.array(*checks))
-    return (df.select(F.col(spec.key).alias("key_value"), F.explode(findings).alias("f"))
+    return F.array_compact(F.array(*checks)) if checks else F.array().cast("array<struct<column_name:string,rule:string>>")
+
+
+def check_domains(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Row-level rules in one pass, see :func:`row_findings`: the table is scanned once and not shuffled."""
+    return (df.select(F.col(spec.key).alias("key_value"), F.explode(row_findings(spec)).alias("f"))
             .select("key_value", "f.column_name", "f.rule"))
 
 
@@ -103,6 +103,23 @@ def validate_table(df: DataFrame, spec: TableSpec, parents: Mapping[str, DataFra
     return report.select(F.lit(spec.name).alias("table_name"), "key_value", "column_name", "rule").distinct()
 
 
+def refused_batches(df: DataFrame, spec: TableSpec, batch: Sequence[str], parents: Mapping[str, DataFrame],
+                    stored: DataFrame) -> DataFrame:
+    """The batches, by their ``batch`` columns, with a row that breaks a rule of the table.
+
+    Keys must be unique within a batch and not be ``stored`` yet. All batches are
+    checked together, however many there are.
+    """
+    keyed = df.where(F.col(spec.key).isNotNull())
+    broken = [df.where(F.size(row_findings(spec)) > 0),
+              keyed.groupBy(*batch, spec.key).count().where("count > 1"),
+              keyed.join(stored.select(spec.key), spec.key, "left_semi")]
+    for fk in spec.foreign_keys:
+        known = parents[fk.parent_table].select(F.col(fk.parent_column).alias(fk.column))
+        broken.append(df.where(F.col(fk.column).isNotNull()).join(known, fk.column, "left_anti"))
+    return reduce(DataFrame.unionByName, [rows.select(*batch) for rows in broken]).distinct()
+
+
 def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Supply omitted columns (``DEFAULT``); a column that is present keeps its nulls.
 

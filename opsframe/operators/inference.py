@@ -9,14 +9,15 @@ joined back, so a retried task downstream does not call the model again.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.functions.text import render_template
 from opsframe.session import materialize
+from opsframe.sources.files import path_exists
 
 Provider = Callable[[Sequence[str]], Sequence[str]]
 
@@ -68,3 +69,35 @@ def answer_questions(df: DataFrame, question_col: str, provider: Callable[[], Pr
                                    "prompt string, answer string, error string")
     answered = materialize(answered, "answers")
     return prompted.join(answered, "prompt", "left").drop("prompt")
+
+
+def choose_provider(setting: str | None, providers: Mapping[str, Callable[[], Provider]], default: str) -> tuple[str, Callable[[], Provider]]:
+    """The provider that a setting names exactly, else the default one, with its name."""
+    name = setting if setting in providers else default
+    return name, providers[name]
+
+
+def answer_missing(questions: DataFrame, store: str, name: str, provider: Callable[[], Provider], parts: int = 1,
+                   batch_size: int = 16) -> DataFrame:
+    """Ask provider ``name`` the ``question``s to which the store holds no answer of its own, once each; return :func:`stored_answers`.
+
+    Answers and failures are appended to the store in ``parts`` equal shares, each as soon as it is done. A run that
+    stops midway loses one share at most, and the next run asks only what is unanswered or failed.
+    """
+    asked = questions.select(F.col("question").alias("prompt")).where("prompt is not null").distinct()
+    for part in range(parts):
+        share = asked.where(F.pmod(F.xxhash64("prompt"), F.lit(parts)) == part)
+        if path_exists(questions.sparkSession, store):
+            answered = stored_answers(questions.sparkSession, store).where((F.col("provider") == name) & F.col("answer").isNotNull())
+            share = share.join(answered.select(F.col("question").alias("prompt")), "prompt", "left_anti")
+        (share.mapInPandas(_answer_batches(provider, batch_size), "prompt string, answer string, error string")
+         .select(F.col("prompt").alias("question"), F.lit(name).alias("provider"), "answer", "error", F.current_timestamp().alias("asked_at"))
+         .write.mode("append").parquet(store))
+    return stored_answers(questions.sparkSession, store)
+
+
+def stored_answers(spark: SparkSession, store: str) -> DataFrame:
+    """``question, provider, answer, calls``: the answer, null if every call failed, and the number of calls."""
+    calls = spark.read.schema("question string, provider string, answer string, error string, asked_at timestamp").parquet(store)
+    return (calls.groupBy("question", "provider")
+            .agg(F.max_by("answer", F.when(F.col("answer").isNotNull(), F.col("asked_at"))).alias("answer"), F.count(F.lit(1)).cast("int").alias("calls")))

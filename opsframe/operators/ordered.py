@@ -10,12 +10,14 @@ last row) is carried by a small per-bucket table -- one row per key and bucket
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsframe.session import materialize
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` treating null keys as equal; keeps the left key columns."""
@@ -89,6 +91,21 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], co
     return joined.withColumns(outs).drop("_bucket", "_first", "_carry", *[f"_lag_{c}" for c in columns])
 
 
+def newest_before(df: DataFrame, samples: DataFrame, keys: Sequence[str], at: str, ts: str, bucket: Callable[[Column], Column]) -> DataFrame:
+    """Add to each row the newest sample of its key at or before the time ``at``, as a struct ``sample``.
+
+    ``samples`` holds ``keys``, ``ts`` and further columns; of several at one time the greatest counts. Rows with a null key or without a
+    sample get null. Both sides go through one running maximum, so neither a busy key nor a long gap gathers rows in a task.
+    """
+    sample = F.struct(ts, *[c for c in samples.columns if c not in (*keys, ts)])
+    rows = df.select(*keys, F.col(at).alias("_time"), F.lit(1).alias("_kind"), F.struct("*").alias("_row"))
+    found = samples.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])).select(
+        *keys, F.col(ts).alias("_time"), F.lit(0).alias("_kind"), sample.alias("_sample"))
+    both = running(materialize(rows.unionByName(found, allowMissingColumns=True), "rows-and-samples"), keys, [F.col("_time"), F.col("_kind")],
+                   bucket("_time"), {"sample": ("max", F.col("_sample"))})
+    return both.where("_kind = 1").select("_row.*", "sample")
+
+
 def sequence_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
                      name: str = "seq") -> DataFrame:
     """1, 2, 3... per key in ``order`` (a ``row_number`` that splits hot keys)."""

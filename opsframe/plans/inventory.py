@@ -159,6 +159,36 @@ GROUP BY resource_id, lower(k) HAVING count(*) >= 2
 """
 
 
+def instance_hours_daily(spark: SparkSession, root: str, until: str = "2026-07-01") -> DataFrame:
+    """Hours that instances ran per account, instance type and UTC day; each observation holds until the resource's next one."""
+    use_utc(spark)
+    end = F.lit(until).cast("timestamp")
+    seen = (read_table(spark, root, "resources").dropDuplicates(["resource_id", "observed_at"])
+            .select("resource_id", "observed_at", "kind", "state", "owner", F.col("props")["instance_type"].alias("instance_type")))
+    following = F.lead("observed_at").over(Window.partitionBy("resource_id").orderBy("observed_at"))
+    ran = (seen.withColumn("_end", F.least(F.coalesce(following, end), end))
+           .where((F.col("kind") == "instance") & (F.col("state") == "running") & (F.col("observed_at") < F.col("_end"))))
+    last = F.to_date(F.timestamp_micros(F.unix_micros("_end") - 1))
+    days = ran.withColumn("day", F.explode(F.sequence(F.to_date("observed_at"), last)))
+    midnight, next_midnight = (F.unix_micros(F.date_add("day", n).cast("timestamp")) for n in (0, 1))
+    micros = F.least(F.unix_micros("_end"), next_midnight) - F.greatest(F.unix_micros("observed_at"), midnight)
+    return (days.groupBy("owner", "instance_type", "day", "resource_id").agg(F.sum(micros).alias("_micros"))
+            .groupBy("owner", "instance_type", "day").agg(F.count(F.lit(1)).alias("instances"), (F.sum("_micros") / 3_600_000_000).alias("hours")))
+
+
+INSTANCE_HOURS_DAILY_SQL = """
+WITH seen AS (SELECT DISTINCT ON (resource_id, observed_at) * FROM resources),
+ran AS (SELECT *, least(coalesce(lead(observed_at) OVER (PARTITION BY resource_id ORDER BY observed_at), TIMESTAMPTZ '2026-07-01 00:00:00+00'),
+                        TIMESTAMPTZ '2026-07-01 00:00:00+00') AS until FROM seen),
+days AS (SELECT DATE '2026-05-25' + CAST(i AS INT) AS day FROM range(40) t(i))
+SELECT owner, props['instance_type'] AS instance_type, day, count(DISTINCT resource_id) AS instances,
+       sum(epoch_us(least(until, CAST(day + 1 AS TIMESTAMPTZ))) - epoch_us(greatest(observed_at, CAST(day AS TIMESTAMPTZ)))) / 3600000000 AS hours
+FROM ran JOIN days ON CAST(day AS TIMESTAMPTZ) < until AND CAST(day + 1 AS TIMESTAMPTZ) > observed_at
+WHERE kind = 'instance' AND state = 'running' AND observed_at < until
+GROUP BY owner, instance_type, day
+"""
+
+
 def resource_state_history(spark: SparkSession, root: str) -> DataFrame:
     """Periods of equal state in each resource's observations, with their begin, end and length."""
     use_utc(spark)

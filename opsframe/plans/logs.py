@@ -29,7 +29,7 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "log_lines")
 
 
-def _access(spark: SparkSession, root: str) -> DataFrame:
+def access_requests(spark: SparkSession, root: str) -> DataFrame:
     """Distinct access-log rows in combined format, with parsed fields."""
     rows = distinct_lines(_lines(spark, root).where(F.col("path") == ACCESS_LOG))
     return (rows.withColumns(access_fields("line")).where(F.col("event_time").isNotNull())
@@ -37,7 +37,7 @@ def _access(spark: SparkSession, root: str) -> DataFrame:
 
 
 # DuckDB: distinct access rows in combined format with their fields.
-_ACCESS_SQL = r"""(SELECT labels['host'] AS host, line,
+ACCESS_SQL = r"""(SELECT labels['host'] AS host, line,
    regexp_extract(line, '^(\S+) ', 1) AS client_ip,
    strptime(regexp_extract(line, '^\S+ \S+ \S+ \[([^\]]+)\]', 1), '%d/%b/%Y:%H:%M:%S %z') AS event_time,
    CAST(regexp_extract(line, '^\S+ \S+ \S+ \[[^\]]+\] "[^"]*" ([0-9]{3}) ', 1) AS INT) AS status,
@@ -80,7 +80,7 @@ WHERE regexp_matches(line, '^\[[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9
 
 def http_status_by_host_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Requests per host, UTC hour and status class (2xx, 3xx...)."""
-    return (_access(spark, root)
+    return (access_requests(spark, root)
             .groupBy("host", utc_hour("event_time").alias("hour"),
                      F.concat(F.substring(F.col("status").cast("string"), 1, 1), F.lit("xx")).alias("status_class"))
             .agg(F.count(F.lit(1)).alias("requests")))
@@ -89,7 +89,7 @@ def http_status_by_host_hourly(spark: SparkSession, root: str) -> DataFrame:
 HTTP_STATUS_BY_HOST_HOURLY_SQL = f"""
 SELECT host, date_trunc('hour', event_time) AS hour, substr(CAST(status AS VARCHAR), 1, 1) || 'xx' AS status_class,
        count(*) AS requests
-FROM {_ACCESS_SQL} GROUP BY ALL
+FROM {ACCESS_SQL} GROUP BY ALL
 """
 
 
@@ -101,7 +101,7 @@ def access_latency_quantiles(spark: SparkSession, root: str, accuracy: int = 100
     is an observed request time whose rank is within ``1/accuracy`` of the exact one.
     """
     q = F.percentile_approx("request_time", [0.5, 0.95, 0.99], accuracy)
-    return (_access(spark, root).where(F.col("request_time").isNotNull())
+    return (access_requests(spark, root).where(F.col("request_time").isNotNull())
             .groupBy("host", utc_day("event_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("requests"), q.alias("_q"))
             .select("host", "day", "requests", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"),
@@ -117,14 +117,14 @@ def distinct_clients_approx(spark: SparkSession, root: str, lg_k: int = 14) -> D
     exact; large ones have a relative error of about ``1.04 / sqrt(2^lg_k)``
     (0.8% at the default).
     """
-    return (_access(spark, root)
+    return (access_requests(spark, root)
             .groupBy("host", utc_day("event_time").alias("day"))
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("client_ip", lg_k)).alias("clients_estimate")))
 
 
 def top_client_ips(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` busiest client addresses per host; ties by address."""
-    counts = _access(spark, root).groupBy("host", "client_ip").agg(F.count(F.lit(1)).alias("requests"))
+    counts = access_requests(spark, root).groupBy("host", "client_ip").agg(F.count(F.lit(1)).alias("requests"))
     w = Window.partitionBy("host").orderBy(F.desc("requests"), F.asc("client_ip"))
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("host", F.col("rank").cast("int").alias("rank"), "client_ip", "requests"))
@@ -133,7 +133,7 @@ def top_client_ips(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 TOP_CLIENT_IPS_SQL = f"""
 SELECT host, CAST(rank AS INT) AS rank, client_ip, requests FROM (
   SELECT host, client_ip, requests, row_number() OVER (PARTITION BY host ORDER BY requests DESC, client_ip) AS rank
-  FROM (SELECT host, client_ip, count(*) AS requests FROM {_ACCESS_SQL} GROUP BY ALL))
+  FROM (SELECT host, client_ip, count(*) AS requests FROM {ACCESS_SQL} GROUP BY ALL))
 WHERE rank <= 10
 """
 

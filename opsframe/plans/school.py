@@ -7,6 +7,7 @@ column); reports count each repeated row once.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opsframe.operators.constraints import (ForeignKey, TableSpec, cast_to_spec,
-                                            validate_table)
+                                            refused_batches, validate_table)
 from opsframe.operators.masking import (constant, prefixed_id, pseudonymize,
                                         randomize_amount)
+from opsframe.operators.ordered import null_safe_join
 from opsframe.operators.relational import count_related, table_census
-from opsframe.session import run_concurrently, run_folder, use_utc
+from opsframe.session import materialize, run_concurrently, run_folder, use_utc
 from opsframe.sources.snapshots import snapshot_backup, snapshot_restore
 from opsframe.sources.tables import SCHEMAS, read_table
+from opsframe.sources.versions import latest_version, publish, read_version, schema_text, write_parts
 
 SCHOOL_TABLES = ("institutions", "classes", "children", "parents")
 
@@ -92,6 +95,61 @@ def school_load(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return stored
 
 
+def school_enrolment_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Append the yearly intake of each class, children with their parents, to the stored registry.
+
+    An intake with any violation is refused whole, as is one whose ids are stored already, so sending it again adds nothing. The
+    accepted intakes are published together for both tables: readers see all of their rows or none. Returns
+    one row per intake with its numbers of rows and whether it was ``loaded``.
+    """
+    tables, intake = _tables(spark, root), ["class_id", "year_of_entry"]
+    registry = f"{out or run_folder(spark, 'school_enrolment')}/registry"
+    before = latest_version(spark, registry)
+    children = tables["children"]
+    of_child = children.select("child_id", *intake).distinct()
+    parents = tables["parents"].join(of_child, "child_id")
+    batches = {"children": children, "parents": parents}
+    # The child that a parent names comes with the same intake.
+    specs = {"children": SPECS["children"], "parents": replace(SPECS["parents"], foreign_keys=())}
+    refused = [refused_batches(rows, specs[name], intake, tables, read_registry(spark, registry, name)) for name, rows in batches.items()]
+    refused = refused[0].unionByName(refused[1]).distinct().withColumn("refused", F.lit(True))
+    sizes = null_safe_join(children.groupBy(*intake).agg(F.count(F.lit(1)).alias("children")),
+                           parents.groupBy(*intake).agg(F.count(F.lit(1)).alias("parents")), intake, "left")
+    result = materialize(null_safe_join(sizes, refused, intake, "left")
+                         .select(*intake, "children", F.coalesce("parents", F.lit(0)).alias("parents"), F.col("refused").isNull().alias("loaded")), "enrolment")
+    accepted = result.where("loaded").select(*intake)
+    new = [part for name, rows in batches.items()
+           for part in write_parts(cast_to_spec(null_safe_join(rows, accepted, intake, "left_semi"), SPECS[name]).withColumn("section", F.lit(name)), registry)]
+    if new:
+        publish(spark, registry, before, [*before.parts, *new])
+    return result
+
+
+def read_registry(spark: SparkSession, registry: str, table: str) -> DataFrame:
+    """The stored ``children`` or ``parents`` of a registry that enrolments were loaded into."""
+    return read_version(spark, registry, schema_text(SPECS[table].schema), sections=[table]).drop("section")
+
+
+SCHOOL_ENROLMENT_LOAD_SQL = """
+WITH child AS (SELECT DISTINCT child_id, class_id, year_of_entry FROM children),
+enrolled AS (SELECT parents.*, class_id, year_of_entry FROM parents JOIN child USING (child_id)),
+broken AS (
+  SELECT class_id, year_of_entry FROM children
+  WHERE child_id IS NULL OR first_name IS NULL OR last_name IS NULL OR birth_date IS NULL OR age IS NULL OR institution_id IS NULL
+     OR length(first_name) > 50 OR length(last_name) > 50
+     OR institution_id NOT IN (SELECT institution_id FROM institutions) OR class_id NOT IN (SELECT class_id FROM classes)
+  UNION ALL SELECT class_id, year_of_entry FROM children GROUP BY class_id, year_of_entry, child_id HAVING count(*) > 1
+  UNION ALL SELECT class_id, year_of_entry FROM enrolled
+  WHERE parent_id IS NULL OR first_name IS NULL OR last_name IS NULL OR tuition_fee IS NULL
+     OR length(first_name) > 50 OR length(last_name) > 50 OR abs(tuition_fee) >= 100000000
+  UNION ALL SELECT class_id, year_of_entry FROM enrolled GROUP BY class_id, year_of_entry, parent_id HAVING count(*) > 1)
+SELECT class_id, year_of_entry, count(*) AS children,
+       (SELECT count(*) FROM enrolled e WHERE e.class_id = c.class_id AND e.year_of_entry = c.year_of_entry) AS parents,
+       (class_id, year_of_entry) NOT IN (SELECT (class_id, year_of_entry) FROM broken) AS loaded
+FROM children c GROUP BY class_id, year_of_entry
+"""
+
+
 SCHOOL_LOAD_SQL = """
 WITH findings AS (
   SELECT 'institutions' AS table_name, institution_id AS key_value, col AS column_name, 'not_null' AS rule

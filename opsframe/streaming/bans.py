@@ -57,14 +57,14 @@ def stream_failure_bans(failures: DataFrame, keys: Sequence[str], known_by: Sequ
             return
         known = Version(parts=stored.parts + new.parts)
         if batch_id > decided.batch:
-            changes = decide(new, known, decided, schema_text(rows, [*keys, "ts"]), batch_id)
+            changes = decide(new, known, decided, schema_text(rows.schema, [*keys, "ts"]), batch_id)
             publish(spark, bans, decided, [*decided.parts, *changes], batch_id)
         publish(spark, stored_table, stored, known.parts, batch_id)
 
     def decide(new: Version, known: Version, decided: Version, schema: str, batch_id: int) -> list[tuple[str, str]]:
         first = materialize(read_version(spark, stored_table, schema, new).groupBy(*keys).agg(F.min(F.unix_micros("ts")).alias("_first")), "changed-keys")
         oldest = first.agg(F.min("_first")).first()[0]
-        changes = read_version(spark, bans, f"{schema_text(first, keys)}, ban_start timestamp, issued boolean, batch long",
+        changes = read_version(spark, bans, f"{schema_text(first.schema, keys)}, ban_start timestamp, issued boolean, batch long",
                                decided, _since(decided, oldest - look_back))
         earlier = materialize(null_safe_join(current_bans(changes, keys), first, keys)
                            .withColumn("_start", F.unix_micros("ban_start")).where(F.col("_start") >= F.col("_first") - look_back), "known-bans")
@@ -77,7 +77,7 @@ def stream_failure_bans(failures: DataFrame, keys: Sequence[str], known_by: Sequ
                 .unionByName(earlier.where("_start >= _first").select(*keys, "ban_start", F.lit(-1).alias("_new"))))
         changed = both.groupBy(*keys, "ban_start").agg(F.sum("_new").alias("_new")).where("_new <> 0")
         return write_parts(changed.select(*keys, "ban_start", (F.col("_new") > 0).alias("issued"), F.lit(batch_id).cast("long").alias("batch"),
-                                          day_of("ban_start")).repartition("day"), bans)
+                                          day_of("ban_start")).repartition("section"), bans)
 
     return run_until_caught_up(failures.writeStream.foreachBatch(process), checkpoint)
 

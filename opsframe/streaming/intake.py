@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from opsframe.functions.text import render_template
 from opsframe.operators.constraints import assign_ids
+from opsframe.session import materialize
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -90,7 +91,8 @@ def stream_intake(stream: DataFrame, ledger: str, outbox: str, checkpoint: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         # Every batch notes the last id, for the next one.
         base = spark.read.parquet(f"{ledger}_ids/batch_id={batch_id - 1}").first()[0] if batch_id else 0
-        numbered = assign_ids(new_keys(batch), [order], "id", start=base + 1)
+        fresh = materialize(new_keys(batch), "new-requests")  # the state is read once
+        numbered = assign_ids(fresh, [order], "id", start=base + 1)
         _write_batch(numbered.select(key, render_template(template).alias("message")), outbox, batch_id)
         record = numbered.select("id", key, "name", "request_type", "priority",
                                  F.lit("sent").alias("status"), F.current_timestamp().alias("created_at"),

@@ -85,7 +85,7 @@ def stream_metric_rollup(samples: DataFrame, out: str, checkpoint: str, series:
         new = Version(parts=tuple(write_new(rows, stored, before)))
         if not new.parts:
             return
-        schema, known = schema_text(rows.drop("identity", "day")), Version(parts=before.parts + new.parts)
+        schema, known = schema_text(rows.drop("identity", "section").schema), Version(parts=before.parts + new.parts)
         changed = read_version(spark, stored, schema, new).select(*series, hour).distinct()
         days = {day for day, _ in new.parts}
         again = null_safe_join(read_version(spark, stored, schema, known, days).select(*series, hour, "ts", "value"), changed, [*series, "window_start"])

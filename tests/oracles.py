@@ -1,6 +1,6 @@
 """Every job with an exact result, paired with the DuckDB SQL stating that result."""
 
-from opsframe.plans import gym, intake, inventory, logs, network, school, telemetry
+from opsframe.plans import gym, intake, inventory, logs, network, overview, school, storage, telemetry
 
 ORACLES = {
     "school_load": (school.school_load, school.SCHOOL_LOAD_SQL),
@@ -13,6 +13,11 @@ ORACLES = {
     "mask_institutions": (school.mask_institutions, school.MASK_INSTITUTIONS_SQL),
     "children_class_mismatch": (school.children_class_mismatch, school.CHILDREN_CLASS_MISMATCH_SQL),
     "class_sizes": (school.class_sizes, school.CLASS_SIZES_SQL),
+    "school_enrolment_load": (school.school_enrolment_load, school.SCHOOL_ENROLMENT_LOAD_SQL),
+    "gym_field_profile": (gym.gym_field_profile, gym.GYM_FIELD_PROFILE_SQL),
+    "instance_hours_daily": (inventory.instance_hours_daily, inventory.INSTANCE_HOURS_DAILY_SQL),
+    "backup_cleanup": (storage.backup_cleanup, storage.BACKUP_CLEANUP_SQL),
+    "server_error_load": (overview.server_error_load, overview.SERVER_ERROR_LOAD_SQL),
     "gym_docs_load": (gym.gym_docs_load, gym.GYM_DOCS_LOAD_SQL),
     "gym_clients_over_30": (gym.gym_clients_over_30, gym.GYM_CLIENTS_OVER_30_SQL),
     "gym_medium_workouts": (gym.gym_medium_workouts, gym.GYM_MEDIUM_WORKOUTS_SQL),

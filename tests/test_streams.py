@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsframe.plans import intake, logs, telemetry
-from opsframe.sources.versions import Version, compact, files_per_day, latest_version, publish, read_version, write_parts
+from opsframe.sources.versions import Version, compact, files_per_section, latest_version, publish, read_version, write_parts
 from opsframe.streaming.bans import read_bans, read_changes, stream_failure_bans
 from tests.compare import assert_same, duck, spark_rows
 
@@ -158,7 +158,7 @@ def test_late_failures_withdraw_bans(spark, scratch):
 def test_versioned_table(spark, scratch):
     """Made-up rows in two days and many small files."""
     schema, table = "n long", f"{scratch}/table"
-    rows = spark.range(0, 100, numPartitions=10).select(F.col("id").alias("n"), F.concat(F.lit("2026-06-0"), F.col("id") % 2 + 1).alias("day"))
+    rows = spark.range(0, 100, numPartitions=10).select(F.col("id").alias("n"), F.concat(F.lit("2026-06-0"), F.col("id") % 2 + 1).alias("section"))
     assert latest_version(spark, table) == Version() and read_version(spark, table, schema).count() == 0
     assert compact(spark, table, schema).count() == 0
     publish(spark, table, Version(), write_parts(rows.unionAll(rows.where("n < 10")), table))
@@ -166,8 +166,8 @@ def test_versioned_table(spark, scratch):
     write_parts(rows, table)  # a writer that stopped before it published
     values = sorted(r.n for r in read_version(spark, table, schema).collect())
     assert values == sorted([*range(100), *range(10)])
-    report = compact(spark, table, schema).orderBy("day").collect()
-    assert [(str(r.day), r.lines, r.files_after) for r in report] == [("2026-06-01", 55, 1), ("2026-06-02", 55, 1)]
+    report = compact(spark, table, schema).orderBy("section").collect()
+    assert [(r.section, r.lines, r.files_after) for r in report] == [("2026-06-01", 55, 1), ("2026-06-02", 55, 1)]
     assert all(r.files_before > 5 for r in report)
     merged = latest_version(spark, table)
     assert merged.number > first.number and sorted(r.n for r in read_version(spark, table, schema).collect()) == values
@@ -186,5 +186,5 @@ def test_shipping_writes_few_files(spark, data_dir, scratch):
     split_table(f"{data_dir}/odd", "log_lines", root, 3, "shipped_at")
     logs.log_ship(spark, root, out=f"{scratch}/ship", max_files_per_trigger=1)
     version = latest_version(spark, f"{scratch}/ship/lines")
-    files = files_per_day(spark, f"{scratch}/ship/lines", version).agg(F.sum("files")).first()[0]
+    files = files_per_section(spark, f"{scratch}/ship/lines", version).agg(F.sum("files")).first()[0]
     assert files == len(version.parts) <= 40
