@@ -30,10 +30,10 @@ def ipv4_to_long(text) -> Column:
 
 
 def long_to_ipv4(value) -> Column:
-    """A 32-bit value back to dotted text."""
+    """A 32-bit value back to dotted text; null stays null."""
     v = _c(value)
     parts = [F.pmod(F.floor(v / F.lit(float(1 << s))), F.lit(256)).cast("string") for s in (24, 16, 8, 0)]
-    return F.concat_ws(".", *parts)
+    return F.concat(*[x for part in parts for x in (F.lit("."), part)][1:])
 
 
 def cidr_address(cidr) -> Column:

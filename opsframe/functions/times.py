@@ -30,6 +30,11 @@ def hour_bucket(ts) -> Column:
     return F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_HOUR))
 
 
+def minute_bucket(ts) -> Column:
+    """Whole minutes since the epoch, for keys with very many rows an hour."""
+    return F.floor(F.unix_micros(_col(ts)) / F.lit(60_000_000))
+
+
 def day_bucket(ts) -> Column:
     """Whole days since the epoch."""
     return F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY))

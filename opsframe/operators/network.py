@@ -6,11 +6,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsframe.functions.net import (block_size, cidr_address, cidr_prefix, ipv4_to_long,
                                     long_to_ipv4, network_of)
+from opsframe.operators.ordered import running
+from opsframe.session import materialize
 
 
 @dataclass(frozen=True)
@@ -66,13 +68,13 @@ def cidr_profile(df: DataFrame, cidr_col: str = "cidr", reserved_first: int = 4,
 
     The stated address is masked to its prefix; ``aligned`` says whether it
     was already the network address. Cloud subnets reserve the first four and
-    the last address.
+    the last address. A null or invalid block gets nulls.
     """
     addr, prefix = cidr_address(cidr_col), cidr_prefix(cidr_col)
     net = network_of(addr, prefix)
     size = block_size(prefix)
     bcast = net + size - 1
-    usable = F.greatest(size - F.lit(reserved_first + reserved_last), F.lit(0))
+    usable = F.when(net.isNotNull(), F.greatest(size - F.lit(reserved_first + reserved_last), F.lit(0)))
     return df.withColumns({
         "prefix": prefix,
         "network": long_to_ipv4(net),
@@ -84,25 +86,29 @@ def cidr_profile(df: DataFrame, cidr_col: str = "cidr", reserved_first: int = 4,
     })
 
 
-#: Most distinct blocks joined by broadcast; beyond this the lookup shuffles instead.
-BROADCAST_BLOCKS = 250_000
+def disjoint_ranges(blocks: DataFrame) -> DataFrame:
+    """Flatten nested blocks ``_p, _net, _m`` into ranges ``_start, _m`` that each belong to their most specific block.
+
+    A range reaches up to the next one's start; ``_m`` is null where no block is. The owner can change only where some block
+    begins or ends, and the most specific block at such an address is found by equality: it is the
+    one with the longest prefix whose network is the address masked to it.
+    """
+    edges = F.array("_net", F.col("_net") + block_size("_p"))
+    prefixes = [r[0] for r in blocks.select("_p").distinct().collect()]  # at most 33
+    probes = (blocks.select(F.explode(edges).alias("_start")).distinct()
+              .withColumn("_p", F.explode(F.array(*[F.lit(p) for p in prefixes]).cast("array<int>")))
+              .withColumn("_net", network_of("_start", "_p")))
+    return probes.join(blocks, ["_p", "_net"], "left").groupBy("_start").agg(
+        F.max_by("_m", F.when(F.col("_m").isNotNull(), F.col("_p"))).alias("_m"))
 
 
 def route_lookup(df: DataFrame, ip_col: str, routes: DataFrame, cidr_col: str = "cidr",
-                 id_col: str = "route_id", key_col: str = "flow_id", carry: Sequence[str] = (),
-                 broadcast_blocks: int = BROADCAST_BLOCKS) -> DataFrame:
+                 id_col: str = "route_id", key_col: str = "flow_id", carry: Sequence[str] = ()) -> DataFrame:
     """Most specific block containing each address (longest prefix; ties by smallest id).
 
-    Containment becomes equality: an address lies in a block of prefix ``p``
-    exactly when the address masked to ``p`` equals the block's network. Blocks
-    are first reduced to one per ``(prefix, network)`` and counted per prefix
-    length (at most 33 rows reach the driver).
-
-    * Up to ``broadcast_blocks`` blocks: one broadcast hash join per prefix
-      length, longest first, and the first hit wins -- the addresses are never
-      shuffled.
-    * Beyond that: each distinct address is expanded once per prefix length, joined
-      on ``(prefix, network)``, and its longest hit joined back to the rows.
+    The blocks become disjoint ranges (see :func:`disjoint_ranges`), so an address belongs to the last range that starts at or
+    before it. One running maximum over ranges and distinct addresses, cut into /16 networks, finds it for any
+    number of blocks and addresses.
 
     Returns one row per input row with ``key_col``, ``carry``, ``id_col`` and
     ``cidr_col`` (nulls when nothing contains the address).
@@ -111,23 +117,14 @@ def route_lookup(df: DataFrame, ip_col: str, routes: DataFrame, cidr_col: str =
                             cidr_prefix(cidr_col).alias("_p"),
                             network_of(cidr_address(cidr_col), cidr_prefix(cidr_col)).alias("_net"))
               .where(F.col("_p").isNotNull() & F.col("_net").isNotNull()))
-    best = blocks.groupBy("_p", "_net").agg(
-        F.min_by(F.struct(F.col("_rid").alias("rid"), F.col("_rcidr").alias("cidr")), F.col("_rid")).alias("_m"))
-    counts = {r["_p"]: r["count"] for r in best.groupBy("_p").count().collect()}
-    ip = ipv4_to_long(ip_col)
-    if sum(counts.values()) <= broadcast_blocks:
-        out = df.select(key_col, *carry, ip.alias("_ip"))
-        for p in sorted(counts, reverse=True):
-            side = best.where(F.col("_p") == p).select(F.col("_net").alias(f"_n{p}"), F.col("_m").alias(f"_m{p}"))
-            out = out.join(F.broadcast(side), network_of(F.col("_ip"), F.lit(p)) == F.col(f"_n{p}"), "left")
-        hit = F.coalesce(*[F.col(f"_m{p}") for p in sorted(counts, reverse=True)]) if counts else \
-            F.lit(None).cast("struct<rid:string,cidr:string>")
-        return out.select(key_col, *carry, hit["rid"].alias(id_col), hit["cidr"].alias(cidr_col))
-    addressed = df.select(key_col, *carry, ip.alias("_ip"))
-    expanded = (addressed.select("_ip").where(F.col("_ip").isNotNull()).distinct()
-                .withColumn("_p", F.explode(F.array(*[F.lit(p) for p in sorted(counts)])))
-                .withColumn("_net", network_of(F.col("_ip"), F.col("_p"))))
-    found = expanded.join(best, ["_p", "_net"]).groupBy("_ip").agg(F.max_by("_m", "_p").alias("_best"))
+    best = materialize(blocks.groupBy("_p", "_net").agg(
+        F.min_by(F.struct(F.col("_rid").alias("rid"), F.col("_rcidr").alias("cidr")), F.col("_rid")).alias("_m")), "address-blocks")
+    addressed = df.select(key_col, *carry, ipv4_to_long(ip_col).alias("_ip"))
+    ranges = disjoint_ranges(best).select(F.col("_start").alias("_at"), F.lit(False).alias("_asked"), F.struct("_start", "_m").alias("_range"))
+    asked = addressed.select(F.col("_ip").alias("_at"), F.lit(True).alias("_asked")).where("_at is not null").distinct()
+    both = materialize(asked.unionByName(ranges, allowMissingColumns=True), "addresses-and-ranges")
+    found = (running(both, [], [F.col("_at"), F.col("_asked")], F.floor(F.col("_at") / 65536), {"_last": ("max", F.col("_range"))})
+             .where("_asked").select(F.col("_at").alias("_ip"), F.col("_last._m").alias("_best")))
     return (addressed.join(found, "_ip", "left")
             .select(key_col, *carry, F.col("_best.rid").alias(id_col), F.col("_best.cidr").alias(cidr_col)))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from opsframe.functions.logparse import (ACCESS_LOG, AUTH_LOG, PROBE_LOG, access_fields,
                                          failed_login_ip, probe_fields, rfc3339_time)
-from opsframe.functions.times import hour_bucket, utc_day, utc_hour
+from opsframe.functions.times import minute_bucket, utc_day, utc_hour
 from opsframe.operators.ordered import sequence_numbers
 from opsframe.operators.sequences import failure_bans
 from opsframe.session import materialize, run_folder, use_utc
@@ -144,7 +144,7 @@ def log_event_sequence(spark: SparkSession, root: str) -> DataFrame:
     events = (rows.withColumn("event_time", rfc3339_time("line")).where(F.col("event_time").isNotNull())
               .select(label("host").alias("host"), "event_time", "shipped_at", "line"))
     numbered = sequence_numbers(events, ["host"], [F.col("event_time"), F.col("shipped_at"), F.col("line")],
-                                hour_bucket("event_time"))
+                                minute_bucket("event_time"))
     return numbered.select("host", "seq", "event_time", "line")
 
 

@@ -396,7 +396,7 @@ def school_snapshot_backup(spark: SparkSession, root: str, at: datetime | None =
     """Write a gzip-compressed copy of the four tables named ``backup_<time>``; manifest last."""
     t = _tables(spark, root)
     out = out or run_folder(spark, "school_snapshots")
-    return snapshot_backup(t, out, at or datetime.now(timezone.utc))
+    return snapshot_backup(t, out, at or datetime.now(timezone.utc)).select("snapshot_name", "table_name", "row_count")
 
 
 def school_snapshot_restore(spark: SparkSession, root: str, at: datetime | None = None,
@@ -407,4 +407,4 @@ def school_snapshot_restore(spark: SparkSession, root: str, at: datetime | None
     out = out or run_folder(spark, "school_snapshots")
     manifest = snapshot_backup(t, out, at or datetime.now(timezone.utc))
     name = manifest.select("snapshot_name").first()[0]
-    return snapshot_restore(spark, f"{out}/{name}", f"{out}/{name}_restored", sources=t)
+    return snapshot_restore(spark, f"{out}/{name}", f"{out}/{name}_restored")

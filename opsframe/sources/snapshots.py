@@ -7,12 +7,12 @@ A snapshot is one folder ``<root>/<name>/<table>`` per table plus a
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from opsframe.session import run_concurrently
 
@@ -26,12 +26,28 @@ def snapshot_name(at: datetime, prefix: str = "backup_") -> str:
     return prefix + at.strftime("%Y-%m-%d_%H-%M-%S")
 
 
+def row_hash(columns: Sequence[str | Column], seed: int) -> Column:
+    """A 64-bit hash of a row that also tells which of its values are null."""
+    columns = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return F.xxhash64(F.lit(seed), F.array(*[c.isNull() for c in columns]), *columns)
+
+
+def content_hash(df: DataFrame) -> Column:
+    """An aggregate that is equal for tables with the same rows, equally often, in any order.
+
+    It adds up 128 bits of hashes per row, so it reads a table once and shuffles nothing.
+    """
+    columns = [F.array_sort(F.map_entries(f.name)) if isinstance(f.dataType, T.MapType) else f.name for f in df.schema]
+    sums = [F.coalesce(F.sum(row_hash(columns, seed).cast("decimal(38,0)")), F.lit(0)) for seed in (0, 1)]
+    return F.concat_ws(":", *sums)
+
+
 def snapshot_backup(tables: Mapping[str, DataFrame], root: str, at: datetime | None = None,
                     compression: str = "gzip") -> DataFrame:
     """Copy every row of every table, compressed; write the manifest last.
 
     Row counts come from the written files (Parquet footers), so the manifest
-    records what was actually stored.
+    records what was actually stored; ``content`` is the :func:`content_hash` of the source.
     """
     at = at or datetime.now(timezone.utc)
     name = snapshot_name(at)
@@ -41,11 +57,11 @@ def snapshot_backup(tables: Mapping[str, DataFrame], root: str, at: datetime | N
     def copy(item):
         table, df = item
         df.write.mode("errorifexists").option("compression", compression).parquet(f"{folder}/{table}")
-        return (name, table, spark.read.parquet(f"{folder}/{table}").count())
+        return (name, table, spark.read.parquet(f"{folder}/{table}").count(), df.agg(content_hash(df)).first()[0])
 
     # Independent tables are copied as concurrent Spark jobs; the manifest waits for all.
     counts = run_concurrently([lambda item=item: copy(item) for item in tables.items()])
-    manifest = spark.createDataFrame(counts, "snapshot_name string, table_name string, row_count bigint")
+    manifest = spark.createDataFrame(counts, "snapshot_name string, table_name string, row_count bigint, content string")
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{MANIFEST}")
     return spark.read.parquet(f"{folder}/{MANIFEST}")
 
@@ -58,41 +74,23 @@ def read_manifest(spark: SparkSession, snapshot: str) -> DataFrame:
         raise FileNotFoundError(f"snapshot {snapshot} has no manifest; it is missing or incomplete") from exc
 
 
-def snapshot_restore(spark: SparkSession, snapshot: str, target: str,
-                     sources: Mapping[str, DataFrame] | None = None) -> DataFrame:
+def snapshot_restore(spark: SparkSession, snapshot: str, target: str) -> DataFrame:
     """Copy each table of a snapshot to ``target`` and verify it.
 
-    Returns ``(table_name, expected_rows, restored_rows, matches)``. ``matches``
-    needs equal counts and, when the source tables are given, equal multisets
-    of rows (repeats included). Constraints are not
-    re-checked: the copy is a bulk load.
+    Returns ``(table_name, expected_rows, restored_rows, matches)``. A table ``matches`` if it holds the same rows as
+    its source did, repeats included. Constraints are not re-checked: the copy is a bulk load.
     """
-    manifest = read_manifest(spark, snapshot)
-    entries = [(r.table_name, r.row_count) for r in manifest.select("table_name", "row_count").collect()]
-
-    def restore(table: str) -> None:
-        spark.read.parquet(f"{snapshot.rstrip('/')}/{table}").write.mode("errorifexists") \
-            .parquet(f"{target.rstrip('/')}/{table}")
-
-    run_concurrently([lambda t=t: restore(t) for t, _ in entries])
-    checks = []
-    for table, expected in entries:
-        restored = spark.read.parquet(f"{target.rstrip('/')}/{table}")
-        restored_rows = restored.agg(F.count(F.lit(1))).scalar()
-        if sources is not None and table in sources:
-            # Each row counts up where it was restored and down where it came from.
-            weighted = (restored.withColumn("_weight", F.lit(1))
-                        .unionAll(sources[table].select(*restored.columns, F.lit(-1).alias("_weight"))))
-            differing = (weighted.groupBy(*restored.columns).agg(F.sum("_weight").alias("_weight"))
-                         .where("_weight <> 0").agg(F.count(F.lit(1))).scalar())
-        else:
-            differing = F.lit(0)
-        checks.append(spark.range(1).select(
-            F.lit(table).alias("table_name"),
-            F.lit(expected).cast("bigint").alias("expected_rows"),
-            restored_rows.cast("bigint").alias("restored_rows"),
-            ((restored_rows == F.lit(expected)) & (differing == 0)).alias("matches")))
-    return reduce(DataFrame.unionAll, checks)
+    entries = read_manifest(spark, snapshot).select("table_name", "row_count", "content").collect()
+
+    def restore(entry) -> tuple[str, int, int, bool]:
+        copy = f"{target.rstrip('/')}/{entry.table_name}"
+        spark.read.parquet(f"{snapshot.rstrip('/')}/{entry.table_name}").write.mode("errorifexists").parquet(copy)
+        restored = spark.read.parquet(copy)
+        rows, content = restored.agg(F.count(F.lit(1)), content_hash(restored)).first()
+        return entry.table_name, entry.row_count, rows, rows == entry.row_count and content == entry.content
+
+    checks = run_concurrently([lambda e=e: restore(e) for e in entries])
+    return spark.createDataFrame(checks, "table_name string, expected_rows bigint, restored_rows bigint, matches boolean")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:

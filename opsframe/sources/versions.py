@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opsframe.sources.files import child_names, path_exists
-from opsframe.sources.snapshots import list_files
+from opsframe.sources.snapshots import list_files, row_hash
 
 #: A smaller file is worth merging with others.
 SMALL_FILE = 100 * 1024 * 1024
@@ -100,7 +100,7 @@ def write_new(rows: DataFrame, table: str, before: Version, rows_per_file: int =
 
 def identity(*columns) -> Column:
     """128 bits of hashes that tell rows apart by these columns."""
-    return F.struct(F.xxhash64(F.lit(0), *columns).alias("a"), F.xxhash64(F.lit(1), *columns).alias("b")).alias("identity")
+    return F.struct(row_hash(columns, 0).alias("a"), row_hash(columns, 1).alias("b")).alias("identity")
 
 
 def day_of(time: str) -> Column:

@@ -22,7 +22,7 @@ def test_latency_quantiles_within_rank_tolerance(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     got = logs.access_latency_quantiles(spark, folder).toPandas()
     con = duck(folder)
-    raw = con.execute(rf"""SELECT host, CAST(event_time AS DATE) AS day, request_time FROM {logs._ACCESS_SQL}
+    raw = con.execute(rf"""SELECT host, CAST(event_time AS DATE) AS day, request_time FROM {logs.ACCESS_SQL}
                           WHERE request_time IS NOT NULL""").df()
     groups = {k: g.request_time.tolist() for k, g in raw.groupby(["host", "day"])}
     assert len(got) == len(groups)
@@ -52,7 +52,7 @@ def test_distinct_clients_within_five_percent(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     got = {(r.host, r.day): r.clients_estimate for r in logs.distinct_clients_approx(spark, folder).collect()}
     exact = duck(folder).execute(f"""SELECT host, CAST(event_time AS DATE) AS day, count(DISTINCT client_ip) AS n
-                                     FROM {logs._ACCESS_SQL} GROUP BY ALL""").fetchall()
+                                     FROM {logs.ACCESS_SQL} GROUP BY ALL""").fetchall()
     assert len(got) == len(exact)
     for host, day, n in exact:
         assert abs(got[(host, day)] - n) <= 0.05 * n

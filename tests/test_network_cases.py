@@ -45,30 +45,28 @@ def test_firewall_first_match_and_default(spark):
                    6: (None, "deny"), 7: (None, "deny"), 8: (3, "allow")}
 
 
-@pytest.mark.parametrize("broadcast_blocks", [0, 1000])
-def test_route_lookup_keeps_rows_with_repeated_or_null_keys(spark, broadcast_blocks):
+def test_route_lookup_keeps_rows_with_repeated_or_null_keys(spark):
     df = spark.createDataFrame([(1, "10.0.0.1"), (1, "10.1.0.1"), (None, "10.0.0.1"), (None, None)], "flow_id long, ip string")
     routes = spark.createDataFrame([("a", "10.0.0.0/16"), ("b", "10.0.0.0/8")], "route_id string, cidr string")
-    found = route_lookup(df, "ip", routes, broadcast_blocks=broadcast_blocks).select("flow_id", "route_id").collect()
+    found = route_lookup(df, "ip", routes).select("flow_id", "route_id").collect()
     assert sorted(map(tuple, found), key=repr) == sorted([(1, "a"), (1, "b"), (None, "a"), (None, None)], key=repr)
 
 
-@pytest.mark.parametrize("broadcast_blocks", [0, 1000])
-def test_route_lookup_matches_brute_force(spark, broadcast_blocks):
+def test_route_lookup_matches_brute_force(spark):
     routes = [("r0", "0.0.0.0/0"), ("r1", "10.0.0.0/16"), ("r2", "10.0.1.0/24"), ("r3", "10.0.1.0/24"),
-              ("r4", "10.0.0.32/26"), ("r5", "192.168.0.0/16")]
+              ("r4", "10.0.0.32/26"), ("r5", "192.168.0.0/16"), ("r6", "10.0.1.128/25"), ("r7", "10.0.1.255/32"), ("r8", "255.255.0.0/16"), ("r9", None)]
     rnd = random.Random(3)
-    addrs = [f"10.0.{rnd.randint(0, 2)}.{rnd.randint(0, 255)}" for _ in range(200)] + ["10.0.1.23", "8.8.8.8", "bad"]
+    addrs = [f"10.0.{rnd.randint(0, 2)}.{rnd.randint(0, 255)}" for _ in range(200)] + ["10.0.1.255", "255.255.255.255", "0.0.0.0", "10.0.1.23", "8.8.8.8", "bad"]
     df = spark.createDataFrame(list(enumerate(addrs)), "flow_id long, ip string")
     rt = spark.createDataFrame(routes, "route_id string, cidr string")
-    got = {r.flow_id: r.route_id for r in route_lookup(df, "ip", rt, broadcast_blocks=broadcast_blocks).collect()}
+    got = {r.flow_id: r.route_id for r in route_lookup(df, "ip", rt).collect()}
     for fid, a in enumerate(addrs):
         try:
             ip = ipaddress.ip_address(a)
         except ValueError:
             assert got[fid] is None
             continue
-        best = sorted((-ipaddress.ip_network(c, strict=False).prefixlen, rid) for rid, c in routes
+        best = sorted((-ipaddress.ip_network(c, strict=False).prefixlen, rid) for rid, c in routes[:-1]
                       if ip in ipaddress.ip_network(c, strict=False))
         assert got[fid] == best[0][1]
     assert got[len(addrs) - 3] == "r2"
@@ -97,3 +95,10 @@ def test_subnet_allocate_small_pool_runs_out(spark):
     got = [(r.block_no, r.cidr, r.first_host, r.last_host) for r in subnet_allocate(pools, used).orderBy("block_no").collect()]
     assert got == [(1, "10.1.0.0/28", "10.1.0.1", "10.1.0.14"), (2, "10.1.0.32/28", "10.1.0.33", "10.1.0.46"),
                    (3, "10.1.0.48/28", "10.1.0.49", "10.1.0.62")]
+
+
+def test_no_blocks_and_invalid_blocks(spark):
+    flows = spark.createDataFrame([(1, "10.0.0.1")], "flow_id long, ip string")
+    routes = spark.createDataFrame([("a", None), ("b", "10.0.0.0/99")], "route_id string, cidr string")
+    assert [tuple(r) for r in route_lookup(flows, "ip", routes).collect()] == [(1, None, None)]
+    assert {tuple(r)[2:] for r in cidr_profile(routes).collect()} == {(None,) * 7}

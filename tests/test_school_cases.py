@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from opsframe.sources.snapshots import snapshot_backup, snapshot_restore
 from opsframe.plans import school
 
 
@@ -131,8 +132,35 @@ def test_snapshot_backup_and_restore(spark, registry, scratch):
     assert len(check) == 4 and all(r.matches and r.expected_rows == r.restored_rows for r in check)
 
 
+def test_restore_notices_one_changed_or_repeated_row(spark, scratch):
+    rows = [(1, "a", None, {"k": 1}), (1, "a", None, {"k": 1}), (2, None, "a", {}), (None, None, None, None)]
+
+    def table(rows):
+        return spark.createDataFrame(rows, "id long, x string, y string, z map<string,int>")
+
+    changed = {"same": rows[::-1], "moved": [*rows[:2], (2, "a", None, {}), rows[3]], "fewer": rows[1:], "other copy": [rows[0], rows[2], rows[2], rows[3]]}
+    snapshot_backup({name: table(rows) for name in changed}, scratch, at=dt.datetime(2026, 6, 1))
+    for name, stored in changed.items():
+        table(stored).write.mode("overwrite").parquet(f"{scratch}/backup_2026-06-01_00-00-00/{name}")
+    checks = snapshot_restore(spark, f"{scratch}/backup_2026-06-01_00-00-00", f"{scratch}/restored").collect()
+    assert {r.table_name: r.matches for r in checks} == {name: name == "same" for name in changed}
+
+
+def test_enrolment_is_whole_or_nothing_and_loads_once(spark, registry, scratch):
+    first = {(r.class_id, r.year_of_entry): r for r in school.school_enrolment_load(spark, registry, out=scratch).collect()}
+    loaded = {key for key, r in first.items() if r.loaded}
+    assert loaded and loaded != set(first)
+    stored = {name: school.read_registry(spark, f"{scratch}/registry", name) for name in ("children", "parents")}
+    rows = {name: table.count() for name, table in stored.items()}
+    assert rows == {name: sum(first[key][name] for key in loaded) for name in rows}
+    assert {(r.class_id, r.year_of_entry) for r in stored["children"].collect()} == loaded
+    assert stored["parents"].join(stored["children"], "child_id", "left_anti").isEmpty()
+    again = school.school_enrolment_load(spark, registry, out=scratch).collect()
+    assert not any(r.loaded for r in again)
+    assert {name: school.read_registry(spark, f"{scratch}/registry", name).count() for name in rows} == rows
+
+
 def test_restore_without_manifest_is_an_error(spark, scratch):
-    from opsframe.sources.snapshots import snapshot_restore
     with pytest.raises(FileNotFoundError):
         snapshot_restore(spark, f"{scratch}/nothing-here", f"{scratch}/target")
 

@@ -1,7 +1,11 @@
 """Backup, key-value, state-history, register and overview jobs against DuckDB statements."""
 
+from datetime import datetime, timedelta
+
 import pytest
 
+from opsframe.functions.times import hour_bucket
+from opsframe.operators.ordered import newest_before
 from opsframe.plans import intake, inventory, overview, storage
 from tests.compare import assert_same, duck
 
@@ -57,3 +61,27 @@ def test_overview_keeps_hosts_of_every_source(spark, data_dir):
     disks = con.execute("SELECT host, CAST(ts AS DATE), max(disk_pct) FROM host_snapshots WHERE disk_pct IS NOT NULL GROUP BY ALL").fetchall()
     assert {(r.host, r.day, r.disk_max) for r in rows if r.disk_max is not None} == set(disks)
     assert all(r.requests >= r.server_errors >= 0 and r.failed_logins >= 0 for r in rows)
+
+
+def test_cleanup_lists_what_remains(spark, data_dir, scratch):
+    root = f"{data_dir}/odd"
+    report = storage.backup_cleanup(spark, root, out=scratch).collect()
+    files = spark.read.parquet(f"{root}/backup_files.parquet").dropDuplicates(["path"])
+    remaining = spark.read.parquet(f"{scratch}/remaining")
+    assert files.count() > remaining.count() and remaining.join(files, "path", "left_anti").isEmpty()
+    kept = storage.backups(remaining).groupBy("folder").count().collect()
+    assert {r.folder: r["count"] for r in kept} == {r.folder: r.kept for r in report}
+    assert all(r.kept > 0 for r in report)
+
+
+def test_newest_sample_before(spark):
+    """Made-up times in minutes."""
+    def at(minute):
+        return datetime(2026, 6, 1) + timedelta(minutes=minute)
+
+    rows = [("a", at(5), 1), ("a", at(5), 1), ("a", at(900), 2), ("a", at(1), 3), (None, at(50), 4), ("b", at(50), 5)]
+    samples = [("a", at(2), 1.0), ("a", at(5), 2.0), ("a", at(5), 3.0), ("a", at(6), 4.0), ("c", at(1), 5.0), (None, at(1), 6.0)]
+    found = newest_before(spark.createDataFrame(rows, "host string, at timestamp, n int"), spark.createDataFrame(samples, "host string, ts timestamp, value double"),
+                          ["host"], "at", "ts", hour_bucket)
+    got = sorted((r.n, r.sample and (r.sample.ts, r.sample.value)) for r in found.collect())
+    assert got == [(1, (at(5), 3.0)), (1, (at(5), 3.0)), (2, (at(6), 4.0)), (3, None), (4, None), (5, None)]
