@@ -20,7 +20,7 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", app_name="opsframe-tests", shuffle_partitions=8)
+    session = build_session("local[*]", app_name="opsframe-tests", shuffle_partitions=8, extra={"spark.ui.enabled": "false"})
     session.sparkContext.setLogLevel("ERROR")
     sc = session.sparkContext
     if not sc.getCheckpointDir():
