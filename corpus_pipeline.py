@@ -18,9 +18,10 @@ from opsframe.llm.simhash import near_duplicates
 from opsframe.session import materialize
 
 
-def row_key() -> Column:
+def row_key(docs: DataFrame) -> Column:
     """Tells documents apart by id and text, as different texts may share an id or have none."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    # The type is that of stored keys, which may be null, so that joins with them need no other shuffle.
+    return F.struct("doc_id", F.xxhash64("text")).cast(f"struct<doc_id:{docs.schema['doc_id'].dataType.simpleString()},text_hash:bigint>")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -38,7 +39,7 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and of repeated rows one."""
-    keyed = docs.withColumn("_key", row_key())
+    keyed = docs.withColumn("_key", row_key(docs))
     groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), 4, 4)
     kept = materialize(groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct(), "kept-documents")
     # Both steps use one shuffle of the texts, by key.
@@ -47,9 +48,10 @@ def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    keyed = docs.withColumn("_key", row_key())
+    keyed = docs.withColumn("_key", row_key(docs))
     found = benchmark_matches(keyed.select(F.col("_key").alias("doc_id"), "text"), spark.read.parquet(f"{root}/benchmark.parquet"))
-    return keyed.join(found.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(*docs.columns)
+    leaked = materialize(found.select(F.col("doc_id").alias("_key")).distinct(), "contaminated")
+    return keyed.join(leaked, "_key", "left_anti").select(*docs.columns)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
