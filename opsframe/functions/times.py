@@ -35,11 +35,6 @@ def minute_bucket(ts) -> Column:
     return F.floor(F.unix_micros(_col(ts)) / F.lit(60_000_000))
 
 
-def day_bucket(ts) -> Column:
-    """Whole days since the epoch."""
-    return F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY))
-
-
 def format_utc(ts, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Format a timestamp as UTC wall-clock text (the session zone is UTC in jobs)."""
     return F.date_format(_col(ts), pattern)

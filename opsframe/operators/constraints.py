@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opsframe.session import materialize
-from opsframe.sources.files import path_exists
 
 
 @dataclass(frozen=True)
@@ -38,7 +37,6 @@ class TableSpec:
     allowed_values: Mapping[str, Sequence[str]] = field(default_factory=dict)
     decimal: Mapping[str, tuple[int, int]] = field(default_factory=dict)
     foreign_keys: Sequence[ForeignKey] = ()
-    defaults: Mapping[str, object] = field(default_factory=dict)
 
 
 _VIOLATION = T.StructType([
@@ -161,29 +159,3 @@ def assign_ids(df: DataFrame, order_by: Sequence[str], name: str = "id", start:
 def cast_to_spec(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Select the declared columns with their declared types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
-
-
-def table_load(df: DataFrame, spec: TableSpec, path: str, parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """Append a batch to a typed table, creating it on first use (``CREATE TABLE`` + ``INSERT``).
-
-    Omitted columns get their defaults and all columns their declared types.
-    The batch is checked as a whole: domain rules, keys unique within the batch
-    and against the stored rows, and foreign keys against ``parents``. Any
-    violation refuses the whole batch. Returns the violations (empty when the
-    batch was appended).
-    """
-    spark = df.sparkSession
-    batch = cast_to_spec(fill_defaults(df, spec.defaults), spec)
-    parents = dict(parents or {})
-    report = validate_table(batch, spec, parents)
-    if path_exists(spark, path):
-        stored = spark.read.schema(spec.schema).parquet(path).select(spec.key)
-        clash = (batch.select(spec.key).where(F.col(spec.key).isNotNull())
-                 .join(stored, spec.key, "left_semi").distinct()
-                 .select(F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("key_value"),
-                         F.lit(spec.key).alias("column_name"), F.lit("unique").alias("rule")))
-        report = report.unionByName(clash).distinct()
-    report = materialize(report, f"{spec.name}_violations")
-    if report.isEmpty():
-        batch.write.mode("append").parquet(path)
-    return report

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from opsframe.operators.edits import update_where
+
 
 def constant(text: str) -> tuple[str, str]:
     """Rule: replace the value with fixed text."""
@@ -35,7 +37,7 @@ def pseudonymize(df: DataFrame, id_col: str, rules: Mapping[str, tuple[str, str]
             out[column] = F.concat(F.lit(text), F.col(id_col).cast("string"))
         else:
             raise ValueError(f"unknown masking rule {kind!r}")
-    return df.withColumns(out)
+    return update_where(df, out)
 
 
 def uniform_draw(id_col: str, seed: int) -> Column:

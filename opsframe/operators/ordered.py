@@ -110,9 +110,3 @@ def sequence_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
                      name: str = "seq") -> DataFrame:
     """1, 2, 3... per key in ``order`` (a ``row_number`` that splits hot keys)."""
     return running(df, keys, order, bucket, {name: ("sum", F.lit(1).cast("bigint"))})
-
-
-def latest_matching(df: DataFrame, keys: Sequence[str], condition: Column | None, order: Sequence[str]) -> DataFrame:
-    """The newest row per key among rows passing ``condition`` (``most_recent = true``)."""
-    matches = df if condition is None else df.where(F.coalesce(condition, F.lit(False)))
-    return latest_per_key(matches, keys, order)

@@ -27,29 +27,6 @@ _MICROS = 1_000_000
 
 # -- failure bans ---------------------------------------------------------------
 
-def ban_starts(times: Sequence[int], find_us: int, ban_us: int, max_retry: int = 3,
-               ban_end: int | None = None, counted: Sequence[int] = ()):
-    """Ban start times for one key's failure times (sorted, in microseconds).
-
-    Counting starts from ``counted`` (empty by default) with the current ban
-    ending at ``ban_end``. A failure that is the ``max_retry``-th counted one
-    within an inclusive ``find`` span starts a ban of ``ban`` length; failures
-    before the ban ends are ignored and counting restarts when it ends.
-    Returns ``(starts, counted, ban_end)`` so a caller can continue later.
-    """
-    starts: list[int] = []
-    counted = list(counted)
-    for t in times:
-        if ban_end is not None and t < ban_end:
-            continue
-        counted = (counted + [t])[-max_retry:]
-        if len(counted) == max_retry and counted[-1] - counted[0] <= find_us:
-            starts.append(t)
-            ban_end = t + ban_us
-            counted = []
-    return starts, counted, ban_end
-
-
 def _burst_ids(failures: DataFrame, keys: Sequence[str], ts: str, gap_us: int) -> DataFrame:
     """Number each key's bursts: a new burst starts after a gap longer than ``gap_us``.
 

@@ -63,8 +63,8 @@ def backup_cleanup(spark: SparkSession, root: str, now: datetime = datetime(2026
     """Clear expired backups out of the listing, in folders whose last nightly backup succeeded.
 
     Old backups go only after a good new one: a folder without a backup of ``last_day`` or later keeps all of its own. Writes the
-    listing of the files that remain to ``<out>/remaining``, logs how many backups were deleted, and returns what was
-    deleted and kept per folder.
+    listing of the files that remain to ``<out>/remaining``, logs how many backups left it, and returns what goes
+    and what stays per folder. The backups themselves are not touched.
     """
     use_utc(spark)
     out = out or run_folder(spark, "backup_cleanup")
@@ -75,7 +75,7 @@ def backup_cleanup(spark: SparkSession, root: str, now: datetime = datetime(2026
                          .withColumn("deleted", F.col("cleaned") & (age_days(now) > days)), "judged-backups")
     deleted = judged.where("deleted").select("backup")
     files.join(deleted, "backup", "left_anti").select("path", "bytes", "modified_at").write.mode("errorifexists").parquet(f"{out}/remaining")
-    logging.getLogger(__name__).info("%d backups were deleted", deleted.count())
+    logging.getLogger(__name__).info("%d expired backups left the listing", deleted.count())
 
     def size(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("bytes"))), F.lit(0))

@@ -11,6 +11,7 @@ import decimal
 import glob
 import math
 import os
+import re
 
 import duckdb
 
@@ -46,19 +47,35 @@ def norm(v):
     return v
 
 
+#: Type names of both engines by what they hold; widths of whole numbers and precisions don't count.
+KINDS = {"whole": r"tinyint|smallint|int|integer|bigint|hugeint|u\w*int\w*", "fraction": r"float|double|decimal.*", "text": "string|varchar|json",
+         "time": "timestamp.*", "date": "date", "truth": "boolean", "bytes": "binary|blob", "map": "map.*", "struct": "struct.*"}
+
+
+def kind(type_name: str) -> str:
+    name = type_name.lower()
+    if name.startswith("array<"):
+        return f"list of {kind(name[6:-1])}"
+    if name.endswith("[]"):
+        return f"list of {kind(name[:-2])}"
+    return next((k for k, pattern in KINDS.items() if re.fullmatch(pattern, name)), name)
+
+
 def spark_rows(df) -> list[tuple]:
     return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)
 
 
-def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
+def duck_rows(con, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns with their kinds, and the rows."""
     cur = con.execute(sql)
-    names = [d[0] for d in cur.description]
-    return names, sorted((tuple(norm(x) for x in r) for r in cur.fetchall()), key=repr)
+    columns = [(d[0], kind(str(d[1]))) for d in cur.description]
+    return columns, sorted((tuple(norm(x) for x in r) for r in cur.fetchall()), key=repr)
 
 
 def assert_same(df, con, sql: str, max_show: int = 5) -> int:
-    names, expected = duck_rows(con, sql)
-    assert list(df.columns) == names, f"columns differ: {df.columns} vs {names}"
+    columns, expected = duck_rows(con, sql)
+    found = [(name, kind(type_name)) for name, type_name in df.dtypes]
+    assert found == columns, f"columns differ: {found} vs {columns}"
     got = spark_rows(df)
     if got != expected:
         from collections import Counter

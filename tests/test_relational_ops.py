@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from opsframe.operators.constraints import TableSpec, assign_ids, check_domains, check_unique, fill_defaults
 from opsframe.operators.edits import update_where
-from opsframe.operators.ordered import latest_matching
 from opsframe.operators.relational import count_related, filter_pattern, find_one, table_census
 from opsframe.sources.tables import SCHEMAS
 
@@ -63,10 +62,3 @@ def test_domain_and_unique_checks(spark):
     assert found == [(1, "class_name", "not_null"), (2, "class_name", "max_length"),
                      (2, "direction", "allowed_values")]
     assert [(r.key_value, r.rule) for r in check_unique(df, ["class_id"]).collect()] == [(2, "unique")]
-
-
-def test_latest_matching(spark):
-    df = spark.createDataFrame([("img", "n-1", 1), ("img", "n-2", 3), ("img", "x-9", 5)],
-                               "kind string, name string, created long")
-    got = latest_matching(df, ["kind"], F.col("name").startswith("n-"), ["created"]).first()
-    assert got.name == "n-2"

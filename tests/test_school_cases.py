@@ -163,21 +163,3 @@ def test_enrolment_is_whole_or_nothing_and_loads_once(spark, registry, scratch):
 def test_restore_without_manifest_is_an_error(spark, scratch):
     with pytest.raises(FileNotFoundError):
         snapshot_restore(spark, f"{scratch}/nothing-here", f"{scratch}/target")
-
-
-def test_table_load_appends_and_refuses_stored_keys(spark, scratch):
-    from opsframe.operators.constraints import table_load
-    spec = school.SPECS["institutions"]
-    path = f"{scratch}/institutions"
-    first = spark.createDataFrame([(1, "A School", "School", "1 Road"), (2, "B School", "School", "2 Road")],
-                                  "institution_id long, institution_name string, institution_type string, address string")
-    assert table_load(first, spec, path).count() == 0
-    again = spark.createDataFrame([(2, "B School", "School", "2 Road"), (3, "C", "Kindergarten", "3 Road")],
-                                  "institution_id long, institution_name string, institution_type string, address string")
-    report = table_load(again, spec, path).collect()
-    assert [(r.key_value, r.rule) for r in report] == [(2, "unique")]
-    assert spark.read.parquet(path).count() == 2
-    fresh = spark.createDataFrame([(4, "D", "School", "4 Road")],
-                                  "institution_id long, institution_name string, institution_type string, address string")
-    assert table_load(fresh, spec, path).count() == 0
-    assert spark.read.parquet(path).count() == 3

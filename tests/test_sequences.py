@@ -9,11 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsframe.operators.ordered import previous_values, running, sequence_numbers
-from opsframe.operators.sequences import (ban_starts, counter_rate, failure_bans, health_state,
-                                          incidents)
+from opsframe.operators.sequences import MAX_BURST, counter_rate, failure_bans, health_state, incidents
 from opsframe.functions.times import hour_bucket
 
-MIN = 60_000_000
 T0 = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 
 
@@ -21,27 +19,21 @@ def at(minutes: float) -> dt.datetime:
     return T0 + dt.timedelta(minutes=minutes)
 
 
-def _starts(times):
-    return ban_starts(times, 10 * MIN, 10 * MIN)[0]
-
-
-def test_ban_rule_examples():
-    assert _starts([0, 4 * MIN, 9 * MIN]) == [9 * MIN]
-    assert _starts([0, 6 * MIN, 11 * MIN]) == []
-    # the window is inclusive
-    assert _starts([0, 5 * MIN, 10 * MIN]) == [10 * MIN]
-    # failures during a ban are ignored and counting restarts at its end
-    times = [0, MIN, 2 * MIN, 3 * MIN, 4 * MIN, 5 * MIN, 12 * MIN, 13 * MIN, 14 * MIN]
-    assert _starts(times) == [2 * MIN, 14 * MIN]
-    # a failure exactly at the ban end counts
-    assert _starts([0, MIN, 2 * MIN, 12 * MIN, 13 * MIN, 14 * MIN]) == [2 * MIN, 14 * MIN]
-
-
-def test_ban_rule_continues_from_saved_state():
-    times = [0, MIN, 2 * MIN, 3 * MIN, 12 * MIN, 13 * MIN, 14 * MIN]
-    first, counted, end = ban_starts(times[:4], 10 * MIN, 10 * MIN)
-    rest, _, _ = ban_starts(times[4:], 10 * MIN, 10 * MIN, ban_end=end, counted=counted)
-    assert first + rest == _starts(times)
+def test_ban_rule_examples(spark):
+    examples = [
+        ([0, 4, 9], [9]),
+        ([0, 6, 11], []),
+        # the window is inclusive
+        ([0, 5, 10], [10]),
+        # failures during a ban are ignored and counting restarts at its end
+        ([0, 1, 2, 3, 4, 5, 12, 13, 14], [2, 14]),
+        # a failure exactly at the ban end counts
+        ([0, 1, 2, 12, 13, 14], [2, 14])]
+    rows = [(n, at(m)) for n, (minutes, _) in enumerate(examples) for m in minutes]
+    failures = spark.createDataFrame(rows, "ip int, ts timestamp")
+    for max_burst in (MAX_BURST, 0):  # both ways of finding bans
+        got = failure_bans(failures, ["ip"], "ts", max_burst=max_burst).collect()
+        assert sorted((r.ip, r.ban_start) for r in got) == [(n, at(m).replace(tzinfo=None)) for n, (_, bans) in enumerate(examples) for m in bans]
 
 
 def test_failure_bans_per_key_with_equal_times(spark):
