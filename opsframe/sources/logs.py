@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsframe.functions.times import utc_day
+from opsframe.session import materialize
 
 
 def label(name: str, labels: str = "labels") -> Column:
@@ -50,41 +51,47 @@ def distinct_lines(df: DataFrame, labels: str = "labels") -> DataFrame:
     return distinct.withColumn(labels, rebuilt).select(*df.columns)
 
 
-#: Target lines per archive file; a larger day is written as several files in parallel.
-LINES_PER_FILE = 2_000_000
+#: Most lines planned for an archive file, which one task sorts; a larger day is written
+#: as several files of equal size in parallel.
+LINES_PER_FILE = 500_000
 
 
 def log_archive(lines: DataFrame, out: str, keep: int = 14, compression: str = "gzip",
                 lines_per_file: int = LINES_PER_FILE, host_label: str = "host") -> DataFrame:
-    """Archive ``(path, line, labels, shipped_at)`` lines by host, file and UTC day,
+    """Archive ``(path, line, labels, shipped_at)`` lines in one folder per UTC day,
     keeping the ``keep`` newest days that have lines per (host, file).
 
-    Days are ranked per (host, file) on a table of one row per day, so only lines of
-    days to keep are shuffled, once, by (host, file, day, part): repeated lines
-    are dropped and the archive is written within that partitioning. ``part`` is
-    a hash of the line's content modulo the day's file count, so a day too large for
-    one task is written by several (copies of a line hash alike and stay
-    together). Nothing is deleted. Lines without a host label form a host of their
-    own. Returns the distinct lines stored per (host, path, day).
+    A day's lines are ordered by host and file and cut into archive files of up to
+    about ``lines_per_file`` lines, so the number of files follows the lines, not the hosts,
+    and one host's log lies together. Days are ranked and files are planned on a table of
+    one row per (host, file, day), so only lines of days to keep are shuffled, once: repeated
+    lines are dropped and the archive is written within that partitioning. A line's place
+    within its log comes from a hash of its content, so copies of a line meet in one file.
+    Nothing is deleted. Lines without a host label form a host of their own.
+    Returns the distinct lines stored per (host, path, day).
     """
     spark = lines.sparkSession
     lines = lines.withColumns({"host": label(host_label), "day": utc_day("shipped_at")})
     newest = Window.partitionBy("host", "path").orderBy(F.desc("day"))
     kept = (lines.groupBy("host", "path", "day").agg(F.count(F.lit(1)).alias("_raw"))
             .withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= keep))
-    parts = kept.select(F.col("host").alias("_host"), F.col("path").alias("_path"), F.col("day").alias("_day"),
-                        F.greatest(F.ceil(F.col("_raw") / F.lit(lines_per_file)), F.lit(1)).alias("_parts"))
+    same = Window.partitionBy("day")
+    places = materialize(kept.select(
+        F.col("host").alias("_host"), F.col("path").alias("_path"), F.col("day").alias("_day"), "_raw",
+        (F.sum("_raw").over(same.orderBy("host", "path")) - F.col("_raw")).alias("_before"),
+        F.sum("_raw").over(same).alias("_in_day")), "archive-places")
     content = F.xxhash64("path", "line", "shipped_at", labels_key("labels"))
     same_day = F.col("host").eqNullSafe(F.col("_host")) & (F.col("path") == F.col("_path")) & (F.col("day") == F.col("_day"))
-    rows = (lines.join(parts, same_day)
-            .withColumn("_part", F.pmod(content, F.col("_parts")))
-            .drop("_parts", "_host", "_path", "_day")
-            .repartition("host", "path", "day", "_part"))
-    archive = distinct_lines(rows)
-    (archive.select("host", "path", "day", "line", "labels", "shipped_at")
-     .sortWithinPartitions("host", "path", "day", "shipped_at")
+    place = F.col("_before") + F.pmod(content, F.col("_raw"))
+    files = F.ceil(F.col("_in_day") / F.lit(lines_per_file))
+    rows = (lines.join(places, same_day)
+            .withColumn("_file", F.floor(place * files / F.col("_in_day")))
+            .drop(*places.columns)
+            .repartition("day", "_file"))
+    archive = distinct_lines(rows).select("host", "path", "day", "line", "labels", "shipped_at")
+    (archive.sortWithinPartitions("day", "host", "path", "shipped_at")
      .write.mode("errorifexists").option("compression", compression)
-     .partitionBy("host", "path", "day").parquet(out))
-    # Counts of what was stored: only partition values and row counts are read.
-    stored = spark.read.parquet(out).select("host", "path", "day")
+     .partitionBy("day").parquet(out))
+    # Counts of what was stored: only the columns of the key are read.
+    stored = spark.read.schema(archive.schema).parquet(out)
     return stored.groupBy("host", "path", "day").agg(F.count(F.lit(1)).alias("lines"))

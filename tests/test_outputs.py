@@ -61,6 +61,19 @@ def test_archive_splits_large_days_without_losing_dedup(spark, data_dir, scratch
     assert whole == split
 
 
+def test_archive_keeps_hosts_of_a_day_together(spark, tables, scratch):
+    """A day's archive files follow its lines, not the number of hosts; host names stay text."""
+    # Log lines made up for the test.
+    noon = [dt.datetime(2026, 6, day, 12, tzinfo=dt.timezone.utc) for day in (1, 2, 3)]
+    rows = [("/var/log/syslog", f"line {i}", {"host": f"{host:03}"}, at) for host in range(20) for at in noon for i in range(3)]
+    folder, out = tables(log_lines=rows + rows[:10]), f"{scratch}/archive"
+    kept = logs.log_archive_daily(spark, folder, out=out, keep=2)
+    assert sorted(map(tuple, kept.collect())) == [
+        (f"{host:03}", "/var/log/syslog", at.date(), 3) for host in range(20) for at in noon[1:]]
+    files = spark.read.parquet(out).inputFiles()
+    assert sorted(file.split("/")[-2] for file in files) == ["day=2026-06-02", "day=2026-06-03"]
+
+
 def test_log_ingest_reads_matching_files(spark, scratch):
     # Log lines made up for the test.
     rows = [("web-1", "/var/log/nginx/access.log", "GET /\r\nsecond \n"), ("007", "/var/log/nginx/error.log", ""),
